@@ -65,12 +65,14 @@ def split_duration(
     minutes: int = 15,
     interval_col: str = "interval_start",
     minutes_col: str = "minutes",
+    micros_col: str | None = None,
 ) -> DataFrame:
     """One row per interval that a span of ``seconds`` from ``start`` overlaps with positive length.
 
     ``minutes_col`` is the overlap in minutes, so a span's pieces sum to ``seconds / 60``.
     A zero-length span gives one piece of 0 minutes in its start's interval. NULL
-    starts or lengths, and negative lengths, give no rows.
+    starts or lengths, and negative lengths, give no rows. ``micros_col``, if given,
+    also keeps the overlap as whole microseconds, which sum exactly.
     """
     end = add_seconds(F.col(start), F.col(seconds))
     ks = interval_index(start, minutes)
@@ -86,8 +88,9 @@ def split_duration(
     )
     lo = F.greatest(F.col(start), interval_start(F.col("_k"), minutes))
     hi = F.least(F.col("_span_end"), interval_start(F.col("_k") + F.lit(1), minutes))
-    return (
-        spans.withColumn(interval_col, interval_start(F.col("_k"), minutes))
-        .withColumn(minutes_col, minutes_between(lo, hi))
-        .drop("_span_end", "_ks", "_ke", "_k")
+    out = spans.withColumn(interval_col, interval_start(F.col("_k"), minutes)).withColumn(
+        minutes_col, minutes_between(lo, hi)
     )
+    if micros_col:
+        out = out.withColumn(micros_col, F.timestamp_diff("MICROSECOND", lo, hi))
+    return out.drop("_span_end", "_ks", "_ke", "_k")
