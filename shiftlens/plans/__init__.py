@@ -1,23 +1,10 @@
-"""Report plans: each module builds reports from the operators and exposes jobs that
-read the input tables under a base path.
+"""Report plans: each module builds reports from the operators and exposes jobs
+(``<report>_job(spark, tables_dir)``) that read the input tables under a base path.
 
-Some reports ship a DuckDB SQL statement (``<report>.sql`` beside the modules) that
-states the same result independently; ``reference_sql`` returns its text.
+Reports may ship a DuckDB statement, ``<report>.sql`` beside the modules, that states
+the same result independently (see ``shiftlens.reference``).
 """
 
-from __future__ import annotations
+from shiftlens.reference import reference_sql, reference_sql_names
 
-import os
-
-_HERE = os.path.dirname(os.path.abspath(__file__))
-
-
-def reference_sql(name: str) -> str:
-    """Text of the DuckDB statement that states report ``name``'s result."""
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
-
-
-def reference_sql_names() -> list[str]:
-    """Reports that ship a DuckDB statement."""
-    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+__all__ = ["reference_sql", "reference_sql_names"]
