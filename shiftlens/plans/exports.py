@@ -26,7 +26,9 @@ from shiftlens.functions.timeparse import parse_timestamp
 from shiftlens.operators.intervals import split_into_intervals
 from shiftlens.operators.lookup import broadcast_if_small
 from shiftlens.operators.ordered import fill_down, first_row_where
+from shiftlens.sources.sinks import cluster_for_write, write_csv_per_group, write_partitioned
 from shiftlens.sources.tables import Tables
+from shiftlens.sources.workspace import run_dir
 
 # Rows 1-6 are the preamble and row 7 the header.
 HEADER_ROWS = 7
@@ -161,3 +163,43 @@ def export_detail_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_rejects(Tables(spark, tables_dir).report_export)
+
+
+REPORT_COLUMNS = [
+    "source_id",
+    "row_no",
+    "piece",
+    "name",
+    "activity",
+    "date",
+    "day_of_week",
+    "interval_fraction",
+    "interval_label",
+    "duration_minutes",
+]
+
+
+def write_interval_report(report: DataFrame, parquet_path: str, csv_path: str) -> None:
+    """Writes the interval report twice: Parquet partitioned by ``date``, and one headed CSV per source.
+
+    CSV rows are in row then piece order, in folder ``source_id=<source>``. The CSV
+    files are written from the Parquet output, so the report is computed once. Both
+    writes replace earlier output at their paths.
+    """
+    clustered = cluster_for_write(report, "date", ["source_id", "row_no"]).drop("_bucket")
+    write_partitioned(clustered, parquet_path, "date")
+    written = report.sparkSession.read.schema(report.schema).parquet(parquet_path)
+    write_csv_per_group(written.select(*REPORT_COLUMNS), csv_path, "source_id", ["row_no", "piece"])
+
+
+def write_interval_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = run_dir(spark, "write_interval_report")
+    report = interval_report(Tables(spark, tables_dir).report_export)
+    write_interval_report(report, f"{base}/parquet", f"{base}/csv")
+    schema = ", ".join(
+        [
+            "source_id STRING, row_no BIGINT, piece BIGINT, name STRING, activity STRING",
+            "day_of_week STRING, interval_fraction DOUBLE, interval_label STRING, duration_minutes DOUBLE, date STRING",
+        ]
+    )
+    return spark.read.schema(schema).parquet(f"{base}/parquet").select(*REPORT_COLUMNS)
