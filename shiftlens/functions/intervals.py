@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import ColumnOrName, as_column
-from shiftlens.functions.timeparse import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
+from shiftlens.functions.timeparse import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros, epoch_start
 
 # English weekday names, Sunday first, matching Spark's dayofweek numbering 1..7.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -33,9 +33,7 @@ def interval_index(ts: ColumnOrName, minutes: int = 15) -> Column:
 def interval_start(index: ColumnOrName, minutes: int = 15) -> Column:
     """Start timestamp of an interval index."""
     width = interval_width_micros(minutes)
-    return F.timestamp_add(
-        "MICROSECOND", as_column(index) * F.lit(width), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
+    return F.timestamp_add("MICROSECOND", as_column(index) * F.lit(width), epoch_start())
 
 
 def floor_to_interval(ts: ColumnOrName, minutes: int = 15) -> Column:

@@ -25,7 +25,11 @@ ISO_DATE = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$"
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_start() -> Column:
+    """1970-01-01 00:00 as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_timestamp(col: ColumnOrName) -> Column:
@@ -63,7 +67,7 @@ def parse_iso_date(col: ColumnOrName) -> Column:
 
 def epoch_micros(ts: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, as_column(ts))
+    return F.timestamp_diff("MICROSECOND", epoch_start(), as_column(ts))
 
 
 def add_seconds(ts: ColumnOrName, seconds: ColumnOrName) -> Column:
