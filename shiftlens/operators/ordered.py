@@ -6,6 +6,10 @@ work in fixed-size blocks of the ordering key: each block is processed by a wind
 bounded size, a per-block summary (one row per block) carries state forward across
 blocks, and the carried state is joined back. Every task then handles at most one
 block, whatever the size of the group.
+
+The join back and the in-block windows are keyed by the same (group, block) columns,
+so the rows are shuffled once and both reuse that partitioning; only the per-block
+summaries, one row per block, move in extra shuffles.
 """
 
 from __future__ import annotations
@@ -14,12 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import ColumnOrName, as_column
-from shiftlens.operators.lookup import broadcast_if_small
 
 # Rows per block of an ordering key: bounds the rows one task sorts for an in-block window.
 BLOCK_ROWS = 65_536
-# Largest block summary broadcast back to the rows; above it the join shuffles on (group, block).
-SUMMARY_BROADCAST_ROWS = 1_000_000
 
 
 def fill_down(
@@ -48,7 +49,7 @@ def fill_down(
     carried = summary.select(
         by, "_fill_block", F.last("_fill_last", ignorenulls=True).over(earlier).alias("_fill_carried")
     )
-    joined = local.join(broadcast_if_small(carried, SUMMARY_BROADCAST_ROWS), [by, "_fill_block"], "left")
+    joined = local.join(carried, [by, "_fill_block"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_fill_local"), F.col("_fill_carried"))).drop(
         "_fill_value", "_fill_block", "_fill_local", "_fill_carried"
     )
@@ -62,53 +63,65 @@ def first_row_where(df: DataFrame, by: str, order: str, cond: Column, out: str)
     return df.filter(cond).groupBy(by).agg(F.min(order).alias(out))
 
 
-def sessionize(
+def sessions(
     df: DataFrame,
     by: str,
     start: str,
     end: str,
     gap_seconds: int,
-    out: str = "session_no",
+    total: str,
     tiebreak: tuple[str, ...] = (),
     block: ColumnOrName | None = None,
 ) -> DataFrame:
-    """Adds ``out``, the ordinal of each row's session within its ``by`` group.
+    """One row per session: ``by, session_start, session_end, events`` and the sum of ``total``.
 
     Rows ordered by ``start`` join the current session while ``start`` is at most
     ``gap_seconds`` after the latest ``end`` seen so far in the group; otherwise they
     open a new session. ``block`` (default: the hour of ``start``) splits each group
-    into ordered blocks so no task holds a whole group.
+    into ordered blocks:
+
+    1. the latest end before each block comes from a per-block summary;
+    2. rows are shuffled once by (group, block); in-block windows flag the rows that
+       open a session and number the block's local sessions;
+    3. each block collapses to session fragments (one per local session), and a
+       window over the fragments of a group, a few per block, numbers the sessions.
     """
     block_col = as_column(block) if block is not None else F.date_trunc("hour", F.col(start))
     order_cols = [F.col(start), F.col(end), *[F.col(c) for c in tiebreak]]
     base = df.withColumn("_sess_block", block_col)
 
-    # Latest end before each block, carried over the per-block summary.
     per_block = base.groupBy(by, "_sess_block").agg(F.max(end).alias("_sess_block_max_end"))
     earlier = Window.partitionBy(by).orderBy("_sess_block").rowsBetween(Window.unboundedPreceding, -1)
     block_state = per_block.select(
         by, "_sess_block", F.max("_sess_block_max_end").over(earlier).alias("_sess_prior_end")
     )
-    base = base.join(broadcast_if_small(block_state, SUMMARY_BROADCAST_ROWS), [by, "_sess_block"], "left")
+    base = base.join(block_state, [by, "_sess_block"], "left")
 
     before = Window.partitionBy(by, "_sess_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(by, "_sess_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     latest_end = F.greatest(F.col("_sess_prior_end"), F.max(end).over(before))
     opens = latest_end.isNull() | (F.col(start) > F.timestamp_add("SECOND", F.lit(gap_seconds), latest_end))
-    flagged = base.withColumn("_sess_opens", opens.cast("long"))
-    flagged = flagged.withColumn("_sess_local", F.sum("_sess_opens").over(upto))
-
-    # Sessions opened before each block, carried the same way.
-    opened = flagged.groupBy(by, "_sess_block").agg(F.sum("_sess_opens").alias("_sess_block_opened"))
-    opened_before = opened.select(
-        by,
-        "_sess_block",
-        F.coalesce(F.sum("_sess_block_opened").over(earlier), F.lit(0)).alias("_sess_prior_count"),
+    flagged = base.withColumn("_sess_opens", opens.cast("long")).withColumn(
+        "_sess_local", F.sum("_sess_opens").over(upto)
+    )
+
+    # Local session 0 of a block continues the session open at the end of the previous block.
+    fragments = flagged.groupBy(by, "_sess_block", "_sess_local").agg(
+        F.min(start).alias("_frag_start"),
+        F.max(end).alias("_frag_end"),
+        F.count(F.lit(1)).alias("_frag_events"),
+        F.sum(total).alias("_frag_total"),
     )
-    result = flagged.join(broadcast_if_small(opened_before, SUMMARY_BROADCAST_ROWS), [by, "_sess_block"], "left")
-    return result.withColumn(out, F.col("_sess_prior_count") + F.col("_sess_local")).drop(
-        "_sess_block", "_sess_prior_end", "_sess_opens", "_sess_local", "_sess_prior_count"
+    ordinal = Window.partitionBy(by).orderBy("_sess_block", "_sess_local").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = fragments.withColumn(
+        "_session_no", F.sum(F.when(F.col("_sess_local") >= 1, 1).otherwise(0)).over(ordinal)
     )
+    return numbered.groupBy(by, "_session_no").agg(
+        F.min("_frag_start").alias("session_start"),
+        F.max("_frag_end").alias("session_end"),
+        F.sum("_frag_events").alias("events"),
+        F.sum("_frag_total").alias(total),
+    ).drop("_session_no")
 
 
 def consecutive_runs(df: DataFrame, by: list[str], day: str, out: str = "run_id") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.numeric import percent
 from shiftlens.functions.timeparse import MICROS_PER_SECOND, add_seconds, parse_timestamp
 from shiftlens.operators.intervals import split_duration
-from shiftlens.operators.ordered import sessionize
+from shiftlens.operators.ordered import sessions
 from shiftlens.plans.common import parsed_activity
 from shiftlens.sources.tables import Tables
 
@@ -94,18 +94,12 @@ def shift_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         .filter(F.col("duration").isNotNull())
         .withColumn("end", add_seconds("start", "duration"))
     )
-    numbered = sessionize(events, "employee_id", "start", "end", gap_seconds, tiebreak=("activity", "start_time"))
-    return (
-        numbered.groupBy("employee_id", "session_no")
-        .agg(
-            F.min("start").alias("session_start"),
-            F.max("end").alias("session_end"),
-            F.count(F.lit(1)).alias("events"),
-            F.sum("duration").alias("seconds"),
-        )
-        .select("employee_id", "session_start", "session_end", "events", "seconds")
-        .orderBy("employee_id", "session_start")
+    stitched = sessions(
+        events, "employee_id", "start", "end", gap_seconds, "duration", tiebreak=("activity", "start_time")
     )
+    return stitched.select(
+        "employee_id", "session_start", "session_end", "events", F.col("duration").alias("seconds")
+    ).orderBy("employee_id", "session_start")
 
 
 def late_captures(activity: DataFrame, threshold_hours: int = LATE_CAPTURE_HOURS) -> DataFrame:

@@ -24,7 +24,6 @@ from shiftlens.functions.intervals import (
 )
 from shiftlens.functions.timeparse import parse_timestamp
 from shiftlens.operators.intervals import split_into_intervals
-from shiftlens.operators.lookup import broadcast_if_small
 from shiftlens.operators.ordered import fill_down, first_row_where
 from shiftlens.sources.sinks import cluster_for_write, write_csv_per_group, write_partitioned
 from shiftlens.sources.tables import Tables
@@ -33,8 +32,6 @@ from shiftlens.sources.workspace import run_dir
 # Rows 1-6 are the preamble and row 7 the header.
 HEADER_ROWS = 7
 LABEL_CELL, START_CELL, END_CELL = "c2", "c4", "c8"
-# Number of sources above which the per-source end rows are joined back with a shuffle.
-SOURCE_BROADCAST_ROWS = 1_000_000
 
 
 def is_blank(col: Column) -> Column:
@@ -54,7 +51,7 @@ def trim_export(export: DataFrame, skip_rows: int = HEADER_ROWS, label: str = LA
     """
     rows = export.filter(F.col("row_no") > skip_rows)
     ends = first_row_where(rows, "source_id", "row_no", is_blank(F.col(label)), "_end_row")
-    kept = rows.join(broadcast_if_small(ends, SOURCE_BROADCAST_ROWS), "source_id", "left")
+    kept = rows.join(ends, "source_id", "left")
     return kept.filter(F.col("_end_row").isNull() | (F.col("row_no") < F.col("_end_row"))).drop("_end_row")
 
 
