@@ -1,16 +1,11 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -20,20 +15,20 @@ def spark():
         .appName("shiftlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
-    # Shared work folder for checkpoints and written tables; set only when the
-    # environment does not already provide one.
-    active = SparkSession.getActiveSession()
-    if active is None and not os.environ.get("SPARK_CHECKPOINT_PRESET"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shiftlens-ck-"))
     session = builder.getOrCreate()
+    # Written tables and checkpoints go to the shared folder the session names; tests
+    # provide their own only where none is configured.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shiftlens-ck-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture
-def scratch(tmp_path):
-    return str(tmp_path)
+def tables_root():
+    return os.environ["TEST_DATA_DIR"]
