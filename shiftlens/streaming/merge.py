@@ -43,6 +43,12 @@ class KeyedTable:
     def newest(self, df: DataFrame) -> DataFrame:
         return latest_record(df, list(self.keys), newest_first(*self.order))
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """Columns as stored: the declared ones plus the partition column."""
+        extra = [] if self.partition_col in self.columns else [self.partition_col]
+        return [*self.columns, *extra]
+
 
 def activity_state() -> KeyedTable:
     """Activity events keyed by employee, activity and exact start text; newest capture wins."""
@@ -86,9 +92,10 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, table: KeyedTable) -> None:
     """Merges ``batch`` into the keyed table at ``target`` (created on first use)."""
     staged = table.newest(batch.select(*table.columns).withColumn(table.partition_col, table.partition_expr))
+    staged = staged.select(*table.stored_columns)
     if _table_exists(spark, target):
         touched = staged.select(F.col(table.partition_col).alias("_touched")).distinct()
-        current = spark.read.parquet(target).select(*table.columns, table.partition_col)
+        current = spark.read.parquet(target).select(*table.stored_columns)
         current = current.join(touched, F.col(table.partition_col).eqNullSafe(F.col("_touched")), "left_semi")
         staged = table.newest(current.unionByName(staged))
     resolved = staged.checkpoint(eager=True)
