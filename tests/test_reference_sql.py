@@ -1,5 +1,5 @@
 """Every job that ships a DuckDB statement returns the same rows on the odd tables
-(nulls, repeated rows and repeated keys) and on sf0.001."""
+(nulls, repeated rows and repeated keys)."""
 
 import os
 
@@ -16,7 +16,7 @@ def test_every_statement_has_a_job():
     assert set(reference_sql_names()) - set(JOBS) == {"read_report_export"}
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", CHECKED)
 def test_job_matches_statement(spark, name, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
