@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "interval_call_volume": queue.interval_call_volume_job,
     "weekly_queue_metrics": queue.weekly_queue_metrics_job,
     "weekly_volume_change": queue.weekly_volume_change_job,
+    "interval_queue_metrics": queue.interval_queue_metrics_job,
     "skill_departments": queue.skill_departments_job,
     "unmapped_skills": queue.unmapped_skills_job,
     "approx_handle_time_quantiles": queue.approx_handle_time_quantiles_job,
@@ -38,6 +39,7 @@ JOBS: dict[str, Job] = {
     "adherence_occupancy_deduped": adherence.adherence_occupancy_deduped_job,
     "adherence_percentage": adherence.adherence_percentage_job,
     "occupancy_percentage": adherence.occupancy_percentage_job,
+    "team_daily_adherence": adherence.team_daily_adherence_job,
     "delivery_hours": delivery.delivery_hours_job,
     "team_delivery_hours": delivery.team_delivery_hours_job,
     "tagged_activity": delivery.tagged_activity_job,

@@ -112,6 +112,32 @@ def adherence_percentage(adherence: DataFrame) -> DataFrame:
     ).orderBy("employee_id", "record_date")
 
 
+def team_daily_adherence(adherence: DataFrame, employees: DataFrame, roster: DataFrame) -> DataFrame:
+    """Adherence per roster team and day from each employee's newest capture.
+
+    Employee-days attach to the roster row of their username and day (a missing day
+    drops, a repeated one counts twice). ``adherence_pct`` is
+    ``100 x sum(in_adherence) / sum(in_adherence + non_adherence)`` over employee-days
+    with both measures, NULL when that sum is 0; ``employees`` counts distinct ids.
+    """
+    latest = newest_adherence(with_record_date(adherence))
+    named = attach_username(latest, employees)
+    rostered = enrich_with_roster(named, roster, "username", "record_date", ["team_name"])
+    both = F.col("in_adherence").isNotNull() & F.col("non_adherence").isNotNull()
+    total_in = F.sum(F.when(both, F.col("in_adherence")))
+    total = F.sum(F.when(both, F.col("in_adherence") + F.col("non_adherence")))
+    return (
+        rostered.groupBy("record_date", "team_name")
+        .agg(
+            F.count_distinct("employee_id").alias("employees"),
+            F.coalesce(total_in, F.lit(0).cast("long")).alias("in_adherence"),
+            F.coalesce(total - total_in, F.lit(0).cast("long")).alias("non_adherence"),
+            percent(total_in, total).alias("adherence_pct"),
+        )
+        .orderBy("record_date", "team_name")
+    )
+
+
 def occupancy_percentage(activity: DataFrame, labels: Sequence[tuple[str, str]] = OCCUPANCY_LABELS) -> DataFrame:
     """Busy share of in-service, ready and after-call-work time per employee and UTC start day.
 
@@ -152,5 +178,10 @@ def adherence_percentage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adherence_percentage(Tables(spark, tables_dir).adherence)
 
 
+def team_daily_adherence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return team_daily_adherence(t.adherence, t.employee_info, t.operations_info)
+
+
 def occupancy_percentage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy_percentage(Tables(spark, tables_dir).activity_log)

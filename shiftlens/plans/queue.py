@@ -99,6 +99,18 @@ def interval_call_volume(calls: DataFrame, skill_map: DataFrame, minutes: int =
     )
 
 
+def interval_queue_metrics(
+    calls: DataFrame, skill_map: DataFrame, minutes: int = 15, threshold: int = SERVICE_THRESHOLD_SECONDS
+) -> DataFrame:
+    """Queue metrics per 15-minute interval and department, to set against staffing by interval."""
+    return (
+        with_department(calls, skill_map)
+        .groupBy(floor_to_interval("call_timestamp", minutes).alias("interval_start"), "department")
+        .agg(*queue_metrics(threshold))
+        .orderBy("interval_start", "department")
+    )
+
+
 def weekly_volume_change(calls: DataFrame, skill_map: DataFrame) -> DataFrame:
     """Calls per department and week with the change against the previous calendar week.
 
@@ -199,6 +211,11 @@ def interval_call_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interval_call_volume(t.call_center_logs, t.skill_map)
 
 
+def interval_queue_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return interval_queue_metrics(t.call_center_logs, t.skill_map)
+
+
 def weekly_volume_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return weekly_volume_change(t.call_center_logs, t.skill_map)
