@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from shiftlens.catalog import JOBS
+from shiftlens.session import configure_for_scale
 from shiftlens.sources.exports import read_report_export
 
 
@@ -20,9 +21,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder of input tables (or of CSV exports for read_report_export)")
     parser.add_argument("output", nargs="?", help="Parquet folder to write the result to")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when no output is given")
+    parser.add_argument("--input-bytes", type=int, help="approximate input size, to size shuffle partitions")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"shiftlens-{args.job}").getOrCreate()
+    configure_for_scale(spark, args.input_bytes)
     if args.job == "read_report_export":
         result = read_report_export(spark, args.tables_dir)
     else:

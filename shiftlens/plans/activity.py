@@ -151,10 +151,11 @@ def top_activity_accounts(activity: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` employee ids with the most activity rows and their share of all rows.
 
     Ties at the cut go to the smaller id. Counting is a partial aggregate per id; the
-    total is a scalar subquery; only the ``top`` rows reach the final ranking.
+    total is a scalar subquery over those counts (the same shuffle, reused); only the
+    ``top`` rows reach the final ranking.
     """
     counts = activity.groupBy("employee_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = activity.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("rows")).scalar()
     leaders = counts.orderBy(F.col("rows").desc(), F.col("employee_id").asc()).limit(top)
     ranking = Window.orderBy(F.col("rows").desc(), F.col("employee_id").asc())
     return leaders.select(
