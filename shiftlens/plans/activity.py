@@ -34,7 +34,6 @@ def employee_daily_activity_totals(activity: DataFrame) -> DataFrame:
         parsed_activity(activity)
         .groupBy("employee_id", "start_date", "activity")
         .agg(F.sum("duration").alias("seconds"), F.count(F.lit(1)).alias("events"))
-        .orderBy("employee_id", "start_date", "activity")
     )
 
 
@@ -54,16 +53,13 @@ def agent_day_summary(activity: DataFrame) -> DataFrame:
             F.coalesce(F.sum("duration"), F.lit(0).cast("long")).alias("logged_seconds"),
             F.count(F.lit(1)).alias("events"),
         )
-        .orderBy("employee_id", "start_date")
     )
 
 
 def activity_intervals(activity: DataFrame, minutes: int = 15) -> DataFrame:
     """Newest activity events split into the intervals they overlap, with minutes per piece."""
     pieces = split_duration(parsed_activity(activity), "start", "duration", minutes)
-    return pieces.select("employee_id", "activity", "start_time", "interval_start", "minutes").orderBy(
-        "employee_id", "activity", "start_time", "interval_start"
-    )
+    return pieces.select("employee_id", "activity", "start_time", "interval_start", "minutes")
 
 
 def interval_occupancy(activity: DataFrame, minutes: int = 15) -> DataFrame:
@@ -99,7 +95,7 @@ def shift_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
     return stitched.select(
         "employee_id", "session_start", "session_end", "events", F.col("duration").alias("seconds")
-    ).orderBy("employee_id", "session_start")
+    )
 
 
 def late_captures(activity: DataFrame, threshold_hours: int = LATE_CAPTURE_HOURS) -> DataFrame:
@@ -115,7 +111,6 @@ def late_captures(activity: DataFrame, threshold_hours: int = LATE_CAPTURE_HOURS
         .withColumn("lag_hours", lag)
         .filter(F.col("lag_hours") > threshold_hours)
         .distinct()
-        .orderBy("employee_id", "start_time", "period")
     )
 
 
@@ -140,11 +135,7 @@ def recapture_changes(activity: DataFrame) -> DataFrame:
         | F.col("first_duration").isNull()
         | F.col("last_duration").isNull()
     )
-    return (
-        per_event.filter(F.col("captures") >= 2)
-        .withColumn("changed", changed)
-        .orderBy(*EVENT_KEY)
-    )
+    return per_event.filter(F.col("captures") >= 2).withColumn("changed", changed)
 
 
 def top_activity_accounts(activity: DataFrame, top: int = 10) -> DataFrame:

@@ -109,7 +109,7 @@ def adherence_percentage(adherence: DataFrame) -> DataFrame:
         "in_adherence",
         "non_adherence",
         percent(F.col("in_adherence"), F.col("in_adherence") + F.col("non_adherence")).alias("adherence_pct"),
-    ).orderBy("employee_id", "record_date")
+    )
 
 
 def team_daily_adherence(adherence: DataFrame, employees: DataFrame, roster: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def occupancy_percentage(activity: DataFrame, labels: Sequence[tuple[str, str]]
         "ready",
         "after_call_work",
         percent(busy, busy + F.col("ready")).alias("occupancy_pct"),
-    ).orderBy("employee_id", "start_date")
+    )
 
 
 def adherence_occupancy_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -117,7 +117,6 @@ def export_rejects(
             F.col(end).alias("end_text"),
             "reason",
         )
-        .orderBy("source_id", "row_no")
     )
 
 
@@ -155,7 +154,7 @@ def interval_report_nonempty_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def export_detail_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export_detail_rows(Tables(spark, tables_dir).report_export).orderBy("source_id", "row_no")
+    return export_detail_rows(Tables(spark, tables_dir).report_export)
 
 
 def export_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

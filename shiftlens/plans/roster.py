@@ -32,7 +32,7 @@ def roster_gaps(activity: DataFrame, employees: DataFrame, roster: DataFrame) ->
         (F.col("username") == F.col("_email")) & (F.col("start_date") == F.col("_day")),
         "left_anti",
     )
-    return missing.select("employee_id", "username", "start_date", "events").orderBy("employee_id", "start_date")
+    return missing.select("employee_id", "username", "start_date", "events")
 
 
 def roster_duplicates(roster: DataFrame) -> DataFrame:
@@ -61,7 +61,6 @@ def roster_history(roster: DataFrame, attributes: list[str] | None = None) -> Da
         runs.groupBy("email", "run_id", *attrs)
         .agg(F.min("record_date").alias("valid_from"), F.max("record_date").alias("valid_to"))
         .select("email", "valid_from", "valid_to", *attrs)
-        .orderBy("email", "valid_from")
     )
 
 

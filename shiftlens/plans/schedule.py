@@ -123,7 +123,6 @@ def schedule_start_lateness(planned: DataFrame, activity: DataFrame) -> DataFram
         planned_days.join(actual_days, ["employee_id", "work_date"], "left")
         .withColumn("late_minutes", minutes_between("planned_start", "actual_start"))
         .select("employee_id", "work_date", "planned_start", "actual_start", "late_minutes")
-        .orderBy("employee_id", "work_date")
     )
 
 
@@ -138,9 +137,7 @@ def daily_schedule_overnight_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def latest_schedule_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_schedule_version(Tables(spark, tables_dir).planned_activity).orderBy(
-        "employee_id", "work_date", "start_time"
-    )
+    return latest_schedule_version(Tables(spark, tables_dir).planned_activity)
 
 
 def schedule_start_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
