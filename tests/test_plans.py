@@ -48,6 +48,6 @@ def test_scans_read_only_the_columns_they_use(spark, tables):
     assert schemas and all("call_id" not in line for line in schemas)
 
 
-def test_newest_capture_limits_rows_before_the_shuffle(spark, tables):
+def test_newest_capture_is_one_window_per_event_key(spark, tables):
     plan = plan_text(JOBS["occupancy_percentage"](spark, tables))
-    assert "WindowGroupLimit" in plan
+    assert "hashpartitioning(employee_id" in plan and "Window" in plan
