@@ -5,11 +5,9 @@ line does) to apply settings that suit them: adaptive execution to coalesce smal
 shuffle partitions and split skewed join partitions at run time, and an initial shuffle
 partition count sized from the input so each reducer gets about ``target_bytes``.
 
-It also turns off the map-side per-key limit Spark can add below "newest row per key"
-windows. That limit sorts every map partition to drop duplicates early, but captures
-of one event arrive in different files, weeks apart, so few duplicates share a map
-partition: the extra sort costs more than the shuffle it saves (about 3 s of 6 s for
-the newest-capture step of a 426,000-row activity log on 8 cores).
+The map-side per-key limit that Spark adds below "newest row per key" windows is left
+on: it costs a sort of each map partition, but it caps how many rows of any one key
+reach a single reducer, so a key repeated millions of times cannot overload one task.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
