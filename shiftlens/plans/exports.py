@@ -25,7 +25,7 @@ from shiftlens.functions.intervals import (
 from shiftlens.functions.timeparse import parse_timestamp
 from shiftlens.operators.intervals import split_into_intervals
 from shiftlens.operators.ordered import fill_down, first_row_where
-from shiftlens.sources.sinks import cluster_for_write, write_csv_per_group, write_partitioned
+from shiftlens.sources.sinks import rebalance_for_write, write_csv_per_group, write_partitioned
 from shiftlens.sources.tables import Tables
 from shiftlens.sources.workspace import run_dir
 
@@ -182,8 +182,7 @@ def write_interval_report(report: DataFrame, parquet_path: str, csv_path: str) -
     files are written from the Parquet output, so the report is computed once. Both
     writes replace earlier output at their paths.
     """
-    clustered = cluster_for_write(report, "date", ["source_id", "row_no"]).drop("_bucket")
-    write_partitioned(clustered, parquet_path, "date")
+    write_partitioned(rebalance_for_write(report, "date"), parquet_path, "date")
     written = report.sparkSession.read.schema(report.schema).parquet(parquet_path)
     write_csv_per_group(written.select(*REPORT_COLUMNS), csv_path, "source_id", ["row_no", "piece"])
 

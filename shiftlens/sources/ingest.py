@@ -47,7 +47,6 @@ def _load(
     derive: list[tuple[str, Column]],
     keep: list[str],
     partition_col: str,
-    spread: list[str],
     out: str,
     quarantine: str | None,
 ) -> IngestResult:
@@ -58,7 +57,7 @@ def _load(
     raw_cols = [f.name for f in schema_of(name).fields]
     derived = [c for c, _ in derive]
     staged = good.select(*raw_cols, *[expr.alias(f"_d_{c}") for c, expr in derive])
-    deduped = distinct_partitioned(staged, f"_d_{partition_col}", spread)
+    deduped = distinct_partitioned(staged, f"_d_{partition_col}")
     final = deduped.select(*[F.col(f"_d_{c}").alias(c) if c in derived else F.col(c) for c in keep])
     write_partitioned(final, out, partition_col)
     if quarantine is not None:
@@ -76,7 +75,6 @@ def ingest_activity_log(raw: DataFrame, out: str, quarantine: str) -> IngestResu
         [("start_time", start), ("start_date", F.to_date(start))],
         ["employee_id", "activity", "start_time", "duration", "period", "start_date"],
         "start_date",
-        ["employee_id", "activity", "start_time"],
         out,
         quarantine,
     )
@@ -92,7 +90,6 @@ def ingest_adherence(raw: DataFrame, out: str, quarantine: str) -> IngestResult:
         [("record_date", day)],
         ["employee_id", "first_name", "last_name", "record_date", "in_adherence", "non_adherence", "period"],
         "record_date",
-        ["employee_id", "period"],
         out,
         quarantine,
     )
@@ -108,7 +105,6 @@ def ingest_planned_activity(raw: DataFrame, out: str, quarantine: str) -> Ingest
         [("start_time", start), ("end_time", end), ("version", version), ("work_date", F.to_date(start))],
         ["employee_id", "activity", "start_time", "end_time", "version", "work_date"],
         "work_date",
-        ["employee_id", "start_time"],
         out,
         quarantine,
     )
@@ -124,7 +120,6 @@ def ingest_call_results(raw: DataFrame, out: str, quarantine: str) -> IngestResu
         [("call_date", day)],
         ["call_id", "call_date", "campaign_name", "termination_code", "total_duration_ms", "wrap_duration_ms"],
         "call_date",
-        ["call_id"],
         out,
         quarantine,
     )
@@ -132,20 +127,17 @@ def ingest_call_results(raw: DataFrame, out: str, quarantine: str) -> IngestResu
 
 def ingest_call_center_logs(raw: DataFrame, skill_map: DataFrame, out: str) -> IngestResult:
     """Queue calls with ``week_start`` and ``department`` attached, partitioned by ``week_start``."""
-    conformed = conform(raw, "call_center_logs")
-    deduped = distinct_partitioned(
-        conformed.withColumn("week_start", week_start("call_timestamp")), "week_start", ["contact_id"]
-    )
-    with_dept = lookup(deduped, "skill", skill_map, "skill", "department", "department", "Other")
+    conformed = conform(raw, "call_center_logs").withColumn("week_start", week_start("call_timestamp"))
+    with_dept = lookup(conformed, "skill", skill_map, "skill", "department", "department", "Other")
     cols = [f.name for f in schema_of("call_center_logs").fields] + ["week_start", "department"]
-    write_partitioned(with_dept.select(*cols), out, "week_start")
+    write_partitioned(distinct_partitioned(with_dept.select(*cols), "week_start"), out, "week_start")
     return IngestResult(out, None)
 
 
 def load_roster_snapshots(raw: DataFrame, out: str) -> IngestResult:
     """Distinct roster rows, partitioned by ``record_date``; a reload replaces only its days."""
     conformed = conform(raw, "operations_info")
-    deduped = distinct_partitioned(conformed, "record_date", ["email"])
+    deduped = distinct_partitioned(conformed, "record_date")
     write_partitioned(deduped, out, "record_date", dynamic=True)
     return IngestResult(out, None)
 

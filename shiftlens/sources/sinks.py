@@ -1,8 +1,9 @@
 """Writers for computed tables.
 
-Partitioned Parquet writes first cluster rows by (partition value, hash bucket), so
-each partition value is written as a bounded number of files by tasks that hold
-one bucket each, instead of every task writing a small file for every value.
+Partitioned Parquet writes go through a ``REBALANCE`` on the partition column: with
+adaptive execution on, Spark splits a value that holds many rows into tasks of about
+the advisory partition size and merges small values into one task, so every value is
+written as a few files of a sensible size whatever the skew between values.
 """
 
 from __future__ import annotations
@@ -10,21 +11,14 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-FILES_PER_PARTITION = 16
 
+def rebalance_for_write(df: DataFrame, partition_col: str) -> DataFrame:
+    """Groups rows by ``partition_col`` for a partitioned write, splitting hot values across tasks.
 
-def cluster_for_write(
-    df: DataFrame, partition_col: str, spread: Sequence[str], files_per_partition: int = FILES_PER_PARTITION
-) -> DataFrame:
-    """Hash-partitions ``df`` by ``partition_col`` and a bucket of the ``spread`` columns.
-
-    Adds a ``_bucket`` column; a later aggregate or ``dropDuplicates`` whose keys
-    include both columns reuses this partitioning without another shuffle.
+    Without adaptive execution this is a plain hash repartition on ``partition_col``.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_partition))
-    return df.withColumn("_bucket", bucket).repartition(partition_col, "_bucket")
+    return df.hint("rebalance", partition_col)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: bool = False) -> None:
@@ -40,12 +34,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: boo
     writer.partitionBy(partition_col).parquet(path)
 
 
-def distinct_partitioned(
-    df: DataFrame, partition_col: str, spread: Sequence[str], files_per_partition: int = FILES_PER_PARTITION
-) -> DataFrame:
-    """Exact duplicate rows collapsed, with one shuffle that also clusters rows for a partitioned write."""
-    clustered = cluster_for_write(df, partition_col, spread, files_per_partition)
-    return clustered.dropDuplicates().drop("_bucket")
+def distinct_partitioned(df: DataFrame, partition_col: str) -> DataFrame:
+    """Exact duplicate rows collapsed, then rebalanced on ``partition_col`` for a partitioned write.
+
+    The duplicate removal combines copies inside each map task before its shuffle, so a
+    row repeated millions of times crosses the network a few times, not millions.
+    """
+    return rebalance_for_write(df.dropDuplicates(), partition_col)
 
 
 def write_csv_per_group(df: DataFrame, path: str, group_col: str, order: Sequence[Column | str]) -> None:
