@@ -1,5 +1,7 @@
 """Readers, writers, loaders and keyed merges. Rows are made up for the tests."""
 
+import contextlib
+import io
 import os
 import uuid
 from datetime import datetime
@@ -96,3 +98,27 @@ def test_work_folder_comes_from_the_session(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert run_dir(spark, "x") != run_dir(spark, "x")
     assert uuid
+
+
+def test_deduplicated_write_combines_copies_before_the_shuffle_and_rebalances_by_value(spark):
+    from shiftlens.sources.sinks import distinct_partitioned, write_partitioned
+
+    # One row repeated many times and one day holding most rows, next to small days.
+    hot = [(d("2025-06-01"), 1, "x")] * 500
+    busy_day = [(d("2025-06-01"), i, "y") for i in range(300)]
+    quiet_days = [(d(f"2025-06-{day:02d}"), i % 3, None) for day in range(2, 9) for i in range(5)]
+    rows = hot + busy_day + quiet_days
+    df = spark.createDataFrame(rows, "day DATE, n INT, tag STRING")
+    out = distinct_partitioned(df, "day")
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        out.explain(mode="formatted")
+    plan = buffer.getvalue()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    tree = plan.split("\n\n")[0]
+    below_first_shuffle = tree[tree.rindex("Exchange"):]
+    assert "HashAggregate" in below_first_shuffle, "copies are combined before the first shuffle"
+    path = f"{run_dir(spark, 'dedup-write-test')}/table"
+    write_partitioned(out, path, "day")
+    written = sorted(tuple(r) for r in spark.read.parquet(path).select("day", "n", "tag").collect())
+    assert written == sorted(set(rows))
