@@ -12,7 +12,7 @@ from shiftlens.functions.numeric import round_half_up_ratio
 from shiftlens.functions.timeparse import parse_timestamp
 from shiftlens.operators.intervals import split_duration, split_into_intervals
 from shiftlens.operators.latest import latest_record, latest_version_rows, newest_first
-from shiftlens.operators.ordered import consecutive_runs, sessions
+from shiftlens.operators.ordered import consecutive_runs, fill_down, first_row_where, sessions
 
 BASE = datetime(2025, 6, 2, 0, 0, 0)
 SETTINGS = settings(max_examples=15, deadline=None)
@@ -155,3 +155,44 @@ def test_consecutive_runs_break_on_gaps(spark):
     df = spark.createDataFrame([("a", x) for x in days], "k string, day date")
     runs = consecutive_runs(df, ["k"], "day").groupBy("run_id").agg(F.min("day"), F.max("day")).collect()
     assert sorted((r[1], r[2]) for r in runs) == [(days[0], days[2]), (days[3], days[4])]
+
+
+def brute_fill_down(rows):
+    carried, out = {}, []
+    for group, order, value in sorted(rows, key=lambda r: (r[0], r[1])):
+        if value is not None:
+            carried[group] = value
+        out.append((group, order, carried.get(group)))
+    return sorted(out)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_fill_down_matches_brute_force_across_blocks(spark, cells):
+    # Line numbers are dense per group, as in an export; blocks of 4 lines force carries across blocks.
+    lines, rows = {}, []
+    for group, value in cells:
+        lines[group] = lines.get(group, 0) + 1
+        rows.append((group, lines[group], value))
+    df = spark.createDataFrame(rows, "g string, n long, v string")
+    out = fill_down(df, F.col("v"), "g", "n", "filled", block_rows=4)
+    assert sorted((r["g"], r["n"], r["filled"]) for r in out.collect()) == brute_fill_down(rows)
+
+
+def test_fill_down_carries_over_empty_blocks_and_leaves_leading_rows_null(spark):
+    rows = [("a", 1, None), ("a", 2, "first"), *[("a", n, None) for n in range(3, 40)], ("a", 40, "second"), ("b", 5, None)]
+    df = spark.createDataFrame(rows, "g string, n long, v string")
+    out = fill_down(df, F.col("v"), "g", "n", "filled", block_rows=3)
+    assert sorted((r["g"], r["n"], r["filled"]) for r in out.collect()) == brute_fill_down(rows)
+
+
+def test_first_row_where_gives_smallest_matching_order_per_group(spark):
+    df = spark.createDataFrame([("a", 5, True), ("a", 2, False), ("a", 7, True), ("b", 1, False)], "g string, n long, hit boolean")
+    got = sorted(tuple(r) for r in first_row_where(df, "g", "n", F.col("hit"), "first_hit").collect())
+    assert got == [("a", 5)]
