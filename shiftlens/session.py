@@ -2,7 +2,7 @@
 
 Jobs never change the session themselves; call ``configure_for_scale`` (the command
 line does) to apply settings that suit them: adaptive execution to coalesce small
-shuffle partitions and split skewed join partitions at run time, and an initial shuffle
+shuffle partitions and split skewed join and write partitions at run time, and an initial shuffle
 partition count sized from the input so each reducer gets about ``target_bytes``.
 
 The map-side per-key limit that Spark adds below "newest row per key" windows is left
@@ -17,20 +17,33 @@ import math
 from pyspark.sql import SparkSession
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partitioned writes rebalance on their partition column; this splits a hot value's partition.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.session.timeZone": "UTC",
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 200) -> int:
-    """Initial shuffle partitions so each holds about ``target_bytes`` of input; adaptive execution coalesces."""
-    return max(minimum, math.ceil(input_bytes / target_bytes))
+def shuffle_partitions_for(
+    input_bytes: int,
+    target_bytes: int = TARGET_PARTITION_BYTES,
+    minimum: int = 200,
+    maximum: int = MAX_SHUFFLE_PARTITIONS,
+) -> int:
+    """Initial shuffle partitions so each holds about ``target_bytes`` of input; adaptive execution coalesces.
+
+    Capped at ``maximum``: every map task writes one block per reducer, so beyond that the
+    count of tiny shuffle blocks costs more than it saves. The jobs shuffle projected,
+    partially aggregated rows, far fewer bytes than they scan.
+    """
+    return min(maximum, max(minimum, math.ceil(input_bytes / target_bytes)))
 
 
 def configure_for_scale(spark: SparkSession, input_bytes: int | None = None) -> None:

@@ -51,3 +51,21 @@ def test_scans_read_only_the_columns_they_use(spark, tables):
 def test_newest_capture_is_one_window_per_event_key(spark, tables):
     plan = plan_text(JOBS["occupancy_percentage"](spark, tables))
     assert "hashpartitioning(employee_id" in plan and "Window" in plan
+
+
+def test_scale_settings_apply_and_size_partitions_from_input(spark):
+    from shiftlens.session import SCALE_SETTINGS, configure_for_scale, shuffle_partitions_for
+
+    before = {key: spark.conf.get(key, None) for key in [*SCALE_SETTINGS, "spark.sql.shuffle.partitions"]}
+    try:
+        configure_for_scale(spark, input_bytes=100 * 1024**4)
+        assert all(spark.conf.get(key) == value for key, value in SCALE_SETTINGS.items())
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == shuffle_partitions_for(100 * 1024**4) == 50_000
+        assert shuffle_partitions_for(1024) == 200
+        assert shuffle_partitions_for(1024**4) == 4096
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
