@@ -23,6 +23,8 @@ from shiftlens.llm.spans import SpanHashes, Texts, sums_between, text_chunks, wo
 #: Everything but white space belongs to a word; upper and lower case stay apart, as case tells quality.
 _WORD_BYTES = np.arange(256) > 0x20
 _BYTE_GRAM = 4
+#: The feature of a pair of equal words, whatever the word: repetition tells junk in any vocabulary.
+_SAME_WORD_TWICE = 0
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class SubwordClassifier:
 
 
 def fit(
-    rows: list[tuple[str, object]], dimensions: int = 8, bits: int = 17, epochs: int = 5, rate: float = 0.2, seed: int = 7
+    rows: list[tuple[str, object]], dimensions: int = 8, bits: int = 17, epochs: int = 5, rate: float = 1.0, seed: int = 7
 ) -> SubwordClassifier:
     """Train on pairs of text and label.
 
@@ -104,11 +106,16 @@ def _features(texts: Texts, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]
     spans, shift = SpanHashes(texts.data), np.uint64(64 - size.bit_length() + 1)
     starts, ends, text = words(texts, _WORD_BYTES)
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-    yield (spans.of(starts, ends) >> shift).astype(np.int64), bounds
+    single = spans.of(starts, ends)
+    yield (single >> shift).astype(np.int64), bounds
     paired = np.append(ends[1:], ends[-1:])
     last = bounds[1:][np.diff(bounds) > 0] - 1
     paired[last] = ends[last]
-    yield (spans.of(starts, paired) >> shift).astype(np.int64), bounds
+    pairs = (spans.of(starts, paired) >> shift).astype(np.int64)
+    repeated = np.append(single[1:] == single[:-1], False)[: len(single)]
+    repeated[last] = False
+    pairs[repeated] = _SAME_WORD_TWICE
+    yield pairs, bounds
     grams = np.zeros(len(texts.data), np.int64)
     inner = spans.grams(_BYTE_GRAM) >> shift
     grams[: len(inner)] = inner
