@@ -28,7 +28,7 @@ BACKOFF = 0.4
 _PLACE_BITS = 22
 #: Pairs that a partition of the count table gets on average.
 _PARTITION_PAIRS = 1 << 21
-_RUN_BYTES = 8 << 20
+_RUN_BYTES = 2 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _WORD_BYTES = np.arange(256) > 0x20
 
@@ -129,6 +129,9 @@ def _pair_blocks(log_counts: np.ndarray, log_words: float, partitions: int) -> C
                 gains = (-counts[second - 1] - scores[second]).astype(np.float16)
                 # The upper half of a hash tells the partition, the lower half the pair within it.
                 part = ((pairs >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
+                # By text within a partition, as runs of equal owners take little room in a shuffle.
+                order = np.lexsort((owners, part))
+                part, owners, pairs, times, gains = (column[order] for column in (part, owners, pairs, times, gains))
                 edges = np.searchsorted(part, np.arange(partitions + 1))
                 rows = []
                 for number in np.flatnonzero(np.diff(edges)):
