@@ -23,12 +23,12 @@ def work_group_pairs(groups: DataFrame) -> DataFrame:
 def tag_work_groups(df: DataFrame, groups: DataFrame, max_rows: int = MAPPING_BROADCAST_ROWS) -> DataFrame:
     """Adds ``group_name`` for every group listing the row's ``(team_name, activity)``.
 
-    Rows matching no group drop; a pair listed by two groups counts in both. The
-    flattened configuration is small and broadcast after a size check.
+    Rows matching no group drop; a pair listed by two groups counts in both, one that a
+    group lists twice counts once. The flattened configuration is small and broadcast after a size check.
     """
     pairs = work_group_pairs(groups).select(
         "group_name", F.col("team_name").alias("_pair_team"), F.col("activity").alias("_pair_activity")
-    )
+    ).distinct()
     joined = df.join(
         broadcast_if_small(pairs, max_rows),
         (F.col("team_name") == F.col("_pair_team")) & (F.col("activity") == F.col("_pair_activity")),

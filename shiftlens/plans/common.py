@@ -20,10 +20,11 @@ def resolve_as_of(as_of: AsOf, latest_date: Column, source: DataFrame) -> Column
     An explicit ``as_of`` is a literal, so Catalyst folds the cutoff built from it
     and pushes it into the scan. ``None`` means "as of the latest date in the data":
     a scalar subquery over ``source`` computes it inside the same plan, with no
-    round trip through the driver.
+    round trip through the driver. Dates after today are mistakes and don't count, so
+    one wrongly dated row can't move the cutoff past all others.
     """
     if as_of is None:
-        return source.select(F.max(latest_date)).scalar()
+        return source.select(F.max(F.when(latest_date <= F.current_date(), latest_date))).scalar()
     return date_literal(as_of)
 
 

@@ -178,7 +178,7 @@ REPORT_COLUMNS = [
 def write_interval_report(report: DataFrame, parquet_path: str, csv_path: str) -> None:
     """Writes the interval report twice: Parquet partitioned by ``date``, and one headed CSV per source.
 
-    CSV rows are in row then piece order, in folder ``source_id=<source>``. The CSV
+    CSV rows are in row then piece order, in folder ``source_id_file=<source>``. The CSV
     files are written from the Parquet output, so the report is computed once. Both
     writes replace earlier output at their paths.
     """

@@ -1,9 +1,9 @@
 """Call volume forecast and staffing requirement per 15-minute interval and department.
 
-The forecast is a same-interval moving average: the offered calls of each
-(department, weekday, interval of day) averaged over the last ``history_weeks`` full
-weeks, weeks without calls counting as 0, projected onto the coming weeks together
-with that interval's mean handle time.
+The forecast is a same-interval average: the offered calls of each (department, weekday,
+interval of day) averaged over all past weeks, weeks without calls counting as 0 and older
+weeks counting less, projected onto the coming weeks together with that interval's mean
+handle time.
 
 Staffing applies the Erlang C queueing model to each forecast interval: traffic is
 ``calls x handle time / interval length`` Erlangs, and the requirement is the least
@@ -27,7 +27,7 @@ from shiftlens.plans.common import AsOf, resolve_as_of
 from shiftlens.plans.queue import SERVICE_THRESHOLD_SECONDS, with_department
 from shiftlens.sources.tables import Tables
 
-HISTORY_WEEKS = 8
+HALF_LIFE_WEEKS = 4.0
 HORIZON_WEEKS = 2
 SERVICE_LEVEL_TARGET = 0.8
 
@@ -36,38 +36,44 @@ def call_volume_forecast(
     calls: DataFrame,
     skill_map: DataFrame,
     as_of: AsOf = None,
-    history_weeks: int = HISTORY_WEEKS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
     horizon_weeks: int = HORIZON_WEEKS,
     minutes: int = 15,
 ) -> DataFrame:
     """Forecast offered calls per department and interval for the weeks starting with ``as_of``'s week.
 
-    History is the ``history_weeks`` full weeks before the Monday of ``as_of``'s week
-    (``as_of`` defaults to the latest call date). Intervals without any call in the
-    history are not forecast.
+    History is every call before the Monday of ``as_of``'s week (``as_of`` defaults to the
+    latest call date); a week counts half as much as one ``half_life_weeks`` later. Every
+    interval of the week is forecast for every department, with 0 calls where there never
+    were any. An interval without a known handle time takes its department's mean.
     """
     width = interval_width_micros(minutes)
     run_date = resolve_as_of(as_of, F.to_date("call_timestamp"), calls)
     base = week_start(run_date)
-    history_start = F.date_sub(base, 7 * history_weeks)
-    recent = calls.filter(
-        (F.col("call_timestamp") >= history_start.cast("timestamp_ntz")) & (F.col("call_timestamp") < base.cast("timestamp_ntz"))
-    )
+    past = with_department(calls.filter(F.col("call_timestamp") < base.cast("timestamp_ntz")), skill_map)
     week_of_call = week_start("call_timestamp")
+    fade = 0.5 ** (1 / half_life_weeks)
+    weeks_ago = F.floor(F.date_diff(base, week_of_call) / 7)
     # Position of the interval within its week, 0 at Monday 00:00.
     slot = (
         (epoch_micros(floor_to_interval("call_timestamp", minutes)) - epoch_micros(week_of_call.cast("timestamp_ntz")))
         / F.lit(width)
     ).cast("long")
-    profile = (
-        with_department(recent, skill_map)
-        .groupBy("department", slot.alias("week_slot"))
-        .agg(
-            (F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("forecast_calls"),
-            (F.sum("handle_time") / F.count("handle_time")).alias("avg_handle_time"),
-        )
+    weight = F.pow(F.lit(fade), weeks_ago)
+    profile = past.groupBy("department", slot.alias("week_slot")).agg(
+        F.sum(weight).alias("_calls"),
+        F.sum(F.col("handle_time") * weight).alias("_handled"),
+        F.sum(F.when(F.col("handle_time").isNotNull(), weight)).alias("_answered"),
+        F.max(weeks_ago).alias("_weeks"),
+    )
+    departments = profile.groupBy("department").agg(
+        (F.sum("_handled") / F.sum("_answered")).alias("_usual_handle_time"), F.max("_weeks").alias("history_weeks")
     )
-    ahead = profile.withColumn("_week", F.explode(F.sequence(F.lit(0), F.lit(horizon_weeks - 1))))
+    slots = F.sequence(F.lit(0).cast("long"), F.lit(7 * 24 * 60 // minutes - 1).cast("long"))
+    whole_week = departments.withColumn("week_slot", F.explode(slots)).join(profile, ["department", "week_slot"], "left")
+    # What all weeks since the department's first call weigh together.
+    all_weeks = F.lit(fade) * (1 - F.pow(F.lit(fade), "history_weeks")) / F.lit(1 - fade)
+    ahead = whole_week.withColumn("_week", F.explode(F.sequence(F.lit(0), F.lit(horizon_weeks - 1))))
     start = F.timestamp_add(
         "MICROSECOND",
         F.col("_week").cast("long") * F.lit(7 * 24 * 3600 * 1_000_000) + F.col("week_slot") * F.lit(width),
@@ -76,9 +82,9 @@ def call_volume_forecast(
     return ahead.select(
         "department",
         start.alias("interval_start"),
-        "forecast_calls",
-        "avg_handle_time",
-        F.lit(history_weeks).alias("history_weeks"),
+        (F.coalesce("_calls", F.lit(0.0)) / all_weeks).alias("forecast_calls"),
+        F.coalesce(F.col("_handled") / F.col("_answered"), "_usual_handle_time").alias("avg_handle_time"),
+        "history_weeks",
     ).orderBy("department", "interval_start")
 
 
@@ -129,7 +135,7 @@ def staffing_requirement(
     target: float = SERVICE_LEVEL_TARGET,
     answer_seconds: int = SERVICE_THRESHOLD_SECONDS,
     shrinkage: float = 0.0,
-    history_weeks: int = HISTORY_WEEKS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
     horizon_weeks: int = HORIZON_WEEKS,
     minutes: int = 15,
 ) -> DataFrame:
@@ -142,7 +148,7 @@ def staffing_requirement(
         raise ValueError("target must lie strictly between 0 and 1")
     if not 0.0 <= shrinkage < 1.0:
         raise ValueError("shrinkage must lie in [0, 1)")
-    forecast = call_volume_forecast(calls, skill_map, as_of, history_weeks, horizon_weeks, minutes)
+    forecast = call_volume_forecast(calls, skill_map, as_of, half_life_weeks, horizon_weeks, minutes)
     loaded = forecast.withColumn(
         "traffic_erlangs", F.col("forecast_calls") * F.col("avg_handle_time") / F.lit(minutes * 60.0)
     )

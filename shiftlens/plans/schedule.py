@@ -25,13 +25,12 @@ AGENT_ROSTER_ATTRIBUTES = ["supervisor_name", "team_name", "department", "organi
 
 
 def schedule_segments(planned: DataFrame) -> DataFrame:
-    """Distinct segments with parsed ``start_time``/``end_time``, ``work_date`` and ``version``.
+    """Segments, repeated ones too, with parsed ``start_time``/``end_time``, ``work_date`` and ``version``.
 
     Rows whose start, end or version text is unreadable drop.
     """
     return (
-        planned.distinct()
-        .select(
+        planned.select(
             "employee_id",
             "activity",
             parse_timestamp("start_time").alias("start_time"),
@@ -43,13 +42,14 @@ def schedule_segments(planned: DataFrame) -> DataFrame:
     )
 
 
-def latest_schedule_version(planned: DataFrame, start=None, end=None) -> DataFrame:
+def latest_schedule_version(planned: DataFrame, start=None, end=None, keep_repeats: bool = False) -> DataFrame:
     """Every segment of the newest schedule version per employee and work day.
 
     Older versions never fill in. ``start``/``end`` optionally bound the work days
     (inclusive); the bound is applied before the window since the day is part of the key.
+    ``keep_repeats`` leaves repeated rows in, which saves a shuffle where they don't matter.
     """
-    segments = schedule_segments(planned)
+    segments = schedule_segments(planned if keep_repeats else planned.distinct())
     if start is not None:
         segments = segments.filter(F.col("work_date") >= date_literal(start))
     if end is not None:
@@ -61,7 +61,7 @@ def latest_schedule_version(planned: DataFrame, start=None, end=None) -> DataFra
 
 def scheduled_work(planned: DataFrame, start=None, end=None) -> DataFrame:
     """Newest-version segments that count as work: unapproved remote work and NULL activity removed."""
-    newest = latest_schedule_version(planned, start, end)
+    newest = latest_schedule_version(planned, start, end, keep_repeats=True)
     return newest.filter(F.col("activity").isNotNull() & (F.col("activity") != UNAPPROVED_REMOTE))
 
 

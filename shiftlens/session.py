@@ -17,7 +17,6 @@ import math
 from pyspark.sql import SparkSession
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,15 +34,13 @@ def shuffle_partitions_for(
     input_bytes: int,
     target_bytes: int = TARGET_PARTITION_BYTES,
     minimum: int = 200,
-    maximum: int = MAX_SHUFFLE_PARTITIONS,
 ) -> int:
     """Initial shuffle partitions so each holds about ``target_bytes`` of input; adaptive execution coalesces.
 
-    Capped at ``maximum``: every map task writes one block per reducer, so beyond that the
-    count of tiny shuffle blocks costs more than it saves. The jobs shuffle projected,
-    partially aggregated rows, far fewer bytes than they scan.
+    There is no upper bound, so a reducer's share stays the same at every size. The jobs shuffle
+    projected, partially aggregated rows; give the size of those, where known, for fewer partitions.
     """
-    return min(maximum, max(minimum, math.ceil(input_bytes / target_bytes)))
+    return max(minimum, math.ceil(input_bytes / target_bytes))
 
 
 def configure_for_scale(spark: SparkSession, input_bytes: int | None = None) -> None:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftlens.functions.timeparse import parse_iso_date, parse_month_first_date, parse_timestamp, week_start
 from shiftlens.operators.lookup import lookup
@@ -27,6 +28,7 @@ class IngestResult:
 
     table: str
     quarantine: str | None
+    schema: StructType
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -62,7 +64,7 @@ def _load(
     write_partitioned(final, out, partition_col)
     if quarantine is not None:
         bad.write.mode("overwrite").parquet(quarantine)
-    return IngestResult(out, quarantine)
+    return IngestResult(out, quarantine, final.schema)
 
 
 def ingest_activity_log(raw: DataFrame, out: str, quarantine: str) -> IngestResult:
@@ -130,8 +132,9 @@ def ingest_call_center_logs(raw: DataFrame, skill_map: DataFrame, out: str) -> I
     conformed = conform(raw, "call_center_logs").withColumn("week_start", week_start("call_timestamp"))
     with_dept = lookup(conformed, "skill", skill_map, "skill", "department", "department", "Other")
     cols = [f.name for f in schema_of("call_center_logs").fields] + ["week_start", "department"]
-    write_partitioned(distinct_partitioned(with_dept.select(*cols), "week_start"), out, "week_start")
-    return IngestResult(out, None)
+    final = distinct_partitioned(with_dept.select(*cols), "week_start")
+    write_partitioned(final, out, "week_start")
+    return IngestResult(out, None, final.schema)
 
 
 def load_roster_snapshots(raw: DataFrame, out: str) -> IngestResult:
@@ -139,12 +142,12 @@ def load_roster_snapshots(raw: DataFrame, out: str) -> IngestResult:
     conformed = conform(raw, "operations_info")
     deduped = distinct_partitioned(conformed, "record_date")
     write_partitioned(deduped, out, "record_date", dynamic=True)
-    return IngestResult(out, None)
+    return IngestResult(out, None, deduped.schema)
 
 
-def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Reads a table written by a loader with its columns in ``columns`` order."""
-    return spark.read.parquet(path).select(*columns)
+def read_ingested(spark: SparkSession, loaded: IngestResult, columns: list[str]) -> DataFrame:
+    """Reads a table written by a loader with its columns in ``columns`` order; a load without valid rows is empty."""
+    return spark.read.schema(loaded.schema).parquet(loaded.table).select(*columns)
 
 
 # Jobs: load the input tables under ``tables_dir`` into new folders of the shared work folder.
@@ -153,7 +156,7 @@ def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 def _job(spark: SparkSession, name: str, loader, raw: DataFrame, columns: list[str]) -> DataFrame:
     base = run_dir(spark, name)
     result = loader(raw, f"{base}/table", f"{base}/quarantine")
-    return read_ingested(spark, result.table, columns)
+    return read_ingested(spark, result, columns)
 
 
 def ingest_activity_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:

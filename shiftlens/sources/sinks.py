@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def rebalance_for_write(df: DataFrame, partition_col: str) -> DataFrame:
@@ -44,16 +45,19 @@ def distinct_partitioned(df: DataFrame, partition_col: str) -> DataFrame:
 
 
 def write_csv_per_group(df: DataFrame, path: str, group_col: str, order: Sequence[Column | str]) -> None:
-    """One headed CSV file per value of ``group_col`` (in folder ``<group_col>=<value>``), rows in ``order``.
+    """One headed CSV file per value of ``group_col`` (in folder ``<group_col>_file=<value>``), rows in ``order``.
+
+    The files have all columns, ``group_col`` too: the folders are named after a copy of it.
 
     Each group goes to exactly one task, which writes its file sequentially: a file
     cannot be written in parallel, so the largest group bounds this step.
     """
     (
-        df.repartition(group_col)
+        df.withColumn(f"{group_col}_file", F.col(group_col))
+        .repartition(group_col)
         .sortWithinPartitions(group_col, *order)
         .write.mode("overwrite")
         .option("header", "true")
-        .partitionBy(group_col)
+        .partitionBy(f"{group_col}_file")
         .csv(path)
     )

@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 
 from shiftlens.functions.timeparse import parse_month_first_date, parse_timestamp
 from shiftlens.operators.latest import ADHERENCE_ORDER, latest_record, newest_first
+from shiftlens.sources.sinks import rebalance_for_write
 from shiftlens.sources.tables import Tables
 from shiftlens.sources.workspace import run_dir
 
@@ -92,15 +93,18 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, table: KeyedTable) -> None:
     """Merges ``batch`` into the keyed table at ``target`` (created on first use)."""
     staged = table.newest(batch.select(*table.columns).withColumn(table.partition_col, table.partition_expr))
-    staged = staged.select(*table.stored_columns)
+    staged = staged.select(*table.stored_columns).checkpoint(eager=True)
     if _table_exists(spark, target):
-        touched = staged.select(F.col(table.partition_col).alias("_touched")).distinct()
+        # As literals the dates prune the target's partitions; the calendar bounds how many there are.
+        touched = [row[0] for row in staged.select(table.partition_col).distinct().collect()]
+        partition = F.col(table.partition_col)
+        is_touched = partition.isin([day for day in touched if day is not None])
         current = spark.read.parquet(target).select(*table.stored_columns)
-        current = current.join(touched, F.col(table.partition_col).eqNullSafe(F.col("_touched")), "left_semi")
-        staged = table.newest(current.unionByName(staged))
-    resolved = staged.checkpoint(eager=True)
+        current = current.filter(is_touched | partition.isNull() if None in touched else is_touched)
+        staged = table.newest(current.unionByName(staged)).checkpoint(eager=True)
     (
-        resolved.sortWithinPartitions(table.partition_col)
+        rebalance_for_write(staged, table.partition_col)
+        .sortWithinPartitions(table.partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(table.partition_col)

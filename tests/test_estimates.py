@@ -94,20 +94,29 @@ def test_erlang_c_gives_least_agents_meeting_target(spark, a, aht):
     assert smaller <= a or erlang_c_service_level(smaller, a, aht, 30) < 0.8
 
 
-def test_forecast_averages_same_interval_over_history_weeks(spark):
-    # Made-up calls: two of the four history weeks have calls at Monday 09:00-09:15.
+def test_forecast_averages_same_interval_over_all_weeks(spark):
+    # Made-up calls: of the four past weeks the first and third have calls at Monday 09:00-09:15. A week
+    # counts half as much as the next one, so they weigh 1/16 and 1/4 of 1/2 + 1/4 + 1/8 + 1/16. One call is dated 2099.
     rows = [(1, ts("2025-06-02 09:05:00"), "Member Support", 5, 100, None),
             (2, ts("2025-06-02 09:10:00"), "Member Support", 5, 300, None),
-            (3, ts("2025-06-16 09:01:00"), "Member Support", 5, 200, None),
-            (4, ts("2025-06-30 12:00:00"), "Member Support", 5, 200, None)]
+            (3, ts("2025-06-16 09:01:00"), "Member Support", 5, 300, None),
+            (4, ts("2025-06-17 10:00:00"), "Member Support", None, None, 9),
+            (5, ts("2025-06-30 12:00:00"), "Member Support", 5, 200, None),
+            (6, ts("2099-01-01 12:00:00"), "Member Support", 5, 200, None)]
     calls = table(spark, "call_center_logs", rows)
-    out = call_volume_forecast(calls, mapping(spark, "skill_map"), "2025-06-30", history_weeks=4, horizon_weeks=2)
-    got = [(r["interval_start"], r["forecast_calls"], r["avg_handle_time"]) for r in out.collect()]
-    assert got == [(ts("2025-06-30 09:00:00"), 0.75, 200.0), (ts("2025-07-07 09:00:00"), 0.75, 200.0)]
+    out = call_volume_forecast(calls, mapping(spark, "skill_map"), half_life_weeks=1, horizon_weeks=2).collect()
+    assert len(out) == 2 * 7 * 96
+    known = {r["interval_start"]: (r["forecast_calls"], r["avg_handle_time"]) for r in out if r["forecast_calls"]}
+    mean = (100 / 16 + 300 / 16 + 300 / 4) / (1 / 16 + 1 / 16 + 1 / 4)
+    monday, tuesday = pytest.approx((6 / 15, mean)), pytest.approx((4 / 15, mean))
+    assert known == {ts("2025-06-30 09:00:00"): monday, ts("2025-07-07 09:00:00"): monday,
+                     ts("2025-07-01 10:00:00"): tuesday, ts("2025-07-08 10:00:00"): tuesday}
+    assert {r["avg_handle_time"] for r in out} == {out[0]["avg_handle_time"]}
 
 
 def test_staffing_requirement_runs_on_the_tables(spark, odd):
     out = JOBS["staffing_requirement"](spark, odd)
     rows = out.collect()
-    assert rows and all(r["agents_required"] is None or r["agents_required"] >= 0 for r in rows)
+    assert rows and len(rows) == len({r["department"] for r in rows}) * 2 * 7 * 96
+    assert all(r["agents_required"] >= 0 for r in rows)
     assert all(r["expected_service_level"] is None or r["expected_service_level"] >= 0.8 for r in rows)

@@ -60,7 +60,7 @@ def test_scale_settings_apply_and_size_partitions_from_input(spark):
     try:
         configure_for_scale(spark, input_bytes=100 * 1024**4)
         assert all(spark.conf.get(key) == value for key, value in SCALE_SETTINGS.items())
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == shuffle_partitions_for(100 * 1024**4) == 50_000
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == shuffle_partitions_for(100 * 1024**4) == 409_600
         assert shuffle_partitions_for(1024) == 200
         assert shuffle_partitions_for(1024**4) == 4096
     finally:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from helpers import d, table, ts
 from shiftlens.sources.exports import read_report_export
-from shiftlens.sources.ingest import ingest_activity_log, load_roster_snapshots
+from shiftlens.sources.ingest import ingest_activity_log, ingest_adherence, load_roster_snapshots, read_ingested
+from shiftlens.sources.sinks import write_csv_per_group
 from shiftlens.sources.workspace import run_dir, shared_dir
 from shiftlens.streaming.merge import activity_state, adherence_captures, adherence_state, merge_batches
 
@@ -122,3 +123,22 @@ def test_deduplicated_write_combines_copies_before_the_shuffle_and_rebalances_by
     write_partitioned(out, path, "day")
     written = sorted(tuple(r) for r in spark.read.parquet(path).select("day", "n", "tag").collect())
     assert written == sorted(set(rows))
+
+
+def test_windows_line_ends_and_csv_columns(spark):
+    folder = local_path(run_dir(spark, "csv-windows"))
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as fh:
+        fh.write("x,last\r\ny,end\r\n")
+    out = read_report_export(spark, folder)
+    assert [(r["row_no"], r["c0"], r["c1"]) for r in out.orderBy("row_no").collect()] == [(1, "x", "last"), (2, "y", "end")]
+    write_csv_per_group(out.select("source_id", "row_no", "c0"), f"{folder}/out", "source_id", ["row_no"])
+    back = spark.read.option("header", "true").csv(f"{folder}/out/source_id_file=a.csv")
+    assert [tuple(r) for r in back.collect()] == [("a.csv", "1", "x"), ("a.csv", "2", "y")]
+
+
+def test_load_without_valid_rows_is_an_empty_table(spark):
+    base = run_dir(spark, "no-valid-rows")
+    raw = table(spark, "adherence", [(1, "A", "B", "no date", 1, 2, None)])
+    loaded = ingest_adherence(raw, f"{base}/table", f"{base}/bad")
+    assert read_ingested(spark, loaded, ["employee_id", "record_date"]).collect() == []
