@@ -28,6 +28,8 @@ BACKOFF = 0.4
 _PLACE_BITS = 22
 #: Pairs that a partition of the count table gets on average.
 _PARTITION_PAIRS = 1 << 21
+#: Count partitions for each part that the texts' sums are dealt into.
+_PARTITIONS_PER_DEAL = 8
 _RUN_BYTES = 2 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _WORD_BYTES = np.arange(256) > 0x20
@@ -65,8 +67,10 @@ def with_backoff_score(documents: DataFrame, output: str = "score", text: str =
     partitions = math.ceil(n_words / _PARTITION_PAIRS)
     fields = "part int, keys binary, owners binary, pairs binary, times binary, gains binary"
     blocks = texts.mapInArrow(_pair_blocks(log_counts, math.log(n_words), partitions), fields)
-    gains = blocks.groupBy("part").applyInArrow(_gains_of_known_pairs, "_text long, _gain double")
-    gains = gains.groupBy("_text").agg(F.sum("_gain").alias("_gain"))
+    # A text has pairs in many partitions; their sums travel in blocks too, dealt by text.
+    dealt = _gains_of_known_pairs(math.ceil(partitions / _PARTITIONS_PER_DEAL))
+    gains = blocks.groupBy("part").applyInArrow(dealt, "part int, keys binary, gains binary")
+    gains = gains.groupBy("part").applyInArrow(_sum_by_text, "_text long, _gain double")
 
     @F.arrow_udf("struct<n_words: long, log_score: double>")
     def backed_off(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -128,7 +132,7 @@ def _pair_blocks(log_counts: np.ndarray, log_words: float, partitions: int) -> C
                 pairs, owners, second = pairs[new], owners[new].astype(np.int32), second[new]
                 gains = (-counts[second - 1] - scores[second]).astype(np.float16)
                 # The upper half of a hash tells the partition, the lower half the pair within it.
-                part = ((pairs >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
+                part = _dealt_by_hash(pairs, partitions)
                 # By text within a partition, as runs of equal owners take little room in a shuffle.
                 order = np.lexsort((owners, part))
                 part, owners, pairs, times, gains = (column[order] for column in (part, owners, pairs, times, gains))
@@ -147,20 +151,42 @@ def _pair_blocks(log_counts: np.ndarray, log_words: float, partitions: int) -> C
     return blocks
 
 
-def _gains_of_known_pairs(blocks: pa.Table) -> pa.Table:
-    """Sum, for each text, what its pairs gain that other texts have too."""
-    kinds = {"keys": np.int64, "owners": np.int32, "pairs": np.uint32, "times": np.int32, "gains": np.float16}
-    parts = {name: [np.frombuffer(value.as_buffer(), kind) for value in blocks[name]] for name, kind in kinds.items()}
-    shifts = np.cumsum([0, *(len(keys) for keys in parts["keys"][:-1])])
-    texts, text = np.unique(np.concatenate(parts["keys"]), return_inverse=True)
-    owners = text[np.concatenate([own + shift for own, shift in zip(parts["owners"], shifts)])]
-    # One entry for each pair and text; copies of a text say the same again.
-    both, first = np.unique(np.concatenate(parts["pairs"]).astype(np.uint64) << np.uint64(32) | owners.astype(np.uint64), return_index=True)
-    times, gains, owners = np.concatenate(parts["times"])[first], np.concatenate(parts["gains"])[first], owners[first]
-    pair = both >> np.uint64(32)
-    bounds = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
-    others = np.repeat(np.add.reduceat(times, bounds, dtype=np.int64), np.diff(np.append(bounds, len(pair)))) - times
-    known = others > 0
-    gained = times[known] * np.maximum(np.log(others[known]) + gains[known], 0)
-    sums = np.bincount(owners[known], gained, minlength=len(texts))
-    return pa.table({"_text": texts[sums > 0], "_gain": sums[sums > 0]})
+def _gains_of_known_pairs(deals: int) -> Callable[[pa.Table], pa.Table]:
+    """Sum, for each text, what its pairs gain that other texts have too; texts are dealt into ``deals`` blocks."""
+
+    def gains_of(blocks: pa.Table) -> pa.Table:
+        kinds = {"keys": np.int64, "owners": np.int32, "pairs": np.uint32, "times": np.int32, "gains": np.float16}
+        parts = {name: [np.frombuffer(value.as_buffer(), kind) for value in blocks[name]] for name, kind in kinds.items()}
+        shifts = np.cumsum([0, *(len(keys) for keys in parts["keys"][:-1])])
+        texts, text = np.unique(np.concatenate(parts["keys"]), return_inverse=True)
+        owners = text[np.concatenate([own + shift for own, shift in zip(parts["owners"], shifts)])]
+        # One entry for each pair and text; copies of a text say the same again.
+        both, first = np.unique(np.concatenate(parts["pairs"]).astype(np.uint64) << np.uint64(32) | owners.astype(np.uint64), return_index=True)
+        times, gains, owners = np.concatenate(parts["times"])[first], np.concatenate(parts["gains"])[first], owners[first]
+        pair = both >> np.uint64(32)
+        bounds = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+        others = np.repeat(np.add.reduceat(times, bounds, dtype=np.int64), np.diff(np.append(bounds, len(pair)))) - times
+        known = others > 0
+        gained = times[known] * np.maximum(np.log(others[known]) + gains[known], 0)
+        sums = np.bincount(owners[known], gained, minlength=len(texts))
+        texts, sums = texts[sums > 0], sums[sums > 0].astype(np.float32)
+        part = _dealt_by_hash(texts.view(np.uint64), deals)
+        order = np.argsort(part, kind="stable")
+        used, first = np.unique(part[order], return_index=True)
+        blocks_of = [[own.tobytes() for own in np.split(column[order], first[1:])][: len(used)] for column in (texts, sums)]
+        return pa.table({"part": used, "keys": pa.array(blocks_of[0], pa.binary()), "gains": pa.array(blocks_of[1], pa.binary())})
+
+    return gains_of
+
+
+def _sum_by_text(blocks: pa.Table) -> pa.Table:
+    texts, gains = (
+        np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in blocks[name]]) for name, kind in (("keys", np.int64), ("gains", np.float32))
+    )
+    texts, text = np.unique(texts, return_inverse=True)
+    return pa.table({"_text": texts, "_gain": np.bincount(text, gains, minlength=len(texts))})
+
+
+def _dealt_by_hash(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """An even share of the hashes for each part, by their upper half."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
