@@ -7,7 +7,9 @@ each row is split independently, so the work is spread evenly across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.intervals import interval_index, interval_start, minutes_between
@@ -94,3 +96,16 @@ def split_duration(
     if micros_col:
         out = out.withColumn(micros_col, F.timestamp_diff("MICROSECOND", lo, hi))
     return out.drop("_span_end", "_ks", "_ke", "_k")
+
+
+def covered_time(spans: DataFrame, keys: Sequence[str], start: str, end: str, out: str) -> DataFrame:
+    """``keys, out``: how much time at least one span of each key covers, overlaps counted once.
+
+    ``start`` and ``end`` are whole numbers (microseconds, say). Spans that start together
+    are first reduced to the longest, so repeated rows never reach the window. Keys should
+    include a day or an interval, which bounds what one task sorts.
+    """
+    longest = spans.groupBy(*keys, start).agg(F.max(end).alias(end))
+    earlier = Window.partitionBy(*keys).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.col(end) - F.greatest(F.col(start), F.max(end).over(earlier))
+    return longest.withColumn("_fresh", F.greatest(fresh, F.lit(0))).groupBy(*keys).agg(F.sum("_fresh").alias(out))

@@ -17,6 +17,7 @@ always contains the answer.
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from shiftlens.sources.tables import Tables
 HALF_LIFE_WEEKS = 4.0
 HORIZON_WEEKS = 2
 SERVICE_LEVEL_TARGET = 0.8
+BACKTEST_CUTOFF = "2025-06-02"
 
 
 def call_volume_forecast(
@@ -88,6 +90,42 @@ def call_volume_forecast(
     ).orderBy("department", "interval_start")
 
 
+def forecast_backtest(
+    calls: DataFrame, skill_map: DataFrame, cutoff: str | date = BACKTEST_CUTOFF, days: int = 28
+) -> DataFrame:
+    """Forecast and actual calls per department and day for the ``days`` dates from ``cutoff`` on.
+
+    The forecast learns only from calls before ``cutoff``'s week. Every department called
+    before then has a row for every date; a date without calls has 0 actual calls.
+    """
+    first = date.fromisoformat(str(cutoff))
+    last = first + timedelta(days=days - 1)
+    weeks = (first.weekday() + days + 6) // 7
+    call_date = F.to_date("interval_start").alias("call_date")
+    expected = (
+        call_volume_forecast(calls, skill_map, first, horizon_weeks=weeks)
+        .groupBy("department", call_date)
+        .agg(F.sum("forecast_calls").alias("forecast_calls"))
+        .filter(F.col("call_date").between(F.lit(first), F.lit(last)))
+    )
+    tested = calls.filter(F.to_date("call_timestamp").between(F.lit(first), F.lit(last)))
+    actual = (
+        with_department(tested, skill_map)
+        .groupBy("department", F.to_date("call_timestamp").alias("call_date"))
+        .agg(F.count(F.lit(1)).alias("actual_calls"))
+    )
+    return (
+        expected.join(actual, ["department", "call_date"], "left")
+        .select(
+            "department",
+            "call_date",
+            F.coalesce("actual_calls", F.lit(0).cast("long")).alias("actual_calls"),
+            "forecast_calls",
+        )
+        .orderBy("department", "call_date")
+    )
+
+
 def erlang_c_agents(
     traffic: str,
     handle_seconds: str,
@@ -175,3 +213,8 @@ def call_volume_forecast_job(spark: SparkSession, tables_dir: str, as_of: AsOf =
 def staffing_requirement_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return staffing_requirement(t.call_center_logs, t.skill_map, as_of)
+
+
+def forecast_backtest_job(spark: SparkSession, tables_dir: str, cutoff: str | date = BACKTEST_CUTOFF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return forecast_backtest(t.call_center_logs, t.skill_map, cutoff)

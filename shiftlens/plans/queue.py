@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.intervals import floor_to_interval
 from shiftlens.functions.numeric import percent
-from shiftlens.functions.timeparse import week_start, weeks_back_cutoff
+from shiftlens.functions.timeparse import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
+    epoch_micros,
+    epoch_start,
+    week_start,
+    weeks_back_cutoff,
+)
 from shiftlens.operators.lookup import broadcast_if_small, lookup
 from shiftlens.plans.common import AsOf, resolve_as_of
 from shiftlens.sources.tables import Tables
@@ -239,3 +246,53 @@ def approx_handle_time_quantiles_job(spark: SparkSession, tables_dir: str) -> Da
 def approx_answer_time_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return approx_answer_time_quantiles(t.call_center_logs, t.skill_map)
+
+
+def peak_concurrent_calls(calls: DataFrame, skill_map: DataFrame) -> DataFrame:
+    """Most calls in progress at one moment per UTC date and department, and the first such moment.
+
+    A call lasts for its waiting, handling and abandoning seconds. Repeated rows count once.
+    Starts and ends become +1 and -1 and are summed per moment; hours are counted through
+    side by side, each from what the hours before it left open.
+    """
+    known = [F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)) for c in ("speed_of_answer", "handle_time", "time_to_abandon")]
+    begins = epoch_micros("call_timestamp")
+    spans = (
+        with_department(calls.distinct(), skill_map)
+        .select("department", begins.alias("begins"), (begins + sum(known[1:], known[0]) * MICROS_PER_SECOND).alias("ends"))
+        .filter(F.col("ends") > F.col("begins"))
+    )
+    day_us, hour_us = SECONDS_PER_DAY * MICROS_PER_SECOND, 3600 * MICROS_PER_SECOND
+    # A call that lasts past midnight is looked at again there, without a change in number.
+    moments = F.expr(
+        "concat(array(struct(begins AS at, 1L AS change), struct(ends AS at, -1L AS change)), "
+        f"transform(sequence(CAST(floor(begins / {day_us}D) AS BIGINT), CAST(floor((ends - 1) / {day_us}D) AS BIGINT)), "
+        f"d -> struct(greatest(d * {day_us}, begins) AS at, 0L AS change)))"
+    )
+    changes = (
+        spans.select("department", F.explode(moments).alias("_moment"))
+        .groupBy("department", F.col("_moment.at").alias("at"))
+        .agg(F.sum("_moment.change").alias("change"))
+        .withColumn("hour", F.floor(F.col("at") / F.lit(float(hour_us))))
+    )
+    earlier = Window.partitionBy("department").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("department", "hour").agg(F.sum("change").alias("_net"))
+    carried = hours.select("department", "hour", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("open"))
+    so_far = Window.partitionBy("department", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (
+        changes.withColumn("_within", F.sum("change").over(so_far))
+        .join(carried, ["department", "hour"])
+        .withColumn("calls", F.col("open") + F.col("_within"))
+        .withColumn("moment", F.timestamp_add("MICROSECOND", F.col("at"), epoch_start()))
+    )
+    return (
+        counted.groupBy(F.to_date("moment").alias("call_date"), "department")
+        .agg(F.max("calls").alias("peak_calls"), F.max_by("moment", F.struct("calls", -F.col("at"))).alias("peak_at"))
+        .filter(F.col("peak_calls") > 0)
+        .orderBy("call_date", "department")
+    )
+
+
+def peak_concurrent_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return peak_concurrent_calls(t.call_center_logs, t.skill_map)

@@ -8,7 +8,7 @@ employee-day before the directory and roster joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import date_literal
@@ -24,6 +24,11 @@ UNAPPROVED_REMOTE = "Remote Work - Unapproved"
 AGENT_ROSTER_ATTRIBUTES = ["supervisor_name", "team_name", "department", "organization", "employment_status", "role_function"]
 
 
+def is_work() -> Column:
+    """True for segments that count as scheduled work."""
+    return F.col("activity").isNotNull() & (F.col("activity") != UNAPPROVED_REMOTE)
+
+
 def schedule_segments(planned: DataFrame) -> DataFrame:
     """Segments, repeated ones too, with parsed ``start_time``/``end_time``, ``work_date`` and ``version``.
 
@@ -62,7 +67,7 @@ def latest_schedule_version(planned: DataFrame, start=None, end=None, keep_repea
 def scheduled_work(planned: DataFrame, start=None, end=None) -> DataFrame:
     """Newest-version segments that count as work: unapproved remote work and NULL activity removed."""
     newest = latest_schedule_version(planned, start, end, keep_repeats=True)
-    return newest.filter(F.col("activity").isNotNull() & (F.col("activity") != UNAPPROVED_REMOTE))
+    return newest.filter(is_work())
 
 
 def daily_schedule(
@@ -105,6 +110,35 @@ def daily_schedule(
     ).orderBy("work_date", "team_name", "username")
 
 
+def schedule_changes(planned: DataFrame) -> DataFrame:
+    """What each re-published version changed for an employee's day, against the version before it.
+
+    A version's times span its work segments and are NULL if it has none. ``changed`` is
+    false only if both versions hold the same set of work segments. ``notice_days`` is
+    negative for a version published after the day. The day's oldest version has no row.
+    """
+    segment = F.struct("activity", "start_time", "end_time")
+    versions = schedule_segments(planned).groupBy("employee_id", "work_date", "version").agg(
+        F.min(F.when(is_work(), F.col("start_time"))).alias("planned_start"),
+        F.max(F.when(is_work(), F.col("end_time"))).alias("planned_end"),
+        F.sort_array(F.collect_set(F.when(is_work(), segment))).alias("_segments"),
+    )
+    by_version = Window.partitionBy("employee_id", "work_date").orderBy("version")
+    before = {name: F.lag(name).over(by_version) for name in ("version", "planned_start", "planned_end", "_segments")}
+    return versions.select(
+        "employee_id",
+        "work_date",
+        "version",
+        "planned_start",
+        "planned_end",
+        before["version"].alias("prev_version"),
+        before["planned_start"].alias("prev_start"),
+        before["planned_end"].alias("prev_end"),
+        (F.col("_segments") != before["_segments"]).alias("changed"),
+        F.date_diff("work_date", "version").alias("notice_days"),
+    ).filter(F.col("prev_version").isNotNull())
+
+
 def schedule_start_lateness(planned: DataFrame, activity: DataFrame) -> DataFrame:
     """Minutes between each employee-day's first scheduled start and first actual activity start.
 
@@ -126,14 +160,19 @@ def schedule_start_lateness(planned: DataFrame, activity: DataFrame) -> DataFram
     )
 
 
-def daily_schedule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_schedule_job(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
+    """The daily schedule; ``parameters`` are those of ``daily_schedule``."""
     t = Tables(spark, tables_dir)
-    return daily_schedule(t.planned_activity, t.employee_info, t.agent_info)
+    return daily_schedule(t.planned_activity, t.employee_info, t.agent_info, **parameters)
 
 
-def daily_schedule_overnight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return daily_schedule(t.planned_activity, t.employee_info, t.agent_info, overnight=True)
+def daily_schedule_overnight_job(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
+    """The daily schedule by full timestamps; ``parameters`` are those of ``daily_schedule``."""
+    return daily_schedule_job(spark, tables_dir, overnight=True, **parameters)
+
+
+def schedule_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schedule_changes(Tables(spark, tables_dir).planned_activity)
 
 
 def latest_schedule_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
