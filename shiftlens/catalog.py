@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.plans import activity, adherence, campaigns, delivery, exports, forecast, queue, roster, schedule
+from shiftlens.plans import activity, adherence, attendance, campaigns, delivery, exports, forecast, queue, roster, schedule
 from shiftlens.sources import ingest
-from shiftlens.streaming import merge, streams
+from shiftlens.streaming import streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,8 +23,8 @@ JOBS: dict[str, Job] = {
     "ingest_call_center_logs": ingest.ingest_call_center_logs_job,
     "ingest_call_results": ingest.ingest_call_results_job,
     "load_roster_snapshots": ingest.load_roster_snapshots_job,
-    "upsert_activity_captures": merge.upsert_activity_captures_job,
-    "upsert_adherence_captures": merge.upsert_adherence_captures_job,
+    "upsert_activity_captures": streams.upsert_activity_captures_job,
+    "upsert_adherence_captures": streams.upsert_adherence_captures_job,
     "write_interval_report": exports.write_interval_report_job,
     "daily_queue_metrics": queue.daily_queue_metrics_job,
     "interval_call_volume": queue.interval_call_volume_job,
@@ -77,6 +77,14 @@ JOBS: dict[str, Job] = {
     "stream_weekly_queue_metrics": streams.stream_weekly_queue_metrics,
     "stream_interval_call_volume": streams.stream_interval_call_volume,
     "stream_delivery_hours": streams.stream_delivery_hours,
+    "weekly_agent_scorecard": attendance.weekly_agent_scorecard_job,
+    "weekly_shrinkage": attendance.weekly_shrinkage_job,
+    "schedule_adherence_intervals": attendance.schedule_adherence_intervals_job,
+    "interval_staffing": attendance.interval_staffing_job,
+    "agent_state_timeline": attendance.agent_state_timeline_job,
+    "schedule_changes": schedule.schedule_changes_job,
+    "peak_concurrent_calls": queue.peak_concurrent_calls_job,
+    "forecast_backtest": forecast.forecast_backtest_job,
     "call_volume_forecast": forecast.call_volume_forecast_job,
     "staffing_requirement": forecast.staffing_requirement_job,
 }

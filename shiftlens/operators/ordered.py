@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.functions.columns import ColumnOrName, as_column
+from shiftlens.functions.timeparse import MICROS_PER_SECOND, epoch_micros
 
 # Rows per block of an ordering key: bounds the rows one task sorts for an in-block window.
 BLOCK_ROWS = 65_536
@@ -30,28 +30,38 @@ def fill_down(
     order: str,
     out: str,
     block_rows: int = BLOCK_ROWS,
+    until: Column | None = None,
 ) -> DataFrame:
     """Adds ``out``: the last non-NULL ``value`` at or before each row within its ``by`` group.
 
     ``order`` is an integral column that orders rows inside a group (a line number).
-    Rows before the group's first non-NULL value get NULL.
+    Rows before the group's first non-NULL value get NULL. With ``until`` a group ends before
+    its first row that meets it; that row and all later ones drop.
     """
-    block = F.floor(F.col(order) / F.lit(block_rows)).cast("long")
-    base = df.withColumn("_fill_value", value).withColumn("_fill_block", block)
-    in_block = Window.partitionBy(by, "_fill_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = base.withColumn("_fill_local", F.last("_fill_value", ignorenulls=True).over(in_block))
-
-    summary = (
-        base.groupBy(by, "_fill_block")
-        .agg(F.max_by(F.col("_fill_value"), F.when(F.col("_fill_value").isNotNull(), F.col(order))).alias("_fill_last"))
+    keys = [by, "_fill_block"]
+    base = (
+        df.withColumn("_fill_value", value)
+        .withColumn("_fill_ends", F.lit(False) if until is None else until)
+        .withColumn("_fill_block", F.floor(F.col(order) / F.lit(block_rows)).cast("long"))
     )
-    earlier = Window.partitionBy(by).orderBy("_fill_block").rowsBetween(Window.unboundedPreceding, -1)
+    summary = base.groupBy(*keys).agg(
+        F.max_by("_fill_value", F.when(F.col("_fill_value").isNotNull(), F.col(order))).alias("_fill_last"),
+        F.min(F.when(F.col("_fill_ends"), F.col(order))).alias("_fill_end"),
+    )
+    group = Window.partitionBy(by)
+    earlier = group.orderBy("_fill_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        by, "_fill_block", F.last("_fill_last", ignorenulls=True).over(earlier).alias("_fill_carried")
+        *keys,
+        F.last("_fill_last", ignorenulls=True).over(earlier).alias("_fill_carried"),
+        F.min("_fill_end").over(group).alias("_fill_end"),
     )
-    joined = local.join(carried, [by, "_fill_block"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_fill_local"), F.col("_fill_carried"))).drop(
-        "_fill_value", "_fill_block", "_fill_local", "_fill_carried"
+    in_block = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = base.withColumn("_fill_local", F.last("_fill_value", ignorenulls=True).over(in_block))
+    return (
+        filled.join(carried, keys, "left")
+        .filter(F.col("_fill_end").isNull() | (F.col(order) < F.col("_fill_end")))
+        .withColumn(out, F.coalesce("_fill_local", "_fill_carried"))
+        .drop("_fill_value", "_fill_ends", "_fill_block", "_fill_local", "_fill_carried", "_fill_end")
     )
 
 
@@ -63,65 +73,34 @@ def first_row_where(df: DataFrame, by: str, order: str, cond: Column, out: str)
     return df.filter(cond).groupBy(by).agg(F.min(order).alias(out))
 
 
-def sessions(
-    df: DataFrame,
-    by: str,
-    start: str,
-    end: str,
-    gap_seconds: int,
-    total: str,
-    tiebreak: tuple[str, ...] = (),
-    block: ColumnOrName | None = None,
-) -> DataFrame:
+def sessions(df: DataFrame, by: str, start: str, end: str, gap_seconds: int, total: str) -> DataFrame:
     """One row per session: ``by, session_start, session_end, events`` and the sum of ``total``.
 
     Rows ordered by ``start`` join the current session while ``start`` is at most
     ``gap_seconds`` after the latest ``end`` seen so far in the group; otherwise they
-    open a new session. ``block`` (default: the hour of ``start``) splits each group
-    into ordered blocks:
-
-    1. the latest end before each block comes from a per-block summary;
-    2. rows are shuffled once by (group, block); in-block windows flag the rows that
-       open a session and number the block's local sessions;
-    3. each block collapses to session fragments (one per local session), and a
-       window over the fragments of a group, a few per block, numbers the sessions.
-    """
-    block_col = as_column(block) if block is not None else F.date_trunc("hour", F.col(start))
-    order_cols = [F.col(start), F.col(end), *[F.col(c) for c in tiebreak]]
-    base = df.withColumn("_sess_block", block_col)
-
-    per_block = base.groupBy(by, "_sess_block").agg(F.max(end).alias("_sess_block_max_end"))
-    earlier = Window.partitionBy(by).orderBy("_sess_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_state = per_block.select(
-        by, "_sess_block", F.max("_sess_block_max_end").over(earlier).alias("_sess_prior_end")
-    )
-    base = base.join(block_state, [by, "_sess_block"], "left")
-
-    before = Window.partitionBy(by, "_sess_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(by, "_sess_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    latest_end = F.greatest(F.col("_sess_prior_end"), F.max(end).over(before))
-    opens = latest_end.isNull() | (F.col(start) > F.timestamp_add("SECOND", F.lit(gap_seconds), latest_end))
-    flagged = base.withColumn("_sess_opens", opens.cast("long")).withColumn(
-        "_sess_local", F.sum("_sess_opens").over(upto)
-    )
+    open a new session. An ``end`` before its ``start`` counts as the ``start``.
 
-    # Local session 0 of a block continues the session open at the end of the previous block.
-    fragments = flagged.groupBy(by, "_sess_block", "_sess_local").agg(
-        F.min(start).alias("_frag_start"),
-        F.max(end).alias("_frag_end"),
-        F.count(F.lit(1)).alias("_frag_events"),
-        F.sum(total).alias("_frag_total"),
-    )
-    ordinal = Window.partitionBy(by).orderBy("_sess_block", "_sess_local").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = fragments.withColumn(
-        "_session_no", F.sum(F.when(F.col("_sess_local") >= 1, 1).otherwise(0)).over(ordinal)
+    Rows of one group that start within the same ``gap_seconds`` always share a session, so
+    they are summed up first, before the shuffle; only these sums, bounded by the calendar,
+    are put in order.
+    """
+    slot = F.floor(epoch_micros(start) / F.lit(float(gap_seconds * MICROS_PER_SECOND)))
+    slots = df.groupBy(by, slot.alias("_slot")).agg(
+        F.min(start).alias("session_start"),
+        F.max(F.greatest(start, end)).alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum(total).alias(total),
     )
-    return numbered.groupBy(by, "_session_no").agg(
-        F.min("_frag_start").alias("session_start"),
-        F.max("_frag_end").alias("session_end"),
-        F.sum("_frag_events").alias("events"),
-        F.sum("_frag_total").alias(total),
-    ).drop("_session_no")
+    ordered = Window.partitionBy(by).orderBy("_slot")
+    latest_end = F.max("session_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest_end.isNull() | (F.col("session_start") > F.timestamp_add("SECOND", F.lit(gap_seconds), latest_end))
+    numbered = slots.withColumn("_opens", opens.cast("long")).withColumn("_session", F.sum("_opens").over(ordered))
+    return numbered.groupBy(by, "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum(total).alias(total),
+    ).drop("_session")
 
 
 def consecutive_runs(df: DataFrame, by: list[str], day: str, out: str = "run_id") -> DataFrame:

@@ -3,8 +3,7 @@
 Each event is captured repeatedly; most reports first keep its newest capture with a
 window keyed by (employee, activity, start text), a key with no hot values. Where a
 report groups by employee, partial aggregation collapses a login that holds a large
-share of events before the shuffle; the session report splits each employee's
-timeline into hourly blocks instead of sorting it in one task.
+share of events before the shuffle; the session report does so per half-hour.
 """
 
 from __future__ import annotations
@@ -90,9 +89,7 @@ def shift_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         .filter(F.col("duration").isNotNull())
         .withColumn("end", add_seconds("start", "duration"))
     )
-    stitched = sessions(
-        events, "employee_id", "start", "end", gap_seconds, "duration", tiebreak=("activity", "start_time")
-    )
+    stitched = sessions(events, "employee_id", "start", "end", gap_seconds, "duration")
     return stitched.select(
         "employee_id", "session_start", "session_end", "events", F.col("duration").alias("seconds")
     )

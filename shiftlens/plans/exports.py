@@ -62,12 +62,13 @@ def named_rows(
     start: str = START_CELL,
     end: str = END_CELL,
 ) -> DataFrame:
-    """Trimmed rows with ``name`` carried down from the latest marker row of the same source.
+    """The rows of ``trim_export`` with ``name`` carried down from the latest marker row of the same source.
 
     Rows before a source's first marker get a NULL name. Adds ``is_marker``.
     """
-    rows = trim_export(export, skip_rows, label).withColumn("is_marker", is_marker(F.col(start)))
-    return fill_down(rows, F.when(F.col("is_marker"), F.col(label)), "source_id", "row_no", "name")
+    rows = export.filter(F.col("row_no") > skip_rows).withColumn("is_marker", is_marker(F.col(start)))
+    marker_name = F.when(F.col("is_marker"), F.col(label))
+    return fill_down(rows, marker_name, "source_id", "row_no", "name", until=is_blank(F.col(label)))
 
 
 def export_detail_rows(

@@ -1,14 +1,14 @@
 """Keyed merges of captures into a current-state table.
 
 A merge keeps, per key, the newest row by an ordering (for example greatest capture
-time, then greatest duration). The target is Parquet partitioned by a date derived
-from the key, so a batch only reads and rewrites the partitions it touches:
+time, then greatest duration). The target is kept by a date derived from the key, so a
+batch only reads and rewrites the days it touches:
 
 1. resolve the batch to one row per key;
-2. read the target's rows in the touched partitions (partition pruning);
+2. read the target's rows of the touched days;
 3. resolve the union to one row per key;
-4. materialize it with a reliable ``checkpoint()`` (which also cuts the lineage to
-   the files about to be replaced) and overwrite just those partitions.
+4. write those days beside the old ones and publish them in one step, so a merge that
+   stops halfway changes nothing.
 
 The result does not depend on how captures are split into batches, on batch order,
 or on a batch being applied twice, so a stream restarted from its last committed
@@ -18,17 +18,15 @@ offset converges to the same table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from shiftlens.functions.timeparse import parse_month_first_date, parse_timestamp
 from shiftlens.operators.latest import ADHERENCE_ORDER, latest_record, newest_first
-from shiftlens.sources.sinks import rebalance_for_write
-from shiftlens.sources.tables import Tables
-from shiftlens.sources.workspace import run_dir
+from shiftlens.sources.versions import read_days, replace_days
 
 
 @dataclass(frozen=True)
@@ -82,39 +80,21 @@ def adherence_captures(adherence: DataFrame) -> DataFrame:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, table: KeyedTable) -> None:
     """Merges ``batch`` into the keyed table at ``target`` (created on first use)."""
     staged = table.newest(batch.select(*table.columns).withColumn(table.partition_col, table.partition_expr))
     staged = staged.select(*table.stored_columns).checkpoint(eager=True)
-    if _table_exists(spark, target):
-        # As literals the dates prune the target's partitions; the calendar bounds how many there are.
-        touched = [row[0] for row in staged.select(table.partition_col).distinct().collect()]
-        partition = F.col(table.partition_col)
-        is_touched = partition.isin([day for day in touched if day is not None])
-        current = spark.read.parquet(target).select(*table.stored_columns)
-        current = current.filter(is_touched | partition.isNull() if None in touched else is_touched)
-        staged = table.newest(current.unionByName(staged)).checkpoint(eager=True)
-    (
-        rebalance_for_write(staged, table.partition_col)
-        .sortWithinPartitions(table.partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(table.partition_col)
-        .parquet(target)
-    )
+    # The calendar bounds how many days there are.
+    touched = [row[0] for row in staged.select(table.partition_col).distinct().collect()]
+    current = read_days(spark, target, table.partition_col, touched)
+    if current is not None:
+        staged = table.newest(current.unionByName(staged))
+    replace_days(staged, target, table.partition_col, touched)
 
 
-def read_state(spark: SparkSession, target: str, table: KeyedTable) -> DataFrame:
-    """The current rows of a keyed table, in its declared column order."""
-    return spark.read.parquet(target).select(*table.columns)
+def read_state(spark: SparkSession, target: str, table: KeyedTable, days: Sequence[date] | None = None) -> DataFrame:
+    """The current rows of a keyed table, in its declared column order; of ``days`` only if given."""
+    return read_days(spark, target, table.partition_col, days).select(*table.columns)
 
 
 def merge_batches(spark: SparkSession, batches: Sequence[DataFrame], target: str, table: KeyedTable) -> DataFrame:
@@ -132,13 +112,3 @@ def upsert_activity_captures(spark: SparkSession, captures: DataFrame, target: s
 def upsert_adherence_captures(spark: SparkSession, adherence: DataFrame, target: str) -> DataFrame:
     """Merges adherence captures into the per employee-day state table at ``target`` and returns it."""
     return merge_batches(spark, [adherence_captures(adherence)], target, adherence_state())
-
-
-def upsert_activity_captures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = f"{run_dir(spark, 'upsert_activity_captures')}/state"
-    return upsert_activity_captures(spark, Tables(spark, tables_dir).activity_log, target)
-
-
-def upsert_adherence_captures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = f"{run_dir(spark, 'upsert_adherence_captures')}/state"
-    return upsert_adherence_captures(spark, Tables(spark, tables_dir).adherence, target)

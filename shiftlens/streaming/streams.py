@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep current-state tables and reports up to date.
 
 Sources are Parquet folders read as file streams. Each micro-batch is merged by key
-(``foreachBatch``) into a partitioned Parquet table, so progress is checkpointed by
+(``foreachBatch``) into a table kept by day, so progress is checkpointed by
 the stream and a restart resumes from the last committed batch; because merges are
 idempotent and order-free, a batch replayed after a failure changes nothing.
 
@@ -13,6 +13,7 @@ their own group, and every emitted group row replaces the stored one.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from shiftlens.plans.delivery import LOCAL_ZONE, rostered_rollup
 from shiftlens.plans.queue import SERVICE_THRESHOLD_SECONDS, with_department
 from shiftlens.sources.schemas import schema_of
 from shiftlens.sources.tables import Tables, table_path
+from shiftlens.sources.versions import read_days, replace_days
 from shiftlens.sources.workspace import run_dir
 from shiftlens.streaming.merge import (
     KeyedTable,
@@ -37,6 +39,9 @@ from shiftlens.streaming.merge import (
     read_state,
 )
 
+#: Input files merged at a time by the bulk loads.
+BULK_FILES = 1000
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Input table ``name`` as a file stream with its declared schema, ``files_per_batch`` files per batch."""
@@ -101,6 +106,11 @@ def _group_state(keys: tuple[str, ...], partition_col: str) -> KeyedTable:
     )
 
 
+def read_counters(spark: SparkSession, target: str, bucket_name: str) -> DataFrame:
+    """The call counters that a counter stream keeps at ``target``."""
+    return read_state(spark, target, _group_state((bucket_name, "department"), bucket_name))
+
+
 def start_counter_stream(
     calls: DataFrame, skill_map: DataFrame, bucket, bucket_name: str, target: str, checkpoint: str,
     threshold: int = SERVICE_THRESHOLD_SECONDS,
@@ -125,32 +135,58 @@ def start_counter_stream(
     )
 
 
-def stream_activity_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams activity captures into the current state of each event and returns that table."""
-    base = run_dir(spark, "stream_activity_latest")
-    table = activity_state()
-    run_to_end(start_upsert(table_stream(spark, tables_dir, "activity_log"), f"{base}/state", table, f"{base}/checkpoint"))
+def _merged_table(
+    source: DataFrame, table: KeyedTable, name: str, folder: str | None
+) -> DataFrame:
+    """Merges everything new in ``source`` into the table under ``folder`` and returns the table."""
+    spark = source.sparkSession
+    base = folder or run_dir(spark, name)
+    run_to_end(start_upsert(source, f"{base}/state", table, f"{base}/checkpoint"))
     return read_state(spark, f"{base}/state", table)
 
 
-def stream_adherence_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_activity_captures_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merges new capture files in large batches into the state of each activity event.
+
+    ``folder`` keeps the table and the progress: run again on it, the job goes on after the
+    last committed batch. Without it each run starts anew.
+    """
+    source = table_stream(spark, tables_dir, "activity_log", BULK_FILES)
+    return _merged_table(source, activity_state(), "upsert_activity_captures", folder)
+
+
+def upsert_adherence_captures_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merges new adherence files in large batches into one row per employee and day; ``folder`` as above."""
+    source = adherence_captures(table_stream(spark, tables_dir, "adherence", BULK_FILES))
+    return _merged_table(source, adherence_state(), "upsert_adherence_captures", folder)
+
+
+def stream_activity_latest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Streams activity captures, file by file, into the current state of each event.
+
+    Like every job here it resumes where it stopped if given the same ``folder`` again.
+    """
+    return _merged_table(table_stream(spark, tables_dir, "activity_log"), activity_state(), "stream_activity_latest", folder)
+
+
+def stream_adherence_latest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Streams adherence captures into the current capture per employee and day."""
-    base = run_dir(spark, "stream_adherence_latest")
-    table = adherence_state()
     source = adherence_captures(table_stream(spark, tables_dir, "adherence"))
-    run_to_end(start_upsert(source, f"{base}/state", table, f"{base}/checkpoint"))
-    return read_state(spark, f"{base}/state", table)
+    return _merged_table(source, adherence_state(), "stream_adherence_latest", folder)
 
 
-def stream_weekly_queue_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly queue metrics per department kept current from the call stream, over every week."""
-    base = run_dir(spark, "stream_weekly_queue_metrics")
+def _call_counters(spark: SparkSession, tables_dir: str, bucket, bucket_name: str, base: str) -> DataFrame:
+    """Runs the call stream to its end and returns the counters per time bucket and department."""
     calls = table_stream(spark, tables_dir, "call_center_logs")
     skill_map = Tables(spark, tables_dir).skill_map
-    run_to_end(
-        start_counter_stream(calls, skill_map, week_start("call_timestamp"), "week_start", f"{base}/state", f"{base}/checkpoint")
-    )
-    state = spark.read.parquet(f"{base}/state")
+    run_to_end(start_counter_stream(calls, skill_map, bucket, bucket_name, f"{base}/state", f"{base}/checkpoint"))
+    return read_counters(spark, f"{base}/state", bucket_name)
+
+
+def stream_weekly_queue_metrics(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Weekly queue metrics per department kept current from the call stream, over every week."""
+    base = folder or run_dir(spark, "stream_weekly_queue_metrics")
+    state = _call_counters(spark, tables_dir, week_start("call_timestamp"), "week_start", base)
     return state.select(
         "week_start",
         "department",
@@ -161,18 +197,12 @@ def stream_weekly_queue_metrics(spark: SparkSession, tables_dir: str) -> DataFra
     ).orderBy(F.col("week_start").desc(), "department")
 
 
-def stream_interval_call_volume(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
+def stream_interval_call_volume(
+    spark: SparkSession, tables_dir: str, minutes: int = 15, folder: str | None = None
+) -> DataFrame:
     """Interval call volume per department kept current from the call stream."""
-    base = run_dir(spark, "stream_interval_call_volume")
-    calls = table_stream(spark, tables_dir, "call_center_logs")
-    skill_map = Tables(spark, tables_dir).skill_map
-    run_to_end(
-        start_counter_stream(
-            calls, skill_map, floor_to_interval("call_timestamp", minutes), "interval_start", f"{base}/state",
-            f"{base}/checkpoint",
-        )
-    )
-    state = spark.read.parquet(f"{base}/state")
+    base = folder or run_dir(spark, "stream_interval_call_volume")
+    state = _call_counters(spark, tables_dir, floor_to_interval("call_timestamp", minutes), "interval_start", base)
     return state.select(
         "interval_start",
         "department",
@@ -195,56 +225,47 @@ def refresh_delivery_hours(
 ) -> None:
     """Merges a batch of captures into the event state, then recomputes the local days it touched.
 
-    A local day can hold events of its own UTC date and the next, so exactly those
-    state partitions are re-read; the day's group totals are rewritten whole.
+    A local day can hold events of the UTC dates around it, so exactly those days of the
+    state are read again; the local day's group totals are replaced whole.
     """
     table = activity_state()
     merge_batch(spark, batch, state, table)
-    start = parse_timestamp("start_time")
-    touched = (
-        batch.select(local_date(start, zone).alias("activity_date"))
-        .filter(F.col("activity_date").isNotNull())
-        .distinct()
-    )
-    utc_days = touched.select(F.col("activity_date").alias("_utc")).unionByName(
-        touched.select(F.date_add("activity_date", 1).alias("_utc"))
-    ).distinct()
-    current = spark.read.parquet(state).join(utc_days, F.col("start_date") == F.col("_utc"), "left_semi")
+    local_day = local_date(parse_timestamp("start_time"), zone).alias("activity_date")
+    touched = [row[0] for row in batch.select(local_day).distinct().collect() if row[0] is not None]
+    utc_days = {day + timedelta(days=shift) for day in touched for shift in (-1, 0, 1)}
     events = (
-        parsed_activity(current.select(*table.columns), newest=False)
+        parsed_activity(read_state(spark, state, table, sorted(utc_days)), newest=False)
         .withColumn("activity_date", local_date("start", zone))
-        .join(touched.withColumnRenamed("activity_date", "_day"), F.col("activity_date") == F.col("_day"), "left_semi")
+        .filter(F.col("activity_date").isin(touched))
     )
     tagged = tag_work_groups(rostered_rollup(events, employees, roster), groups)
     day_hours = tagged.groupBy("activity_date", "group_name").agg(
         round_half_up_ratio(F.sum("seconds"), F.lit(3600)).alias("hours")
     )
-    (
-        day_hours.repartition("activity_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("activity_date")
-        .parquet(hours)
-    )
+    replace_days(day_hours, hours, "activity_date", touched)
 
 
-def stream_delivery_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivery hours per local day and work group kept current as activity captures stream in."""
-    base = run_dir(spark, "stream_delivery_hours")
-    t = Tables(spark, tables_dir)
-    employees, roster, groups = t.employee_info, t.operations_info, t.activity_groups
+def start_delivery_hours(
+    source: DataFrame, employees: DataFrame, roster: DataFrame, groups: DataFrame, base: str
+) -> StreamingQuery:
+    """Starts a stream that keeps event state, delivery hours and its progress under ``base``."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         refresh_delivery_hours(batch.sparkSession, batch, f"{base}/state", f"{base}/hours", employees, roster, groups)
 
-    query = (
-        table_stream(spark, tables_dir, "activity_log")
-        .writeStream.foreachBatch(refresh)
+    return (
+        source.writeStream.foreachBatch(refresh)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    run_to_end(query)
-    return spark.read.parquet(f"{base}/hours").select("activity_date", "group_name", "hours").orderBy(
-        "activity_date", "group_name"
-    )
+
+
+def stream_delivery_hours(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Delivery hours per local day and work group kept current as activity captures stream in."""
+    base = folder or run_dir(spark, "stream_delivery_hours")
+    t = Tables(spark, tables_dir)
+    source = table_stream(spark, tables_dir, "activity_log")
+    run_to_end(start_delivery_hours(source, t.employee_info, t.operations_info, t.activity_groups, base))
+    hours = read_days(spark, f"{base}/hours", "activity_date")
+    return hours.select("activity_date", "group_name", "hours").orderBy("activity_date", "group_name")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 from datetime import date, datetime
 
@@ -31,3 +33,11 @@ def d(text: str) -> date:
 
 def rows_of(df: DataFrame, *cols: str) -> list[tuple]:
     return [tuple(r[c] for c in cols) for r in df.collect()]
+
+
+def plan_text(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()

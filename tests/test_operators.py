@@ -140,10 +140,10 @@ def brute_sessions(events, gap):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20 * 3600), st.integers(0, 5400)), min_size=1, max_size=40))
-def test_sessions_match_brute_force_across_blocks(spark, spans):
+def test_sessions_match_brute_force_(spark, spans):
     events = [(emp, BASE + timedelta(seconds=s), BASE + timedelta(seconds=s + n), i) for i, (emp, s, n) in enumerate(spans)]
     df = spark.createDataFrame([(*e, e[2] > e[1] and 1 or 0) for e in events], "emp long, s timestamp_ntz, e timestamp_ntz, i long, one long")
-    out = sessions(df, "emp", "s", "e", 1800, "one", tiebreak=("i",), block=F.date_trunc("hour", F.col("s")))
+    out = sessions(df, "emp", "s", "e", 1800, "one")
     got = sorted((r["emp"], r["session_start"], r["session_end"], r["events"]) for r in out.collect())
     assert got == brute_sessions(events, 1800)
 
@@ -196,3 +196,11 @@ def test_first_row_where_gives_smallest_matching_order_per_group(spark):
     df = spark.createDataFrame([("a", 5, True), ("a", 2, False), ("a", 7, True), ("b", 1, False)], "g string, n long, hit boolean")
     got = sorted(tuple(r) for r in first_row_where(df, "g", "n", F.col("hit"), "first_hit").collect())
     assert got == [("a", 5)]
+
+
+def test_fill_down_ends_each_group_before_its_first_closing_row(spark):
+    rows = [("a", n, "x" if n == 2 else None, n in (9, 12)) for n in range(1, 15)] + [("b", 1, "y", False), ("b", 2, None, False)]
+    df = spark.createDataFrame(rows, "g string, n long, v string, last boolean")
+    out = fill_down(df, F.col("v"), "g", "n", "filled", block_rows=3, until=F.col("last"))
+    expected = [("a", 1, None), *[("a", n, "x") for n in range(2, 9)], ("b", 1, "y"), ("b", 2, "y")]
+    assert sorted((r["g"], r["n"], r["filled"]) for r in out.collect()) == expected

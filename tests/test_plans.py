@@ -1,24 +1,16 @@
 """Physical plan checks: native operators only, no all-pairs joins, pushdown and pruning."""
 
-import contextlib
-import io
 import os
 
 import pytest
 
+from helpers import plan_text
 from shiftlens.catalog import JOBS
 
 WRITING = ("ingest_", "upsert_", "stream_", "load_", "write_")
 REPORTS = sorted(n for n in JOBS if not n.startswith(WRITING))
 
 
-def plan_text(df) -> str:
-    buffer = io.StringIO()
-    with contextlib.redirect_stdout(buffer):
-        df.explain(mode="formatted")
-    return buffer.getvalue()
-
-
 @pytest.fixture(scope="module")
 def tables(tables_root):
     return os.path.join(tables_root, "sf0.001")
@@ -69,3 +61,16 @@ def test_scale_settings_apply_and_size_partitions_from_input(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_export_blocks_are_shuffled_by_source_and_block(spark, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(JOBS["export_detail_rows"](spark, tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(source_id")]
+    by_source_alone = [line for line in shuffles if "_fill_block" not in line]
+    # Only the summary, one row per block, is gathered by source.
+    assert len(shuffles) - len(by_source_alone) >= 2 and len(by_source_alone) == 1

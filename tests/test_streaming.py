@@ -1,18 +1,26 @@
 """Streams restart from their checkpoints and converge to the batch results."""
 
-import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from helpers import table, ts
+from helpers import d, mapping, plan_text, table, ts
 from shiftlens.plans.queue import weekly_queue_metrics
+from shiftlens.sources import versions
+from shiftlens.sources.tables import read_table
 from shiftlens.sources.workspace import run_dir
-from shiftlens.streaming.merge import activity_state, merge_batches
-from shiftlens.streaming.streams import run_to_end, start_counter_stream, start_upsert
+from shiftlens.streaming.merge import activity_state, merge_batches, read_state
+from shiftlens.streaming.streams import (
+    read_counters,
+    run_to_end,
+    start_counter_stream,
+    start_upsert,
+    stream_delivery_hours,
+    upsert_activity_captures_job,
+)
 from shiftlens.sources.schemas import schema_of
 from shiftlens.functions.timeparse import week_start
-from helpers import mapping
 
 
 def write_file(df, folder):
@@ -31,7 +39,7 @@ def test_upsert_stream_resumes_after_stop_without_double_counting(spark):
     run_to_end(start_upsert(stream(), target, activity_state(), checkpoint))
     write_file(table(spark, "activity_log", later), source)
     run_to_end(start_upsert(stream(), target, activity_state(), checkpoint))
-    got = sorted(tuple(r) for r in spark.read.parquet(target).select(*activity_state().columns).collect())
+    got = sorted(tuple(r) for r in read_state(spark, target, activity_state()).collect())
     batch = merge_batches(spark, [table(spark, "activity_log", first + later)], f"{base}/batch", activity_state())
     assert got == sorted(tuple(r) for r in batch.collect())
     assert (1, "Ready", "06-02-2025 10:00:00.000", 95, ts("2025-06-05 11:00:00")) in got
@@ -48,7 +56,47 @@ def test_counter_stream_counts_late_calls_in_their_week(spark):
         write_file(table(spark, "call_center_logs", [row]), source)
     stream = spark.readStream.schema(schema_of("call_center_logs")).option("maxFilesPerTrigger", 1).parquet(source)
     run_to_end(start_counter_stream(stream, skill_map, week_start("call_timestamp"), "week_start", f"{base}/state", f"{base}/ck"))
-    state = spark.read.parquet(f"{base}/state")
+    state = read_counters(spark, f"{base}/state", "week_start")
     got = {(r["week_start"], r["department"]): r["total_calls"] for r in state.collect()}
     batch = weekly_queue_metrics(table(spark, "call_center_logs", calls), skill_map, "2025-06-09", weeks=52)
     assert got == {(r["week_start"], r["department"]): r["total_calls"] for r in batch.collect()}
+
+
+def test_a_merge_stopped_before_publishing_changes_nothing(spark, monkeypatch):
+    target = f"{run_dir(spark, 'merge-stop')}/t"
+    first = table(spark, "activity_log", [(1, "Ready", "06-02-2025 10:00:00.000", 60, ts("2025-06-02 11:00:00"))])
+    later = table(spark, "activity_log", [(1, "Ready", "06-02-2025 10:00:00.000", 95, ts("2025-06-03 11:00:00"))])
+    merge_batches(spark, [first], target, activity_state())
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "publish_version", stop)
+        with pytest.raises(RuntimeError):
+            merge_batches(spark, [later], target, activity_state())
+    assert [r["duration"] for r in read_state(spark, target, activity_state()).collect()] == [60]
+    assert [r["duration"] for r in merge_batches(spark, [later], target, activity_state()).collect()] == [95]
+
+
+def test_merges_read_only_the_days_they_touch(spark):
+    target = f"{run_dir(spark, 'merge-days')}/t"
+    rows = [(1, "Ready", f"06-0{day}-2025 10:00:00.000", 60, ts("2025-06-09 11:00:00")) for day in range(1, 6)]
+    merge_batches(spark, [table(spark, "activity_log", rows)], target, activity_state())
+    day = read_state(spark, target, activity_state(), [d("2025-06-03")])
+    assert day.count() == 1
+    assert re.search(r"PartitionFilters: \[[^\n]*start_date", plan_text(day))
+
+
+@pytest.mark.parametrize("job", [upsert_activity_captures_job, stream_delivery_hours])
+def test_jobs_go_on_in_their_folder_and_end_like_one_full_load(spark, tables_root, job):
+    whole = f"{tables_root}/sf0.001"
+    base = run_dir(spark, "resume")
+    for name in ("employee_info", "operations_info", "activity_groups"):
+        read_table(spark, whole, name).write.parquet(f"{base}/in/{name}.parquet")
+    captures = read_table(spark, whole, "activity_log")
+    for part in (F.col("employee_id") % 2 == 0, F.col("employee_id") % 2 != 0):
+        write_file(captures.filter(part), f"{base}/in/activity_log.parquet")
+        resumed = job(spark, f"{base}/in", folder=f"{base}/out")
+    full = job(spark, whole)
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, full.collect()))
