@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.plans import activity, adherence, attendance, campaigns, delivery, exports, forecast, queue, roster, schedule
+from shiftlens.plans import activity, adherence, attendance, campaigns, delivery, exports, forecast, queue, refresh, roster, schedule
 from shiftlens.sources import ingest
 from shiftlens.streaming import streams
 
@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "stream_weekly_queue_metrics": streams.stream_weekly_queue_metrics,
     "stream_interval_call_volume": streams.stream_interval_call_volume,
     "stream_delivery_hours": streams.stream_delivery_hours,
+    "refresh_reports": refresh.refresh_reports,
     "weekly_agent_scorecard": attendance.weekly_agent_scorecard_job,
     "weekly_shrinkage": attendance.weekly_shrinkage_job,
     "schedule_adherence_intervals": attendance.schedule_adherence_intervals_job,

@@ -8,10 +8,12 @@ carries partial aggregates only.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftlens.functions.classify import OTHER, TRANSFER_CODES, campaign_group
+from shiftlens.functions.classify import CAMPAIGN_RULES, OTHER, TRANSFER_CODES, Rule, classify_patterns
 from shiftlens.functions.numeric import round_half_up_ratio
 from shiftlens.functions.timeparse import months_back_cutoff, parse_iso_date
 from shiftlens.operators.lookup import lookup
@@ -21,7 +23,7 @@ from shiftlens.sources.tables import Tables
 
 def with_campaign_group(calls: DataFrame) -> DataFrame:
     """Adds ``campaign_group``; names matching no rule, and NULL, are ``Other``."""
-    return calls.withColumn("campaign_group", campaign_group("campaign_name"))
+    return calls.withColumn("campaign_group", classify_patterns("campaign_name"))
 
 
 def with_outcome(calls: DataFrame, outcome_map: DataFrame) -> DataFrame:
@@ -29,7 +31,9 @@ def with_outcome(calls: DataFrame, outcome_map: DataFrame) -> DataFrame:
     return lookup(calls, "termination_code", outcome_map, "termination_code", "termination_bucket", "termination_bucket")
 
 
-def countable_outcomes(calls: DataFrame, outcome_map: DataFrame) -> DataFrame:
+def countable_outcomes(
+    calls: DataFrame, outcome_map: DataFrame, rules: Sequence[Rule] = CAMPAIGN_RULES
+) -> DataFrame:
     """Calls that outcome reports count, with ``call_day``, ``campaign_group`` and ``termination_bucket``.
 
     Both durations and the termination code must be present; transfers and calls of
@@ -45,7 +49,8 @@ def countable_outcomes(calls: DataFrame, outcome_map: DataFrame) -> DataFrame:
             & ~F.col("termination_code").isin(list(TRANSFER_CODES))
         )
     )
-    grouped = with_campaign_group(kept).filter(F.col("campaign_group") != OTHER)
+    group = classify_patterns("campaign_name", rules, default=None)
+    grouped = kept.withColumn("campaign_group", group).filter(F.col("campaign_group").isNotNull())
     return with_outcome(grouped, outcome_map)
 
 
@@ -55,6 +60,7 @@ def campaign_outcomes(
     as_of: AsOf = None,
     months: int = 3,
     divisor: int = 1,
+    rules: Sequence[Rule] = CAMPAIGN_RULES,
 ) -> DataFrame:
     """Call count, share of the campaign group's calls and mean durations per group and outcome.
 
@@ -62,13 +68,13 @@ def campaign_outcomes(
     (``as_of`` defaults to the latest call date). Durations are averaged as stored and
     divided by ``divisor`` (1000 turns milliseconds into seconds); the effective
     duration is total plus wrap, added per call. All four figures are rounded half up
-    to 2 places.
+    to 2 places. ``rules`` name the campaign groups; the first that matches counts.
     """
     day = parse_iso_date("call_date")
     run_date = resolve_as_of(as_of, day, calls)
     recent = calls.filter(day >= months_back_cutoff(run_date, months))
     totals = (
-        countable_outcomes(recent, outcome_map)
+        countable_outcomes(recent, outcome_map, rules)
         .groupBy("campaign_group", "termination_bucket")
         .agg(
             F.count(F.lit(1)).alias("call_count"),
@@ -120,14 +126,18 @@ def unmapped_campaigns(calls: DataFrame) -> DataFrame:
     )
 
 
-def campaign_outcomes_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def campaign_outcomes_job(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, campaign_rules: Sequence[Rule] = CAMPAIGN_RULES
+) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return campaign_outcomes(t.call_results, t.outcome_map, as_of)
+    return campaign_outcomes(t.call_results, t.outcome_map, as_of, rules=campaign_rules)
 
 
-def campaign_outcomes_seconds_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def campaign_outcomes_seconds_job(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, campaign_rules: Sequence[Rule] = CAMPAIGN_RULES
+) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return campaign_outcomes(t.call_results, t.outcome_map, as_of, divisor=1000)
+    return campaign_outcomes(t.call_results, t.outcome_map, as_of, divisor=1000, rules=campaign_rules)
 
 
 def campaign_daily_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

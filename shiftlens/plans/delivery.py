@@ -19,7 +19,7 @@ from shiftlens.functions.numeric import percent, round_half_up_ratio
 from shiftlens.functions.timeparse import days_back_cutoff, local_date
 from shiftlens.operators.latest import newest_activity_captures
 from shiftlens.operators.groups import grouped_pair_flags, tag_work_groups, work_group_pairs
-from shiftlens.operators.lookup import attach_username, enrich_with_roster
+from shiftlens.operators.lookup import attach_username, broadcast_if_small, enrich_with_roster
 from shiftlens.plans.common import AsOf, parsed_activity, resolve_as_of
 from shiftlens.sources.tables import Tables
 
@@ -44,12 +44,18 @@ def hours_column(group_name: str) -> str:
     return group_name.lower().replace(" ", "_") + "_hours"
 
 
-def local_events(activity: DataFrame, zone: str = LOCAL_ZONE, since: Column | None = None) -> DataFrame:
+def local_events(
+    activity: DataFrame, zone: str = LOCAL_ZONE, since: Column | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """Newest activity events with ``activity_date``, the start's calendar date in ``zone``.
 
-    ``since`` keeps events whose UTC start date is on or after it, applied before the
-    newest-capture window so it prunes the shuffle.
+    ``since`` keeps events whose UTC start date is on or after it, and ``groups`` those with
+    an activity that some work group lists. Both are part of an event's identity, so they
+    apply before the newest-capture window and spare its shuffle.
     """
+    if groups is not None:
+        listed = groups.select(F.explode("activities").alias("activity")).distinct()
+        activity = activity.join(broadcast_if_small(listed), "activity", "left_semi")
     events = parsed_activity(activity, newest=False)
     if since is not None:
         events = events.filter(F.col("start_date") >= since)
@@ -92,7 +98,7 @@ def delivery_hours(
     """
     starts = parsed_activity(activity, newest=False)
     run_date = resolve_as_of(as_of, F.col("start_date"), starts)
-    events = local_events(activity, zone, since=days_back_cutoff(run_date, days))
+    events = local_events(activity, zone, days_back_cutoff(run_date, days), groups)
     tagged = tag_work_groups(rostered_rollup(events, employees, roster), groups)
 
     def group_hours(name: str) -> Column:
@@ -111,7 +117,7 @@ def team_delivery_hours(
     activity: DataFrame, employees: DataFrame, roster: DataFrame, groups: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Productive hours and event count per local day, work group and team, over all days."""
-    tagged = tag_work_groups(rostered_rollup(local_events(activity, zone), employees, roster), groups)
+    tagged = tag_work_groups(rostered_rollup(local_events(activity, zone, groups=groups), employees, roster), groups)
     return (
         tagged.groupBy("activity_date", "group_name", "team_name")
         .agg(
@@ -130,7 +136,7 @@ def tagged_activity(
     Event-level output, so nothing is aggregated before the roster join; adaptive
     execution splits a hot (email, day) partition of the join.
     """
-    named = attach_username(local_events(activity, zone), employees)
+    named = attach_username(local_events(activity, zone, groups=groups), employees)
     rostered = enrich_with_roster(named, roster, "username", "activity_date", ["team_name"])
     return tag_work_groups(rostered, groups).select(
         "employee_id", "activity", "start_time", "activity_date", "team_name", "group_name", "duration"

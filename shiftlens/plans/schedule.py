@@ -160,15 +160,28 @@ def schedule_start_lateness(planned: DataFrame, activity: DataFrame) -> DataFram
     )
 
 
-def daily_schedule_job(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
-    """The daily schedule; ``parameters`` are those of ``daily_schedule``."""
+def daily_schedule_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start="2025-06-01",
+    end="2025-06-30",
+    organization: str = "ExampleCorp",
+    offset_hours: float = -7,
+) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return daily_schedule(t.planned_activity, t.employee_info, t.agent_info, **parameters)
+    return daily_schedule(t.planned_activity, t.employee_info, t.agent_info, start, end, organization, offset_hours)
 
 
-def daily_schedule_overnight_job(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
-    """The daily schedule by full timestamps; ``parameters`` are those of ``daily_schedule``."""
-    return daily_schedule_job(spark, tables_dir, overnight=True, **parameters)
+def daily_schedule_overnight_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start="2025-06-01",
+    end="2025-06-30",
+    organization: str = "ExampleCorp",
+    offset_hours: float = -7,
+) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return daily_schedule(t.planned_activity, t.employee_info, t.agent_info, start, end, organization, offset_hours, True)
 
 
 def schedule_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
