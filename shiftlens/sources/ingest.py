@@ -190,15 +190,15 @@ def ingest_call_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_call_center_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = f"{run_dir(spark, 'ingest_call_center_logs')}/table"
-    ingest_call_center_logs(t.call_center_logs, t.skill_map, out)
+    loaded = ingest_call_center_logs(t.call_center_logs, t.skill_map, out)
     cols = [f.name for f in schema_of("call_center_logs").fields] + ["week_start", "department"]
-    return read_ingested(spark, out, cols)
+    return read_ingested(spark, loaded, cols)
 
 
 def load_roster_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{run_dir(spark, 'load_roster_snapshots')}/table"
-    load_roster_snapshots(Tables(spark, tables_dir).operations_info, out)
-    return read_ingested(spark, out, [f.name for f in schema_of("operations_info").fields])
+    loaded = load_roster_snapshots(Tables(spark, tables_dir).operations_info, out)
+    return read_ingested(spark, loaded, [f.name for f in schema_of("operations_info").fields])
 
 
 __all__ = [
