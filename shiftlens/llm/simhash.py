@@ -89,7 +89,7 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         # A cell is a choice of segments (the mask) and the bit counts in them.
         cells = cells.withColumn("cell", _bit_counts("simhash").bitwiseAND(F.col("mask")))
         cells = cells.repartition("mask", "cell").sortWithinPartitions("mask", "cell")
-        found = written(cells.mapInArrow(_links_in_cells(max_bits), "a long, b long, mask long"), "near-links")
+        found = written(cells.mapInArrow(_links_in_cells(max_bits, _CELL_POINTS), "a long, b long, mask long"), "near-links")
         own = found.where("mask is null").select("a", "b")
         links = own if links is None else links.union(own)
         cells = found.where("mask is not null").select(F.col("a").alias("simhash"), "mask")
@@ -136,11 +136,12 @@ def _cell_masks(agreed: int, max_bits: int) -> list[int]:
     if len(free) < blocks:
         return []
     masks = [sum(3 << 2 * i for i in free[block::blocks]) for block in range(blocks)]
-    chosen = (agreed | sum(three) for three in combinations(masks, _EQUAL_BLOCKS))
+    # A long's sign is its highest bit; without it ``agreed`` counts as 64 bits like the others.
+    chosen = ((agreed | sum(three)) & (1 << 64) - 1 for three in combinations(masks, _EQUAL_BLOCKS))
     return [mask - (mask >> 63 << 64) for mask in chosen]
 
 
-def _links_in_cells(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _links_in_cells(max_bits: int, cell_points: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Link the points of every cell; rows come sorted by cell. Points of an overfull cell go on to smaller cells."""
 
     def batch(a: np.ndarray, b: np.ndarray | None, mask: int | None = None) -> pa.RecordBatch:
@@ -149,7 +150,7 @@ def _links_in_cells(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         return pa.RecordBatch.from_arrays(columns, ["a", "b", "mask"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, points, overfull in _runs_of_cells(batches, max_bits):
+        for keys, points, overfull in _runs_of_cells(batches, max_bits, cell_points):
             if not len(points):
                 continue
             if overfull:
@@ -170,10 +171,10 @@ def _links_in_cells(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return link
 
 
-def _runs_of_cells(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def _runs_of_cells(batches: Iterator[pa.RecordBatch], max_bits: int, cell_points: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Keys and points of whole cells, many at a time, and those of overfull cells piece by piece.
 
-    A cell is overfull if it has too many points and can still be divided.
+    A cell is overfull if it has more than ``cell_points`` points and can still be divided.
     """
     kept, dividing = np.zeros((3, 0), np.int64), None
     for rows in _and_end(batches):
@@ -189,7 +190,7 @@ def _runs_of_cells(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator
         starts = np.concatenate(([0], np.flatnonzero((kept[:2, 1:] != kept[:2, :-1]).any(axis=0)) + 1))
         sizes = np.diff(np.append(starts, kept.shape[1]))
         done = 0
-        for i in np.flatnonzero(sizes > _CELL_POINTS):
+        for i in np.flatnonzero(sizes > cell_points):
             start, end = int(starts[i]), int(starts[i] + sizes[i])
             if _cell_masks(int(kept[0, start]), max_bits):
                 yield kept[:2, done:start], kept[2, done:start], False

@@ -54,6 +54,25 @@ def test_components_match_brute_force(spark, monkeypatch, cell_points):
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == expected
 
 
+def test_overfull_cells_are_divided_over_several_levels(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(module, "written", lambda table, name, write=module.written: tables.append(write(table, name)) or tables[-1])
+    monkeypatch.setattr(module, "_CELL_POINTS", 40)
+    monkeypatch.setattr(module, "_SMALL_CELL", 5)
+    chance = random.Random(5)
+    prints = {chance.getrandbits(64) for _ in range(50)}
+    for centre, most in ((chance.getrandbits(64), 3), (chance.getrandbits(64), 9)):
+        for _ in range(300):
+            prints.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, most))))
+    prints = sorted(prints)
+    rows = [(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, simhash long")).collect()
+    links = [(i, j) for i in range(len(prints)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 4]
+    assert {r.doc_id: r.component_id for r in found} == roots_of(links, range(len(prints)))
+    divided = [table.where("mask is not null") for table in tables if "mask" in table.columns]
+    assert len(divided) > 2 and divided[0].where("mask < 0").count() and divided[1].count()
+
+
 def test_long_chain_is_one_component(spark):
     chain = [(i, i + 1) for i in range(100)] + [(200, 201), (201, 200), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long"))
