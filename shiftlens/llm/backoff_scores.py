@@ -1,19 +1,18 @@
 """How well the other texts of a corpus predict each document, by stupid backoff over word pairs.
 
 A word scores the share of its predecessor's occurrences that it follows. A pair that no other text
-has backs off to a fixed fraction of the word's own share. Pair counts are partitioned by the pair's
-hash; the pairs of all documents meet the counts there, and what a pair adds over backing off is
-summed per text. Pairs travel in blocks, one for each run of texts and partition, and a pair that a
-text repeats travels once.
+has backs off to a fixed fraction of the word's own share. All counts are exact.
 
-Counts of single words lie in a table of fixed size, addressed by the word's hash, that every task
-holds. Words that share a place share a count, which only matters to rare ones.
+Texts are dealt into runs by their hash, so copies meet and make one text with a number of copies.
+A run asks for each of its words and pairs once. The questions are partitioned by the hash of what
+they ask for, the counts of all runs are summed there, and the sums go back to the runs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,66 +24,30 @@ from shiftlens.sources.tables import read_table
 
 BACKOFF = 0.4
 
-_PLACE_BITS = 22
-#: Pairs that a partition of the count table gets on average.
-_PARTITION_PAIRS = 1 << 21
-#: Count partitions for each part that the texts' sums are dealt into.
-_PARTITIONS_PER_DEAL = 8
-_RUN_BYTES = 2 << 20
+#: Words and pairs that a partition of the counts gets on average, at most.
+_PARTITION_ITEMS = 1 << 21
+_RUN_BYTES = 4 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _WORD_BYTES = np.arange(256) > 0x20
 
 
-def word_log_counts(texts: DataFrame) -> np.ndarray:
-    """Logarithm of each place's word count over all whole texts (column ``text``); 0 where no word falls."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _PLACE_BITS, np.int64)
-        for batch in batches:
-            for chunk in text_chunks(batch["text"]):
-                np.add.at(total, _places(_hashed_words(chunk)[0]), 1)
-        place = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
-
-    found = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    total = np.ones(1 << _PLACE_BITS)
-    total[found["place"].to_numpy()] = found["n"].to_numpy()
-    return np.log(total).astype(np.float32)
-
-
 def with_backoff_score(documents: DataFrame, output: str = "score", text: str = "text") -> DataFrame:
     """Add column ``output``: a struct of ``n_words`` and ``log_score``, the logarithms' sum over the words of each whole text.
 
-    Copies of a text are no evidence for it, so equal texts score alike however many there are. Null
-    and empty texts have no words and a sum of 0. All other columns stay; one already named
-    ``output`` is replaced.
+    Copies of a text are no evidence for it, so equal texts score alike however many there are. Null and empty texts have no words and a sum of 0. All other columns stay; one already
+    named ``output`` is replaced.
     """
     column = F.coalesce(F.col(text).cast("string"), F.lit(""))
     keyed = documents.withColumn("_key", F.xxhash64(column))
     texts = keyed.select("_key", column.alias("text"))
-    log_counts = word_log_counts(texts)
-    n_words = texts.select(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x20]+")))).first()[0] or 1
-    partitions = math.ceil(n_words / _PARTITION_PAIRS)
-    fields = "part int, keys binary, owners binary, pairs binary, times binary, gains binary"
-    blocks = texts.mapInArrow(_pair_blocks(log_counts, math.log(n_words), partitions), fields)
-    # A text has pairs in many partitions; their sums travel in blocks too, dealt by text.
-    dealt = _gains_of_known_pairs(math.ceil(partitions / _PARTITIONS_PER_DEAL))
-    gains = blocks.groupBy("part").applyInArrow(dealt, "part int, keys binary, gains binary")
-    gains = gains.groupBy("part").applyInArrow(_sum_by_text, "_text long, _gain double")
-
-    @F.arrow_udf("struct<n_words: long, log_score: double>")
-    def backed_off(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            length, total = np.zeros(0, int), np.zeros(0)
-            for chunk in text_chunks(batch):
-                hashes, _, bounds = _hashed_words(chunk)
-                scores, _ = _word_scores(hashes, bounds, log_counts, math.log(n_words))
-                length, total = np.append(length, np.diff(bounds)), np.append(total, sums_between(scores, bounds))
-            yield pa.StructArray.from_arrays([pa.array(length), pa.array(total)], ["n_words", "log_score"])
-
-    scored = keyed.withColumn("_own", backed_off.asNondeterministic()(column)).join(gains, F.col("_key") == F.col("_text"), "left")
-    total = F.col("_own.log_score") + F.coalesce("_gain", F.lit(0.0))
-    return scored.withColumn(output, F.struct("_own.n_words", total.alias("log_score"))).drop("_key", "_text", "_own", "_gain")
+    n_words, n_bytes = texts.select(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x20]+"))), F.sum(F.octet_length("text"))).first()
+    runs = texts.mapInArrow(_dealt_texts(math.ceil((n_bytes or 1) / _RUN_BYTES)), "run int, key long, text string, copies long")
+    partitions = math.ceil(2 * (n_words or 1) / _PARTITION_ITEMS)
+    questions = runs.groupBy("run").applyInArrow(_questions(partitions), "part int, run int, items binary, times binary")
+    answers = questions.groupBy("part").applyInArrow(_answers, "run int, part int, totals binary")
+    scores = runs.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(_scores(n_words or 0), "_text long, n_words long, log_score double")
+    scored = keyed.join(scores.withColumn("_score", F.struct("n_words", "log_score")).select("_text", "_score"), F.col("_key") == F.col("_text"), "left")
+    return scored.withColumn(output, F.col("_score")).drop("_key", "_text", "_score")
 
 
 def backoff_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,92 +64,97 @@ def _hashed_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return SpanHashes(lowered.data).of(starts, ends), text, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def _places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
+@dataclass(frozen=True)
+class _Run:
+    """The distinct texts of a run and their words, then pairs: ``items[item]`` is the hash of each, ``owner`` its text."""
+
+    keys: np.ndarray
+    copies: np.ndarray
+    bounds: np.ndarray
+    second: np.ndarray
+    items: np.ndarray
+    item: np.ndarray
+    owner: np.ndarray
 
 
-def _word_scores(hashes: np.ndarray, bounds: np.ndarray, log_counts: np.ndarray, log_words: float) -> tuple[np.ndarray, np.ndarray]:
-    """Log score of every word if its pair is unknown, and the logarithm of the word's own count."""
-    counts = log_counts[_places(hashes)]
-    scores = counts + np.float32(math.log(BACKOFF) - log_words)
-    scores[bounds[:-1][np.diff(bounds) > 0]] -= np.float32(math.log(BACKOFF))
-    return scores, counts
+def _run_of(rows: pa.Table) -> _Run:
+    keys, first, text = np.unique(rows["key"].to_numpy(), return_index=True, return_inverse=True)
+    copies = np.bincount(text, rows["copies"].to_numpy(), minlength=len(keys)).astype(np.int64)
+    texts = rows["text"].cast(pa.large_string()).combine_chunks().take(pa.array(first))
+    found = [_hashed_words(chunk) for chunk in text_chunks(texts)]
+    hashes = np.concatenate([hashes for hashes, _, _ in found])
+    bounds = np.cumsum(np.concatenate([[0], *(np.diff(bounds) for _, _, bounds in found)]))
+    owner = np.repeat(np.arange(len(keys)), np.diff(bounds))
+    second = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+    pairs = mix(hashes[second - 1] * np.uint64(0x9E3779B97F4A7C15) + hashes[second])
+    # 48 bits tell all words and pairs of a corpus apart, and travel in six bytes.
+    items, item = np.unique(np.concatenate((hashes, pairs)) >> np.uint64(16), return_inverse=True)
+    return _Run(keys, copies, bounds, second, items, item, np.concatenate((owner, owner[second])))
 
 
-def _pair_blocks(log_counts: np.ndarray, log_words: float, partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The word pairs of runs of texts, dealt by hash; a gain is what the pair scores over backing off, short of its own count."""
+def _dealt_texts(runs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text with the run that its hash falls in; copies within a batch make one row."""
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, first = batch["_key"].to_numpy(), 0
-            for chunk in text_chunks(batch["text"], _RUN_BYTES):
-                own, first = keys[first : first + len(chunk)], first + len(chunk)
-                hashes, text, bounds = _hashed_words(chunk)
-                scores, counts = _word_scores(hashes, bounds, log_counts, log_words)
-                second = np.flatnonzero(text[1:] == text[:-1]) + 1
-                pairs = mix(hashes[second - 1] * np.uint64(0x9E3779B97F4A7C15) + hashes[second])
-                order = np.lexsort((text[second], pairs))
-                pairs, owners, second = pairs[order], text[second][order], second[order]
-                new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (owners[1:] != owners[:-1]))[: len(pairs)])
-                times = np.diff(np.append(new, len(pairs))).astype(np.int32)
-                pairs, owners, second = pairs[new], owners[new].astype(np.int32), second[new]
-                gains = (-counts[second - 1] - scores[second]).astype(np.float16)
-                # The upper half of a hash tells the partition, the lower half the pair within it.
-                part = _dealt_by_hash(pairs, partitions)
-                # By text within a partition, as runs of equal owners take little room in a shuffle.
-                order = np.lexsort((owners, part))
-                part, owners, pairs, times, gains = (column[order] for column in (part, owners, pairs, times, gains))
-                edges = np.searchsorted(part, np.arange(partitions + 1))
-                rows = []
-                for number in np.flatnonzero(np.diff(edges)):
-                    inside = slice(edges[number], edges[number + 1])
-                    used, position = np.unique(owners[inside], return_inverse=True)
-                    columns = own[used], position.astype(np.int32), pairs[inside].astype(np.uint32), times[inside], gains[inside]
-                    rows.append((int(number), *(column.tobytes() for column in columns)))
-                names = ["part", "keys", "owners", "pairs", "times", "gains"]
-                types = [pa.int32()] + [pa.binary()] * 5
-                columns = zip(*rows) if rows else [[]] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, types)], names)
-
-    return blocks
-
-
-def _gains_of_known_pairs(deals: int) -> Callable[[pa.Table], pa.Table]:
-    """Sum, for each text, what its pairs gain that other texts have too; texts are dealt into ``deals`` blocks."""
-
-    def gains_of(blocks: pa.Table) -> pa.Table:
-        kinds = {"keys": np.int64, "owners": np.int32, "pairs": np.uint32, "times": np.int32, "gains": np.float16}
-        parts = {name: [np.frombuffer(value.as_buffer(), kind) for value in blocks[name]] for name, kind in kinds.items()}
-        shifts = np.cumsum([0, *(len(keys) for keys in parts["keys"][:-1])])
-        texts, text = np.unique(np.concatenate(parts["keys"]), return_inverse=True)
-        owners = text[np.concatenate([own + shift for own, shift in zip(parts["owners"], shifts)])]
-        # One entry for each pair and text; copies of a text say the same again.
-        both, first = np.unique(np.concatenate(parts["pairs"]).astype(np.uint64) << np.uint64(32) | owners.astype(np.uint64), return_index=True)
-        times, gains, owners = np.concatenate(parts["times"])[first], np.concatenate(parts["gains"])[first], owners[first]
-        pair = both >> np.uint64(32)
-        bounds = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
-        others = np.repeat(np.add.reduceat(times, bounds, dtype=np.int64), np.diff(np.append(bounds, len(pair)))) - times
-        known = others > 0
-        gained = times[known] * np.maximum(np.log(others[known]) + gains[known], 0)
-        sums = np.bincount(owners[known], gained, minlength=len(texts))
-        texts, sums = texts[sums > 0], sums[sums > 0].astype(np.float32)
-        part = _dealt_by_hash(texts.view(np.uint64), deals)
-        order = np.argsort(part, kind="stable")
-        used, first = np.unique(part[order], return_index=True)
-        blocks_of = [[own.tobytes() for own in np.split(column[order], first[1:])][: len(used)] for column in (texts, sums)]
-        return pa.table({"part": used, "keys": pa.array(blocks_of[0], pa.binary()), "gains": pa.array(blocks_of[1], pa.binary())})
-
-    return gains_of
-
-
-def _sum_by_text(blocks: pa.Table) -> pa.Table:
-    texts, gains = (
-        np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in blocks[name]]) for name, kind in (("keys", np.int64), ("gains", np.float32))
-    )
-    texts, text = np.unique(texts, return_inverse=True)
-    return pa.table({"_text": texts, "_gain": np.bincount(text, gains, minlength=len(texts))})
-
-
-def _dealt_by_hash(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """An even share of the hashes for each part, by their upper half."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+            keys, first, copies = np.unique(batch["_key"].to_numpy(), return_index=True, return_counts=True)
+            run = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(runs) >> np.uint64(32)).astype(np.int32)
+            columns = [pa.array(run), pa.array(keys), batch["text"].take(pa.array(first)), pa.array(copies)]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "key", "text", "copies"])
+
+    return dealt
+
+
+def _questions(partitions: int) -> Callable[[pa.Table], pa.Table]:
+    """What a run has of each word and pair, in one block for each partition, ordered by hash."""
+
+    def questions(rows: pa.Table) -> pa.Table:
+        run = _run_of(rows)
+        weights = np.where(np.arange(len(run.item)) < run.bounds[-1], run.copies[run.owner], 1)
+        times = np.bincount(run.item, weights, minlength=len(run.items)).astype(np.int64)
+        part = ((run.items >> np.uint64(16)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
+        used, first = np.unique(part, return_index=True)
+        edges = [*first.tolist(), len(part)]
+        # The upper bytes stand apart, as they hardly change from one hash to the next.
+        upper, lower = (run.items >> np.uint64(32)).astype(np.uint16), run.items.astype(np.uint32)
+        items = [upper[a:b].tobytes() + lower[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        columns = {"items": items, "times": [times[a:b].tobytes() for a, b in zip(edges, edges[1:])]}
+        number = pa.array(np.full(len(used), rows["run"][0].as_py(), np.int32))
+        return pa.table({"part": used, "run": number} | {name: pa.array(values, pa.binary()) for name, values in columns.items()})
+
+    return questions
+
+
+def _answers(blocks: pa.Table) -> pa.Table:
+    """The sums over all runs, for every word and pair in the order of its block."""
+    items, sizes = [], []
+    for value in blocks["items"]:
+        size = len(value.as_buffer()) // 6
+        upper = np.frombuffer(value.as_buffer(), np.uint16, size).astype(np.uint64)
+        items.append(upper << np.uint64(32) | np.frombuffer(value.as_buffer(), np.uint32, size, 2 * size))
+        sizes.append(size)
+    times = np.concatenate([np.frombuffer(value.as_buffer(), np.int64) for value in blocks["times"]])
+    _, item = np.unique(np.concatenate(items), return_inverse=True)
+    totals = np.bincount(item, times).astype(np.int64)[item]
+    found = [own.tobytes() for own in np.split(totals, np.cumsum(sizes)[:-1])]
+    return pa.table({"run": blocks["run"], "part": blocks["part"], "totals": pa.array(found, pa.binary())})
+
+
+def _scores(n_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Words and score of each distinct text of a run, from the totals of its words and pairs."""
+
+    def scores(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        run = _run_of(rows)
+        blocks = answers.sort_by("part")["totals"]
+        totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(value.as_buffer(), np.int64) for value in blocks)])
+        _, entry, times = np.unique(run.item * len(run.keys) + run.owner, return_inverse=True, return_counts=True)
+        counts = totals[run.item]
+        length = np.diff(run.bounds)
+        word, pair = counts[: run.bounds[-1]], (counts - times[entry])[run.bounds[-1] :]
+        log_shares = np.log(word / n_words)
+        log_shares[run.second] += math.log(BACKOFF)
+        known = run.second[pair > 0]
+        log_shares[known] = np.maximum(np.log(pair[pair > 0] / word[known - 1]), log_shares[known])
+        return pa.table({"_text": run.keys, "n_words": length, "log_score": sums_between(log_shares, run.bounds)})
+
+    return scores

@@ -24,7 +24,8 @@ def plain_score(text, texts):
 
 
 def test_scores_match_a_plain_computation(spark, monkeypatch):
-    monkeypatch.setattr(module, "_PARTITION_PAIRS", 500)
+    monkeypatch.setattr(module, "_PARTITION_ITEMS", 500)
+    monkeypatch.setattr(module, "_RUN_BYTES", 20_000)
     chance = random.Random(8)
     texts = [" ".join(chance.choices(["The", "of", "x", "é", *map(str, range(60))], k=chance.randint(1, 60))) for _ in range(120)]
     texts += [None, "", texts[0], texts[0], "of the " * 20_000]
@@ -33,5 +34,15 @@ def test_scores_match_a_plain_computation(spark, monkeypatch):
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
         assert found[i].n_words == len((text or "").split())
-        assert found[i].log_score == pytest.approx(plain_score(text, texts), rel=2e-3, abs=1e-3)
+        assert found[i].log_score == pytest.approx(plain_score(text, texts), rel=1e-9)
     assert with_backoff_score(documents.limit(0)).collect() == []
+
+
+def test_rare_words_keep_their_own_counts_among_very_many(spark):
+    texts = [" ".join(f"w{i}" for i in range(first, first + 50_000)) for first in range(0, 3_000_000, 50_000)]
+    rare = [f"w{i}" for i in range(0, 3_000_000, 10_000)]
+    rows = [(text,) for text in [*texts, *rare]]
+    found = with_backoff_score(spark.createDataFrame(rows, "text string")).where("score.n_words = 1").collect()
+    assert len(found) == len(rare)
+    for row in found:
+        assert row.score.log_score == pytest.approx(math.log(2 / (3_000_000 + len(rare))))
