@@ -1,7 +1,8 @@
 """How well the other texts of a corpus predict each document, by stupid backoff over word pairs.
 
 A word scores the share of its predecessor's occurrences that it follows. A pair that no other text
-has backs off to a fixed fraction of the word's own share. All counts are exact.
+has backs off to a fixed fraction of the word's own share. All counts are exact and cover every row
+but the scored text and its copies; a word that no other text has counts as if it occurred once.
 
 Texts are dealt into runs by their hash, so copies meet and make one text with a number of copies.
 A run asks for each of its words and pairs once. The questions are partitioned by the hash of what
@@ -34,7 +35,8 @@ _WORD_BYTES = np.arange(256) > 0x20
 def with_backoff_score(documents: DataFrame, output: str = "score", text: str = "text") -> DataFrame:
     """Add column ``output``: a struct of ``n_words`` and ``log_score``, the logarithms' sum over the words of each whole text.
 
-    Copies of a text are no evidence for it, so equal texts score alike however many there are. Null and empty texts have no words and a sum of 0. All other columns stay; one already
+    Copies of a text are no evidence for it, so equal texts score alike; for other texts each copy
+    counts. Null and empty texts have no words and a sum of 0. All other columns stay; one already
     named ``output`` is replaced.
     """
     column = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -110,8 +112,7 @@ def _questions(partitions: int) -> Callable[[pa.Table], pa.Table]:
 
     def questions(rows: pa.Table) -> pa.Table:
         run = _run_of(rows)
-        weights = np.where(np.arange(len(run.item)) < run.bounds[-1], run.copies[run.owner], 1)
-        times = np.bincount(run.item, weights, minlength=len(run.items)).astype(np.int64)
+        times = np.bincount(run.item, run.copies[run.owner], minlength=len(run.items)).astype(np.int64)
         part = ((run.items >> np.uint64(16)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
         used, first = np.unique(part, return_index=True)
         edges = [*first.tolist(), len(part)]
@@ -148,10 +149,11 @@ def _scores(n_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         blocks = answers.sort_by("part")["totals"]
         totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(value.as_buffer(), np.int64) for value in blocks)])
         _, entry, times = np.unique(run.item * len(run.keys) + run.owner, return_inverse=True, return_counts=True)
-        counts = totals[run.item]
+        others = totals[run.item] - times[entry] * run.copies[run.owner]
         length = np.diff(run.bounds)
-        word, pair = counts[: run.bounds[-1]], (counts - times[entry])[run.bounds[-1] :]
-        log_shares = np.log(word / n_words)
+        word, pair = others[: run.bounds[-1]], others[run.bounds[-1] :]
+        all_words = np.maximum(n_words - run.copies * length, 1)
+        log_shares = np.log(np.maximum(word, 1) / np.repeat(all_words, length))
         log_shares[run.second] += math.log(BACKOFF)
         known = run.second[pair > 0]
         log_shares[known] = np.maximum(np.log(pair[pair > 0] / word[known - 1]), log_shares[known])

@@ -12,14 +12,15 @@ from shiftlens.llm.backoff_scores import with_backoff_score
 
 def plain_score(text, texts):
     split = lambda value: (value or "").lower().split()
-    n = Counter(word for other in texts for word in split(other))
-    others = Counter(pair for other in {value or "" for value in texts} - {text or ""} for pair in zip(split(other), split(other)[1:]))
-    own, total = split(text), sum(n.values())
-    score = math.log(n[own[0]] / total) if own else 0
+    others = [split(other) for other in texts if (other or "") != (text or "")]
+    n = Counter(word for other in others for word in other)
+    pairs = Counter(pair for other in others for pair in zip(other, other[1:]))
+    own, total = split(text), max(sum(n.values()), 1)
+    share = lambda word: max(n[word], 1) / total
+    score = math.log(share(own[0])) if own else 0
     for before, word in zip(own, own[1:]):
-        backed_off = math.log(0.4 * n[word] / total)
-        pair = others[before, word]
-        score += max(math.log(pair / n[before]), backed_off) if pair else backed_off
+        pair = pairs[before, word]
+        score += math.log(max(pair / n[before] if pair else 0, 0.4 * share(word)))
     return score
 
 
@@ -38,6 +39,14 @@ def test_scores_match_a_plain_computation(spark, monkeypatch):
     assert with_backoff_score(documents.limit(0)).collect() == []
 
 
+def test_every_copy_is_evidence_for_other_texts(spark):
+    texts = ["a b c"] * 50 + ["a d"] * 2 + ["a b"]
+    found = with_backoff_score(spark.createDataFrame([(text,) for text in texts], "text string")).collect()
+    scores = {row.text: row.score.log_score for row in found}
+    assert len(found) == len(texts)
+    assert scores["a b"] == pytest.approx(math.log(52 / 154) + math.log(50 / 52))
+
+
 def test_rare_words_keep_their_own_counts_among_very_many(spark):
     texts = [" ".join(f"w{i}" for i in range(first, first + 50_000)) for first in range(0, 3_000_000, 50_000)]
     rare = [f"w{i}" for i in range(0, 3_000_000, 10_000)]
@@ -45,4 +54,4 @@ def test_rare_words_keep_their_own_counts_among_very_many(spark):
     found = with_backoff_score(spark.createDataFrame(rows, "text string")).where("score.n_words = 1").collect()
     assert len(found) == len(rare)
     for row in found:
-        assert row.score.log_score == pytest.approx(math.log(2 / (3_000_000 + len(rare))))
+        assert row.score.log_score == pytest.approx(math.log(1 / (3_000_000 + len(rare) - 1)))
