@@ -156,7 +156,7 @@ def _scores(n_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         log_shares = np.log(np.maximum(word, 1) / np.repeat(all_words, length))
         log_shares[run.second] += math.log(BACKOFF)
         known = run.second[pair > 0]
-        log_shares[known] = np.maximum(np.log(pair[pair > 0] / word[known - 1]), log_shares[known])
+        log_shares[known] = np.log(pair[pair > 0] / word[known - 1])
         return pa.table({"_text": run.keys, "n_words": length, "log_score": sums_between(log_shares, run.bounds)})
 
     return scores

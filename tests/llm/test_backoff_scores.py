@@ -20,7 +20,7 @@ def plain_score(text, texts):
     score = math.log(share(own[0])) if own else 0
     for before, word in zip(own, own[1:]):
         pair = pairs[before, word]
-        score += math.log(max(pair / n[before] if pair else 0, 0.4 * share(word)))
+        score += math.log(pair / n[before] if pair else 0.4 * share(word))
     return score
 
 
