@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from shiftlens.llm.spans import SpanHashes, mix
 from shiftlens.sources.tables import read_table
 
-GRAM_CHARS = 32
-WINDOW_GRAMS = 128
+GRAM_CHARS = 8
+WINDOW_GRAMS = 16
 
 #: Ranges of ids, per shuffle partition, that following documents are looked up in.
 _RANGES_PER_PARTITION = 8
@@ -29,7 +29,8 @@ _MAX_RANGES = 10_000
 def winnow(text: str, gram_chars: int = GRAM_CHARS, window_grams: int = WINDOW_GRAMS) -> tuple[np.ndarray, np.ndarray]:
     """Kept hashes of a text and their positions in characters, in order.
 
-    A text shorter than a run is one run, a shorter one than a window has one window, and an empty text keeps nothing.
+    Short texts have smaller windows, so that either half of a text keeps a hash if a run fits in it. A text
+    shorter than a run is one run, and an empty text keeps nothing.
     """
     characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     if not len(characters):
@@ -38,7 +39,7 @@ def winnow(text: str, gram_chars: int = GRAM_CHARS, window_grams: int = WINDOW_G
     # The low bits hold the distance from the end, so that of equal hashes the rightmost is smallest.
     bits = np.uint64(len(hashes).bit_length())
     smallest = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)[::-1]
-    width, window = 1, min(window_grams, len(hashes))
+    width, window = 1, max(min(window_grams, (len(hashes) - gram_chars + 1) // 2), 1)
     while width < window:
         step = min(width, window - width)
         smallest = np.minimum(smallest[:-step], smallest[step:])

@@ -14,7 +14,7 @@ def test_keeps_the_rightmost_minimum_of_every_window():
         text = "".join(chance.choices("abé", k=chance.randint(1, 80)))
         grams = [text[i : i + 3] for i in range(max(len(text) - 2, 1))]
         hashes = dict(zip(grams, (int(winnow(gram, 3, 1)[0][0]) for gram in grams)))
-        size = min(5, len(grams))
+        size = max(min(5, (len(grams) - 2) // 2), 1)
         expected = sorted({min(range(i, i + size), key=lambda j: (hashes[grams[j]], -j)) for i in range(len(grams) - size + 1)})
         kept, positions = winnow(text, 3, 5)
         assert positions.tolist() == expected
@@ -30,6 +30,15 @@ def test_shared_passages_share_a_hash():
         assert one & other
 
 
+def test_short_texts_with_a_changed_half_stay_alike():
+    chance = random.Random(7)
+    text = lambda size: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=size))
+    for size in [*range(16, 300), *[16, 30, 45, 60, 100, 200] * 20]:
+        half = size // 2
+        original = text(size)
+        assert set(winnow(original)[0].tolist()) & set(winnow(original[: size - half] + text(half))[0].tolist())
+
+
 def test_next_text_follows_the_ids_round(spark, monkeypatch):
     monkeypatch.setattr(module, "_RANGES_PER_PARTITION", 1)
     ids = random.Random(6).sample(range(-500, 5000), 300)
