@@ -21,6 +21,8 @@ from shiftlens.sources.tables import read_table
 GRAM_CHARS = 8
 WINDOW_GRAMS = 16
 
+#: Fingerprints leave a task in batches of this many texts, which bounds its memory.
+_TEXTS_AT_ONCE = 500
 #: Ranges of ids, per shuffle partition, that following documents are looked up in.
 _RANGES_PER_PARTITION = 8
 _MAX_RANGES = 10_000
@@ -60,8 +62,8 @@ def with_fingerprint(
 
     @F.arrow_udf("array<struct<hash long, position long>>")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = [winnow(value.as_py() or "", gram_chars, window_grams) for value in batch]
+        for texts in (batch.slice(first, _TEXTS_AT_ONCE) for batch in batches for first in range(0, max(len(batch), 1), _TEXTS_AT_ONCE)):
+            found = [winnow(value.as_py() or "", gram_chars, window_grams) for value in texts]
             offsets = np.cumsum([0, *(len(hashes) for hashes, _ in found)]).astype(np.int32)
             hashes = np.concatenate([hashes for hashes, _ in found] or [np.zeros(0, np.uint64)]).view(np.int64)
             positions = np.concatenate([positions for _, positions in found] or [np.zeros(0, np.int64)])
