@@ -51,6 +51,30 @@ class FMIndex:
             rows = self._preceded(self._before[rows], rows)
         return positions
 
+    def extended(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the suffixes that begin with the symbol and go on as the rows from ``low`` to ``high`` do."""
+        return self._preceded(symbols, low), self._preceded(symbols, high)
+
+    def branches(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which symbols stand before the rows of each range: place of the range and symbol, each pair once, zeros left out.
+
+        Ranges with more rows than there are symbols try them all; not all of these need stand there.
+        """
+        n_symbols = len(self._smaller) - 1
+        wide = high - low > n_symbols
+        sizes = np.where(wide, n_symbols, high - low)
+        owner = np.repeat(np.arange(len(low)), sizes)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        symbols = np.where(wide[owner], within, self._before[np.where(wide[owner], 0, low[owner] + within)])
+        found = np.unique((owner * n_symbols + symbols)[symbols > 0])
+        return found // n_symbols, found % n_symbols
+
+    def first_beginning(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The first row of each range that begins a sequence, or -1."""
+        begins = np.append(np.flatnonzero(self._before == 0), self._size)
+        row = begins[np.searchsorted(begins, low)]
+        return np.where(row < high, row, -1)
+
     def _preceded(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Where the suffixes before ``rows`` lie once ``symbols`` are put in front of them."""
         first, last = np.zeros_like(rows), rows
