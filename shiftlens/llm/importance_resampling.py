@@ -116,6 +116,9 @@ def head_candidates(texts: DataFrame, text: str = "text") -> DataFrame:
 def read_head(texts: DataFrame, text: str = "text", buckets: int = BUCKETS) -> Head:
     """The most frequent words and pairs of all texts, at most ``HEAD_WORDS`` and ``HEAD_PAIRS``."""
     candidates = written(head_candidates(texts, text), "head-words")
+    # What few runs of texts proposed is not frequent overall; the rest is bounded by its share.
+    total = candidates.where("second is null").agg(F.sum("n")).first()[0] or 0
+    candidates = candidates.where(F.col("n") >= _HEAD_SHARE * total)
     order = [F.desc("n"), "first", "second"]
     frequent = candidates.where("second is null").orderBy(*order).limit(HEAD_WORDS).collect()
     pairs = candidates.where("second is not null").orderBy(*order).limit(HEAD_PAIRS).collect()
