@@ -8,6 +8,7 @@ task that wrote it was committed, so what a lost or repeated task leaves behind
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -33,34 +34,64 @@ FILE_TOKENS = 1 << 23
 #: Tokens of whole documents that are read and returned together.
 _READ_TOKENS = 1 << 20
 #: Pieces of text whose ids a process remembers, and the longest of them.
-_MAX_KEPT, _MAX_KEPT_CHARS = 400_000, 40
+_MAX_KEPT, _MAX_KEPT_CHARS = 1_000_000, 40
+#: Parts pieces; texts hardly ever have this control character.
+_MARK = "\x01"
+#: A longer text is encoded in stretches that end with a space.
+_STRETCH_CHARS = 1 << 20
+#: Latin letters up to a space, an ASCII sign other than an apostrophe or the end; or anything else up to a space.
+_PIECE = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?=[\n -&(-/:-@\[-`{-~]|\Z)|[^ \n]+")
 
 
-class PieceTokenizer(dict):
-    """Ids of the pieces between spaces, as bytes; each piece is encoded by the tokenizer's library once.
+class PieceTokenizer:
+    """Encodes each distinct piece of text by the tokenizer's library once.
 
-    Right for tokenizers that drop white space, as no token of theirs reaches across a space.
+    Right for tokenizers that drop white space and part words from signs, as no token of theirs
+    reaches from one piece into the next.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__({"": b""})
+        self._known: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= _MAX_KEPT_CHARS:
-            if len(self) >= _MAX_KEPT:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self._mark = self._codes([_MARK])[0].ids
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        found, start = [], 0
+        while start < len(text):
+            # A stretch without a space goes on to the next one.
+            end = start + _STRETCH_CHARS
+            end = len(text) if end >= len(text) else text.rfind(" ", start, end) + 1 or text.find(" ", end) + 1 or len(text)
+            pieces = _PIECE.findall(text[start:end])
+            own = {}
+            if new := list(set(pieces).difference(self._known)):
+                own = dict(zip(new, self._encode_pieces(new)))
+            if own and len(self._known) + len(own) > _MAX_KEPT:
+                own |= {piece: self._known[piece] for piece in pieces if piece in self._known}
+                self._known = {}
+            self._known |= own
+            found += map(self._known.__getitem__, pieces)
+            for piece in own:
+                if len(piece) > _MAX_KEPT_CHARS:
+                    del self._known[piece]
+            start = end
+        return b"".join(found)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """One call of the library for all pieces, with a mark between them where it has a token of its own."""
+        joined = f" {_MARK} ".join(pieces)
+        if len(self._mark) != 1 or joined.count(_MARK) != len(pieces) - 1:
+            return [np.array(code.ids, "<u4").tobytes() for code in self._codes(pieces)]
+        ids = np.array(self._codes([joined])[0].ids, "<u4")
+        marks, data = 4 * np.flatnonzero(ids == self._mark[0]), ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(data)])]
+
+    def _codes(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 def write_token_files(

@@ -38,18 +38,24 @@ def definition():
         return file.read()
 
 
-def test_files_hold_what_the_library_gives(spark):
+def test_files_hold_what_the_library_gives(spark, monkeypatch):
+    monkeypatch.setattr(module, "_STRETCH_CHARS", 999)
+    monkeypatch.setattr(module, "_MAX_KEPT", 150)
     chance = random.Random(4)
-    texts = ["", " \n ", "It's  they'll\tWE'RE\n12'3", "a<|endoftext|>b <|startoftext|>", "ΣΑΣ e ́x é 漢字   🙂", "na" * 20_000, "a b " * 50_000]
+    texts = ["", " \n ", "It's  they'll\tWE'RE\n12'3", "a<|endoftext|>b <|startoftext|>", "ΣΑΣ e ́x é 漢字   🙂", "na" * 20_000, "a b " * 50_000, "a\x01b \x01 (c) d.e f's g."]
     texts += ["".join(chance.choices("etaoinshr'   dlu!1éß\n\t\x1d\x85", k=chance.randint(1, 200))) for _ in range(400)]
     rows = [(5 * i - 700, text, "x", "clash") for i, text in enumerate(texts)]
     rows += [(None, "no id", "x", None), (10_000, None, None, None), (10_001, "same", "x", ""), (10_001, "same", "x", "")]
     chance.shuffle(rows)
     documents = spark.createDataFrame(rows, "doc_id long, text string, start string, id string")
+    encoder = module.PieceTokenizer(definition())
+    library = tokenizers.Tokenizer.from_str(definition())
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     files = write_token_files(documents.repartition(5), definition(), run_dir(spark, "tokens-test"))
     found = sorted(read_token_files(files).collect(), key=lambda row: row.start)
 
-    library, start = tokenizers.Tokenizer.from_str(definition()), 0
+    start = 0
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     assert [row.id for row in found] == [row[0] for row in rows]
     for row, (_, text, *_) in zip(found, rows):
