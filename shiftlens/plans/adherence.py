@@ -26,9 +26,11 @@ OCCUPANCY_LABELS = (("In Service", "in_service"), ("Ready", "ready"), ("After Ca
 
 
 def label_total(label: str, value: str = "duration") -> Column:
-    """Sum of ``value`` over rows labelled ``label``: 0 without such rows, NULL if all their values are NULL."""
-    is_label = F.col("activity") == label
-    return F.when(F.count_if(is_label) == 0, F.lit(0).cast("long")).otherwise(F.sum(F.when(is_label, F.col(value))))
+    """Sum of ``value`` over rows labelled ``label``, to which all other rows add 0.
+
+    So a label without known values gives 0 beside rows of other labels, and NULL if there are none.
+    """
+    return F.sum(F.when(F.col("activity") == label, F.col(value)).otherwise(0))
 
 
 def daily_label_totals(

@@ -32,12 +32,9 @@ events AS (
 ),
 totals AS (
     SELECT employee_id, start_date,
-        CASE WHEN count(*) FILTER (WHERE activity = 'In Service') = 0 THEN 0
-             ELSE sum(duration) FILTER (WHERE activity = 'In Service') END AS in_service,
-        CASE WHEN count(*) FILTER (WHERE activity = 'Ready') = 0 THEN 0
-             ELSE sum(duration) FILTER (WHERE activity = 'Ready') END AS ready,
-        CASE WHEN count(*) FILTER (WHERE activity = 'After Call Work') = 0 THEN 0
-             ELSE sum(duration) FILTER (WHERE activity = 'After Call Work') END AS after_call_work
+        sum(CASE WHEN activity = 'In Service' THEN duration ELSE 0 END) AS in_service,
+        sum(CASE WHEN activity = 'Ready' THEN duration ELSE 0 END) AS ready,
+        sum(CASE WHEN activity = 'After Call Work' THEN duration ELSE 0 END) AS after_call_work
     FROM events
     WHERE start_date >= (SELECT d FROM cutoff)
     GROUP BY 1, 2

@@ -94,7 +94,8 @@ def delivery_hours(
     Keeps events whose UTC start date is on or after ``as_of`` minus ``days`` days
     (``as_of`` defaults to the latest start date), so the first local day may be
     partial. Hours are summed seconds / 3600, rounded half up to 2 places; 0.0 when the
-    group has no events that day. Days without any grouped event have no row.
+    group has no known durations that day, but NULL if no other group has events either. Days
+    without any grouped event have no row.
     """
     starts = parsed_activity(activity, newest=False)
     run_date = resolve_as_of(as_of, F.col("start_date"), starts)
@@ -102,9 +103,8 @@ def delivery_hours(
     tagged = tag_work_groups(rostered_rollup(events, employees, roster), groups)
 
     def group_hours(name: str) -> Column:
-        in_group = F.col("group_name") == name
-        hours = round_half_up_ratio(F.sum(F.when(in_group, F.col("seconds"))), F.lit(3600))
-        return F.when(F.count_if(in_group) == 0, F.lit(0.0)).otherwise(hours).alias(hours_column(name))
+        seconds = F.sum(F.when(F.col("group_name") == name, F.col("seconds")).otherwise(0))
+        return round_half_up_ratio(seconds, F.lit(3600)).alias(hours_column(name))
 
     return (
         tagged.groupBy("activity_date")

@@ -37,16 +37,16 @@ tagged AS (
     JOIN pairs p ON p.team_name = r.team_name AND p.activity = r.activity
 )
 SELECT activity_date,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Credit') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Credit') + 3600) // 7200 AS DOUBLE) / 100 END AS credit_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Support') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Support') + 3600) // 7200 AS DOUBLE) / 100 END AS support_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Inbound') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Inbound') + 3600) // 7200 AS DOUBLE) / 100 END AS inbound_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Outbound') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Outbound') + 3600) // 7200 AS DOUBLE) / 100 END AS outbound_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Messaging') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Messaging') + 3600) // 7200 AS DOUBLE) / 100 END AS messaging_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Processing') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Processing') + 3600) // 7200 AS DOUBLE) / 100 END AS processing_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Verification') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Verification') + 3600) // 7200 AS DOUBLE) / 100 END AS verification_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Automation') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Automation') + 3600) // 7200 AS DOUBLE) / 100 END AS automation_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Chat Inbound') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Chat Inbound') + 3600) // 7200 AS DOUBLE) / 100 END AS chat_inbound_hours,
-    CASE WHEN count(*) FILTER (WHERE group_name = 'Chat Messaging') = 0 THEN 0.0 ELSE CAST((200 * sum(duration) FILTER (WHERE group_name = 'Chat Messaging') + 3600) // 7200 AS DOUBLE) / 100 END AS chat_messaging_hours
+    CAST((200 * sum(CASE WHEN group_name = 'Credit' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS credit_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Support' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS support_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Inbound' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS inbound_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Outbound' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS outbound_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Messaging' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS messaging_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Processing' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS processing_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Verification' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS verification_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Automation' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS automation_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Chat Inbound' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS chat_inbound_hours,
+    CAST((200 * sum(CASE WHEN group_name = 'Chat Messaging' THEN duration ELSE 0 END) + 3600) // 7200 AS DOUBLE) / 100 AS chat_messaging_hours
 FROM tagged
 GROUP BY 1
 ORDER BY 1

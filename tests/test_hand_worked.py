@@ -2,8 +2,8 @@
 
 from helpers import d, mapping, rows_of, table, ts
 from shiftlens.plans.activity import late_captures, recapture_changes, top_activity_accounts
-from shiftlens.plans.adherence import team_daily_adherence
-from shiftlens.plans.delivery import activity_group_coverage, tagged_activity, team_delivery_hours
+from shiftlens.plans.adherence import adherence_occupancy, team_daily_adherence
+from shiftlens.plans.delivery import activity_group_coverage, delivery_hours, tagged_activity, team_delivery_hours
 from shiftlens.plans.exports import export_rejects
 from shiftlens.plans.queue import interval_queue_metrics, weekly_volume_change
 from shiftlens.plans.roster import roster_duplicates, roster_gaps, roster_history, unknown_employees
@@ -100,3 +100,18 @@ def test_rejects_name_the_first_unreadable_cell(spark):
     export = table(spark, "report_export", [line(8, "Ann", "ID: 1", None), line(9, "Ready", "soon", None), line(10, "Ready", NOON, ""),
                                             line(11, "Ready", NOON, NOON), line(12, " ", None, None), line(13, "Total", "x", "y")])
     assert sorted(rows_of(export_rejects(export), "row_no", "reason")) == [(9, "start"), (10, "end")]
+
+
+def test_states_and_groups_without_known_durations_total_zero_beside_others(spark):
+    # Day 2 has a state of unknown length beside another, day 3 has nothing else.
+    captures = [(1, "Ready", NOON, None, CAPTURED), (1, "In Service", NOON, 60, CAPTURED), (1, "Ready", "06-03-2025 18:00:00.000", None, CAPTURED)]
+    activity = table(spark, "activity_log", captures)
+    days = table(spark, "adherence", [(1, "A", "B", f"06-0{day}-2025", 1, 1, CAPTURED) for day in (2, 3, 4)])
+    listed = roster(spark, *[("ann", f"2025-06-0{day}", "A") for day in (2, 3, 4)])
+    for dedupe in (False, True):
+        report = adherence_occupancy(days, staff(spark), activity, listed, "2025-06-04", dedupe_activity=dedupe)
+        assert sorted(rows_of(report, "record_date", "in_service", "ready", "after_call_work")) == [
+            (d("2025-06-02"), 60, 0, 0), (d("2025-06-03"), 0, None, 0), (d("2025-06-04"), None, None, None)]
+    groups = table(spark, "activity_groups", [("Credit", ["A"], ["Ready"]), ("Support", ["A"], ["In Service"])])
+    hours = delivery_hours(activity, staff(spark), listed, groups, "2025-06-04", report_groups=["Credit", "Support", "Inbound"])
+    assert [tuple(row) for row in hours.collect()] == [(d("2025-06-02"), 0.0, 0.02, 0.0), (d("2025-06-03"), None, 0.0, 0.0)]
