@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.plans import activity, adherence, attendance, campaigns, delivery, exports, forecast, queue, refresh, roster, schedule
+from shiftlens.plans import activity, adherence, attendance, campaigns, delivery, exports, forecast, organization, queue, refresh, roster, schedule
 from shiftlens.sources import ingest
 from shiftlens.streaming import streams
 
@@ -85,6 +85,10 @@ JOBS: dict[str, Job] = {
     "agent_state_timeline": attendance.agent_state_timeline_job,
     "schedule_changes": schedule.schedule_changes_job,
     "peak_concurrent_calls": queue.peak_concurrent_calls_job,
+    "employee_day_roster": organization.employee_day_roster_job,
+    "organization_adherence": organization.organization_adherence_job,
+    "monthly_delivery_close": organization.monthly_delivery_close_job,
+    "department_utilization": organization.department_utilization_job,
     "forecast_backtest": forecast.forecast_backtest_job,
     "call_volume_forecast": forecast.call_volume_forecast_job,
     "staffing_requirement": forecast.staffing_requirement_job,

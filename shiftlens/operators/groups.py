@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.operators.lookup import MAPPING_BROADCAST_ROWS, broadcast_if_small
-
 
 def work_group_pairs(groups: DataFrame) -> DataFrame:
     """``group_name, team_name, activity``: one row per group, listed team and listed activity.
@@ -20,24 +18,23 @@ def work_group_pairs(groups: DataFrame) -> DataFrame:
     )
 
 
-def tag_work_groups(df: DataFrame, groups: DataFrame, max_rows: int = MAPPING_BROADCAST_ROWS) -> DataFrame:
+def tag_work_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
     """Adds ``group_name`` for every group listing the row's ``(team_name, activity)``.
 
     Rows matching no group drop; a pair listed by two groups counts in both, one that a
-    group lists twice counts once. The flattened configuration is small and broadcast after a size check.
+    group lists twice counts once.
     """
     pairs = work_group_pairs(groups).select(
         "group_name", F.col("team_name").alias("_pair_team"), F.col("activity").alias("_pair_activity")
     ).distinct()
     joined = df.join(
-        broadcast_if_small(pairs, max_rows),
+        pairs,
         (F.col("team_name") == F.col("_pair_team")) & (F.col("activity") == F.col("_pair_activity")),
         "inner",
     )
     return joined.drop("_pair_team", "_pair_activity")
 
 
-def grouped_pair_flags(groups: DataFrame, max_rows: int = MAPPING_BROADCAST_ROWS) -> DataFrame:
+def grouped_pair_flags(groups: DataFrame) -> DataFrame:
     """Distinct ``(team_name, activity)`` pairs that some work group lists, for existence checks."""
-    pairs = work_group_pairs(groups).select("team_name", "activity").distinct()
-    return broadcast_if_small(pairs, max_rows)
+    return work_group_pairs(groups).select("team_name", "activity").distinct()

@@ -86,3 +86,20 @@ def newest_adherence(adherence: DataFrame, date_col: str = "record_date") -> Dat
     ``non_adherence``, then names, NULL lowest, which makes the choice deterministic.
     """
     return latest_record(adherence, ["employee_id", date_col], newest_first(*ADHERENCE_ORDER))
+
+
+def as_of_join(facts: DataFrame, versions: DataFrame, by: str, at: str, since: str, out: str) -> DataFrame:
+    """Adds ``out`` to each fact: the newest version of its ``by`` key that began on or before ``at``.
+
+    ``out`` is a struct of the version's columns without the key, ``since`` among them, and NULL if the
+    key has no such version. ``versions`` has one row per key and ``since``. Both sides are put in
+    order of time together, so nothing is compared in pairs, and every fact stays.
+    """
+    columns = [c for c in versions.columns if c != by]
+    held = versions.select(F.col(by).alias("_by"), F.col(since).alias("_at"), F.struct(*columns).alias("_version"))
+    asked = facts.select(F.col(by).alias("_by"), F.col(at).alias("_at"), F.struct(*facts.columns).alias("_fact"))
+    # A version that begins at the same time comes first.
+    order = Window.partitionBy("_by").orderBy("_at", F.col("_fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.last("_version", ignorenulls=True).over(order)
+    timeline = held.unionByName(asked, allowMissingColumns=True).withColumn(out, newest)
+    return timeline.filter(F.col("_fact").isNotNull()).select("_fact.*", out)

@@ -1,7 +1,8 @@
 """Dimension joins: usernames, daily roster rows and small mapping tables.
 
-A side is broadcast only after a bounded row count proves it small; otherwise the
-join is left to the planner (sort-merge with adaptive skew handling).
+Joins carry no hints: the planner broadcasts a side whose size, known from its files or
+measured while running, is below its threshold, and else sorts and merges with adaptive skew
+handling. So building a report starts no job of its own.
 """
 
 from __future__ import annotations
@@ -13,20 +14,6 @@ from pyspark.sql import functions as F
 
 from shiftlens.operators.latest import canonical_username
 
-# Largest row count broadcast for fixed configuration tables and for the employee directory.
-MAPPING_BROADCAST_ROWS = 100_000
-DIRECTORY_BROADCAST_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAPPING_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a bounded count proves it small, else ``df`` unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def lookup(
     df: DataFrame,
@@ -36,7 +23,6 @@ def lookup(
     value: str,
     out: str,
     default: str | None = "Other",
-    max_rows: int = MAPPING_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds ``out``: ``mapping.value`` where ``mapping.key`` equals ``df.col`` exactly, else ``default``.
 
@@ -46,16 +32,16 @@ def lookup(
     m = mapping.select(F.col(key).alias("_lookup_key"), F.col(value).alias("_lookup_value")).dropDuplicates(
         ["_lookup_key"]
     )
-    joined = df.join(broadcast_if_small(m, max_rows), F.col(col) == F.col("_lookup_key"), "left")
+    joined = df.join(m, F.col(col) == F.col("_lookup_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_lookup_value"), F.lit(default))).drop(
         "_lookup_key", "_lookup_value"
     )
 
 
-def attach_username(df: DataFrame, employees: DataFrame, max_rows: int = DIRECTORY_BROADCAST_ROWS) -> DataFrame:
+def attach_username(df: DataFrame, employees: DataFrame) -> DataFrame:
     """Adds each employee's greatest ``username``; employees absent from the directory drop."""
     users = canonical_username(employees).filter(F.col("username").isNotNull())
-    return df.join(broadcast_if_small(users, max_rows), "employee_id", "inner")
+    return df.join(users, "employee_id", "inner")
 
 
 def enrich_with_roster(

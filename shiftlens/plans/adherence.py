@@ -3,7 +3,7 @@
 The adherence report resolves the newest capture per employee-day with a window,
 totals activity per employee-day *before* any join (a login holding a large share
 of events collapses to one row per day in the partial aggregate), then attaches
-usernames (broadcast after a size check) and the day's roster row.
+usernames and the day's roster row.
 """
 
 from __future__ import annotations

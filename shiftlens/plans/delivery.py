@@ -1,9 +1,8 @@
 """Productive hours delivered per work group, by local (America/Denver) day.
 
 Plan shape: newest capture per event (window on the event key) -> local date ->
-partial aggregate per (employee, local day, activity) -> username (broadcast after a
-size check) -> roster row of that day (shuffle on (email, day), or broadcast when
-small) -> work group pairs (broadcast) -> final aggregate per day. Aggregating before
+partial aggregate per (employee, local day, activity) -> username -> roster
+row of that day -> work group pairs -> final aggregate per day. Aggregating before
 the joins means a login that holds a large share of all events reaches the roster
 join as one row per day and activity, so the join has no hot key.
 """
@@ -19,7 +18,7 @@ from shiftlens.functions.numeric import percent, round_half_up_ratio
 from shiftlens.functions.timeparse import days_back_cutoff, local_date
 from shiftlens.operators.latest import newest_activity_captures
 from shiftlens.operators.groups import grouped_pair_flags, tag_work_groups, work_group_pairs
-from shiftlens.operators.lookup import attach_username, broadcast_if_small, enrich_with_roster
+from shiftlens.operators.lookup import attach_username, enrich_with_roster
 from shiftlens.plans.common import AsOf, parsed_activity, resolve_as_of
 from shiftlens.sources.tables import Tables
 
@@ -55,7 +54,7 @@ def local_events(
     """
     if groups is not None:
         listed = groups.select(F.explode("activities").alias("activity")).distinct()
-        activity = activity.join(broadcast_if_small(listed), "activity", "left_semi")
+        activity = activity.join(listed, "activity", "left_semi")
     events = parsed_activity(activity, newest=False)
     if since is not None:
         events = events.filter(F.col("start_date") >= since)

@@ -22,7 +22,7 @@ from shiftlens.functions.timeparse import (
     week_start,
     weeks_back_cutoff,
 )
-from shiftlens.operators.lookup import broadcast_if_small, lookup
+from shiftlens.operators.lookup import lookup
 from shiftlens.plans.common import AsOf, resolve_as_of
 from shiftlens.sources.tables import Tables
 
@@ -160,7 +160,7 @@ def unmapped_skills(calls: DataFrame, skill_map: DataFrame) -> DataFrame:
     )
     listed = skill_map.select(F.col("skill").alias("_listed")).distinct()
     return (
-        counts.join(broadcast_if_small(listed), F.col("skill") == F.col("_listed"), "left_anti")
+        counts.join(listed, F.col("skill") == F.col("_listed"), "left_anti")
         .select("skill", "calls", "first_call", "last_call")
         .orderBy("skill")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlens.operators.latest import canonical_username
-from shiftlens.operators.lookup import DIRECTORY_BROADCAST_ROWS, broadcast_if_small
 from shiftlens.operators.ordered import consecutive_runs
 from shiftlens.plans.common import parsed_activity
 from shiftlens.sources.schemas import ROSTER_ATTRIBUTES
@@ -25,7 +24,7 @@ def roster_gaps(activity: DataFrame, employees: DataFrame, roster: DataFrame) ->
     """
     daily = parsed_activity(activity).groupBy("employee_id", "start_date").agg(F.count(F.lit(1)).alias("events"))
     users = canonical_username(employees).filter(F.col("username").isNotNull())
-    named = daily.join(broadcast_if_small(users, DIRECTORY_BROADCAST_ROWS), "employee_id")
+    named = daily.join(users, "employee_id")
     listed = roster.select(F.col("email").alias("_email"), F.col("record_date").alias("_day")).distinct()
     missing = named.join(
         listed,
@@ -75,7 +74,7 @@ def unknown_employees(
         counts = tagged if counts is None else counts.unionByName(tagged)
     known = employees.select("employee_id").distinct()
     return (
-        counts.join(broadcast_if_small(known, DIRECTORY_BROADCAST_ROWS), "employee_id", "left_anti")
+        counts.join(known, "employee_id", "left_anti")
         .select("table_name", "employee_id", "rows")
         .orderBy("table_name", "employee_id")
     )

@@ -37,6 +37,7 @@ SCHEMAS: dict[str, str] = {
     "report_export": "source_id STRING, row_no BIGINT, " + ", ".join(f"{c} STRING" for c in EXPORT_CELLS),
     "activity_groups": "group_name STRING, team_names ARRAY<STRING>, activities ARRAY<STRING>",
     "activity_map": "activity STRING, category STRING",
+    "team_departments": "team_name STRING, department STRING",
     "skill_map": "skill STRING, department STRING",
     "outcome_map": "termination_code STRING, termination_bucket STRING",
 }

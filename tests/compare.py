@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "employee_info", "operations_info", "agent_info", "adherence", "activity_log", "planned_activity",
-    "call_center_logs", "call_results", "report_export", "activity_groups", "activity_map", "skill_map", "outcome_map",
+    "call_center_logs", "call_results", "report_export", "activity_groups", "activity_map", "team_departments", "skill_map", "outcome_map",
 ]
 
 
