@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.plans import activity, adherence, attendance, campaigns, delivery, exports, forecast, organization, queue, refresh, roster, schedule
+from shiftlens.plans import activity, adherence, attendance, campaigns, daily_summaries, delivery, exports, forecast, organization, queue, refresh, roster, schedule
 from shiftlens.sources import ingest
-from shiftlens.streaming import streams
+from shiftlens.streaming import streams, work_sessions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,6 +85,11 @@ JOBS: dict[str, Job] = {
     "agent_state_timeline": attendance.agent_state_timeline_job,
     "schedule_changes": schedule.schedule_changes_job,
     "peak_concurrent_calls": queue.peak_concurrent_calls_job,
+    "planned_actual_pairs": attendance.planned_actual_pairs_job,
+    "unusual_weeks": queue.unusual_weeks_job,
+    "roster_login_matches": organization.roster_login_matches_job,
+    "rolling_month_metrics": daily_summaries.rolling_month_metrics_job,
+    "stream_work_sessions": work_sessions.stream_work_sessions,
     "employee_day_roster": organization.employee_day_roster_job,
     "organization_adherence": organization.organization_adherence_job,
     "monthly_delivery_close": organization.monthly_delivery_close_job,

@@ -98,6 +98,33 @@ def split_duration(
     return out.drop("_span_end", "_ks", "_ke", "_k")
 
 
+def overlapping_pairs(left: DataFrame, right: DataFrame, by: str, bin_width: int) -> DataFrame:
+    """Each ``left`` span with every ``right`` span of the same ``by`` that shares time with it, as structs ``left`` and ``right``.
+
+    Spans run from ``lo`` to ``hi``, whole numbers. They meet in bins of ``bin_width``, so that a key with
+    very many spans is spread over time, and a pair counts only in the first bin that both reach.
+    A left span without a partner stays once, with a NULL ``right``. Left rows must be distinct.
+    """
+
+    def binned(spans: DataFrame, name: str) -> DataFrame:
+        first, last = F.expr(f"CAST(floor(lo / {bin_width}D) AS BIGINT)"), F.expr(f"CAST(floor((hi - 1) / {bin_width}D) AS BIGINT)")
+        wide = spans.filter(F.col("hi") > F.col("lo"))
+        return wide.select(F.col(by).alias(f"_{name}_by"), F.explode(F.sequence(first, last)).alias(f"_{name}_bin"), F.struct(*spans.columns).alias(name))
+
+    begin = F.greatest("left.lo", "right.lo")
+    meets = (
+        (F.col("_left_by") == F.col("_right_by"))
+        & (F.col("_left_bin") == F.col("_right_bin"))
+        & (begin < F.least("left.hi", "right.hi"))
+        & (F.floor(begin / F.lit(float(bin_width))) == F.col("_left_bin"))
+    )
+    met = binned(left, "left").join(binned(right, "right"), meets, "left")
+    # Bins without a partner give way to those with one; else the first of them stands for the span.
+    order = Window.partitionBy("left").orderBy(F.col("right").isNull(), "_left_bin")
+    place = F.row_number().over(order)
+    return met.withColumn("_place", place).filter(F.col("right").isNotNull() | (F.col("_place") == 1)).select("left", "right")
+
+
 def covered_time(spans: DataFrame, keys: Sequence[str], start: str, end: str, out: str) -> DataFrame:
     """``keys, out``: how much time at least one span of each key covers, overlaps counted once.
 

@@ -14,7 +14,7 @@ from shiftlens.functions.intervals import interval_start, interval_width_micros
 from shiftlens.functions.numeric import percent
 from shiftlens.functions.timeparse import MICROS_PER_SECOND, epoch_micros, epoch_start, local_date, week_start
 from shiftlens.operators.groups import grouped_pair_flags
-from shiftlens.operators.intervals import covered_time
+from shiftlens.operators.intervals import covered_time, overlapping_pairs
 from shiftlens.operators.latest import canonical_username
 from shiftlens.operators.lookup import attach_username, lookup
 from shiftlens.plans.adherence import adherence_percentage, occupancy_percentage
@@ -98,6 +98,43 @@ def schedule_adherence_intervals(
     )
 
 
+def planned_actual_pairs(planned: DataFrame, activity: DataFrame, activity_map: DataFrame) -> DataFrame:
+    """Each scheduled segment with every activity that ran during it, and whether that was as planned.
+
+    ``followed`` compares the common categories. A segment without any activity gives one row. Events
+    that overlap each other each give theirs.
+    """
+    begins = epoch_micros("start")
+    events = parsed_activity(activity).select(
+        "employee_id", "activity", "start_time", begins.alias("lo"), (begins + F.col("duration") * MICROS_PER_SECOND).alias("hi")
+    )
+    segments = scheduled_work(planned).select(
+        "employee_id", "activity", "start_time", "end_time", epoch_micros("start_time").alias("lo"), epoch_micros("end_time").alias("hi")
+    )
+
+    def with_category(spans: DataFrame) -> DataFrame:
+        named = lookup(spans, "activity", activity_map, "activity", "category", "_listed", default=None)
+        return named.withColumn("category", F.coalesce("_listed", "activity")).drop("_listed")
+
+    pairs = overlapping_pairs(with_category(segments.distinct()), with_category(events), "employee_id", MICROS_PER_HOUR)
+    shared = F.least("left.hi", "right.hi") - F.greatest("left.lo", "right.lo")
+    return pairs.select(
+        F.col("left.employee_id").alias("employee_id"),
+        F.col("left.activity").alias("planned_activity"),
+        F.col("left.start_time").alias("planned_start"),
+        F.col("left.end_time").alias("planned_end"),
+        F.col("right.activity").alias("activity"),
+        F.col("right.start_time").alias("start_time"),
+        F.when(F.col("right").isNull(), 0.0).otherwise(shared / F.lit(float(MICROS_PER_SECOND))).alias("overlap_seconds"),
+        F.coalesce(F.col("left.category") == F.col("right.category"), F.lit(False)).alias("followed"),
+    )
+
+
+def planned_actual_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return planned_actual_pairs(t.planned_activity, t.activity_log, t.activity_map)
+
+
 def _daily_teams(roster: DataFrame) -> DataFrame:
     """``username, day, team_name``: each team that the roster lists for a person's day, once."""
     return roster.select(F.col("email").alias("username"), F.col("record_date").alias("day"), "team_name").distinct()

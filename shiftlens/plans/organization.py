@@ -6,7 +6,7 @@ snapshot on or before the day holds, and emails match logins whatever their case
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import ColumnOrName, as_column
@@ -15,6 +15,7 @@ from shiftlens.functions.timeparse import local_date, month_start, parse_month_f
 from shiftlens.operators.groups import grouped_pair_flags, tag_work_groups
 from shiftlens.operators.latest import as_of_join
 from shiftlens.operators.lookup import attach_username, enrich_with_roster
+from shiftlens.operators.similar import close_pairs
 from shiftlens.plans.adherence import adherence_percentage
 from shiftlens.plans.delivery import LOCAL_ZONE, daily_activity_rollup, local_events
 from shiftlens.plans.queue import with_department
@@ -174,6 +175,41 @@ def department_utilization(
     )
 
 
+def roster_login_matches(employees: DataFrame, *rosters: DataFrame) -> DataFrame:
+    """The directory logins closest to each roster email that equals none exactly.
+
+    Emails and logins are compared in lower case and without spaces around them, and at most two
+    typing errors apart. All logins at the smallest distance are proposed; ``ambiguous`` tells that they
+    belong to several employees. An email without a proposal keeps one row.
+    """
+    emails = rosters[0].select("email")
+    for other in rosters[1:]:
+        emails = emails.unionByName(other.select("email"))
+    logins = employees.select("employee_id", "username").distinct()
+    unknown = emails.groupBy("email").agg(F.count("*").alias("roster_rows"))
+    unknown = unknown.join(logins, F.col("email") == F.col("username"), "left_anti").withColumn("_email", login_key("email"))
+    keyed = logins.withColumn("_login", login_key("username"))
+    same = unknown.join(keyed, F.col("_email") == F.col("_login"), "left_semi")
+    # Only emails without a login that differs in case or spaces alone are searched for errors.
+    searched = unknown.join(keyed, F.col("_email") == F.col("_login"), "left_anti")
+    pairs = close_pairs(searched, keyed, "_email", "_login")
+    exact = same.select("_email", F.col("_email").alias("_login"), F.lit(0).alias("distance")).distinct()
+    closest = Window.partitionBy("_email")
+    nearest = exact.unionByName(pairs).withColumn("_least", F.min("distance").over(closest)).filter("distance = _least")
+    proposed = nearest.join(keyed, "_login").groupBy("_email", "username", "distance").agg(
+        F.min("employee_id").alias("_first"), F.max("employee_id").alias("_last")
+    )
+    found = unknown.join(proposed, "_email", "left")
+    email = Window.partitionBy("email")
+    several = F.min("_first").over(email) != F.max("_last").over(email)
+    return found.select("email", "username", "distance", "roster_rows", F.coalesce(several, F.lit(False)).alias("ambiguous"))
+
+
+def roster_login_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return roster_login_matches(t.employee_info, t.operations_info, t.agent_info)
+
+
 def employee_day_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return employee_day_roster(t.adherence, t.activity_log, t.employee_info, t.operations_info)

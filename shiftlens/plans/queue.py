@@ -296,3 +296,50 @@ def peak_concurrent_calls(calls: DataFrame, skill_map: DataFrame) -> DataFrame:
 def peak_concurrent_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return peak_concurrent_calls(t.call_center_logs, t.skill_map)
+
+
+def _middle(values: Column) -> Column:
+    """Median of an array of numbers, the mean of the middle two if their number is even."""
+    ordered, size = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def unusual_weeks(
+    calls: DataFrame, skill_map: DataFrame, weeks: int = 8, least_weeks: int = 4, spreads: float = 4.5
+) -> DataFrame:
+    """Calls and mean handle time per department and week, and whether they left their usual range.
+
+    The usual range is the median of the ``weeks`` weeks before, give or take ``spreads`` times the median
+    distance from it, so that single odd weeks don't widen it. It takes ``least_weeks`` known values.
+    The table's first and last week are incomplete and don't count.
+    """
+    times = with_department(calls, skill_map).groupBy("department", week_start("call_timestamp").alias("week_start")).agg(
+        F.avg("handle_time").alias("avg_handle_time")
+    )
+    ends = [calls.select(week_start(end("call_timestamp"))).scalar() for end in (F.min, F.max)]
+    complete = ~F.col("week_start").isin(*ends)
+    filled = weekly_volume_change(calls, skill_map).join(times, ["department", "week_start"], "left")
+    metrics = F.create_map(
+        F.lit("calls"), F.col("calls").cast("double"), F.lit("avg_handle_time"), F.col("avg_handle_time")
+    )
+    values = filled.filter(complete).select("department", "week_start", F.explode(metrics).alias("metric", "value"))
+    # Every department has all weeks from its first to its last, so rows before are calendar weeks before.
+    before = Window.partitionBy("department", "metric").orderBy("week_start").rowsBetween(-weeks, -1)
+    known = values.withColumn("_before", F.collect_list("value").over(before))
+    enough = F.size("_before") >= least_weeks
+    based = known.withColumn("baseline", F.when(enough, _middle(F.col("_before"))))
+    distances = F.transform("_before", lambda value: F.abs(value - F.col("baseline")))
+    return based.withColumn("spread", F.when(enough, _middle(distances))).select(
+        "department",
+        "week_start",
+        "metric",
+        "value",
+        "baseline",
+        "spread",
+        (F.abs(F.col("value") - F.col("baseline")) > spreads * F.col("spread")).alias("unusual"),
+    )
+
+
+def unusual_weeks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return unusual_weeks(t.call_center_logs, t.skill_map)
