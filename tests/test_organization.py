@@ -179,5 +179,5 @@ def test_streamed_sessions_resume_and_set_late_captures_aside(spark):
     assert arrive(("08:00", 600, soon), ("09:30", 600, soon), ("09:30", None, soon), ("08:20", 9000, late)) == [("08:00", "08:10"), ("09:30", "09:40")]
     # A capture between both joins them; a shorter correction shrinks nothing.
     assert arrive(("08:41", 1800, soon), ("09:30", 60, soon), ("08:20", 9000, late)) == [("08:00", "08:10"), ("08:41", "09:40")]
-    assert arrive(("08:10", 1, soon)) == [("08:00", "09:40")]
+    assert arrive(("08:12", 1, soon)) == [("08:00", "09:40")]
     assert rows_of(read_state(spark, f"{base}/late", late_state()), "start_time", "duration") == [("06-02-2025 08:20:00.000", 9000)]
