@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shiftlens.llm import decontamination as module
@@ -40,8 +41,11 @@ def test_index_finds_every_occurrence():
         assert sorted(index.locate(np.arange(low, high))) == expected
 
 
-def test_hits_match_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("part_bytes, searched", [(1 << 20, 1 << 16), (300, 7)])
+def test_hits_match_a_plain_search(spark, monkeypatch, part_bytes, searched):
     monkeypatch.setattr(module, "_SHARD_BYTES", 3000)
+    monkeypatch.setattr(module, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(module, "_SEARCHED_WINDOWS", searched)
     chance = random.Random(1)
     vocabulary = ["alpha", "Beta", "gamma", "élan", "x1", "9", "ça"]
     items = [(i, " ".join(chance.choices(vocabulary, k=size))) for i, size in enumerate([40, 13, 12, 5, 30, 20, 0])]
