@@ -25,8 +25,6 @@ from shiftlens.sources.tables import read_table
 
 #: A branch is removed below this importance, which runs from 0 (the same on all pages) to 1 (always new).
 MIN_IMPORTANCE = 0.3
-#: Differing pages of a host that must have a branch before its importance counts.
-MIN_PAGES = 5
 
 #: Elements that never hold the article.
 _FURNITURE = frozenset(
@@ -51,7 +49,9 @@ _UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 @dataclass
 class _Branch:
-    path: str
+    #: Hash of the elements and classes that lead to the branch.
+    path: int
+    tag: str
     parent: int
     is_furniture: bool
     in_article: bool
@@ -63,7 +63,7 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.branches = [_Branch("", 0, False, False)]
+        self.branches = [_Branch(0, "", 0, False, False)]
         self.blocks: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
         self._line: list[str] = []
@@ -95,8 +95,8 @@ class _Page(HTMLParser):
             is_furniture = True
         in_article = around.in_article or tag in ("article", "main")
         around.content.append(tag)
-        path = f"{around.path}/{tag}.{named.get('class') or ''}"
-        self.branches.append(_Branch(path, parent, around.is_furniture or is_furniture, in_article))
+        path = _hash(f"{around.path}/{tag}.{named.get('class') or ''}")
+        self.branches.append(_Branch(path, tag, parent, around.is_furniture or is_furniture, in_article))
         self._open.append((tag, len(self.branches) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -129,6 +129,7 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     """Merge the pages of each host (``host``, ``html``) and list the branches to remove (``host``, ``branches``).
 
     Exact copies of a page count once, so that a page copied many times doesn't look like furniture.
+    Two differing pages are enough to compare; a branch that only one page has is new and stays.
     The table has one row per host that has such branches.
     """
     styles = pages.select("host", "html").mapInPandas(_styles, "host string, branch long, style long, page long")
@@ -136,7 +137,7 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     totals = F.sum("n").alias("m"), F.sum(F.col("n") * F.log2("n")).alias("s")
     # The entropy of the styles with the number of pages as base: log m - sum(n log n) / m, over log m.
     importance = 1 - F.col("s") / F.col("m") / F.log2("m")
-    nodes = seen.groupBy("host", "branch").agg(*totals).where((F.col("m") >= MIN_PAGES) & (importance < MIN_IMPORTANCE))
+    nodes = seen.groupBy("host", "branch").agg(*totals).where((F.col("m") > 1) & (importance < MIN_IMPORTANCE))
     return nodes.groupBy("host").agg(F.collect_set("branch").alias("branches"))
 
 
@@ -168,8 +169,8 @@ def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
-def _branch_id(path: str) -> int:
-    return xxh64_intdigest(path.encode("utf-8", "replace")) >> 1
+def _hash(text: str) -> int:
+    return xxh64_intdigest(text.encode("utf-8", "replace")) >> 1
 
 
 def _styles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,13 +179,13 @@ def _styles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
             page = _Page(html)
-            whole = xxh64_intdigest(html.encode("utf-8", "replace")) >> 1
+            whole = _hash(html)
             # Branches come before those inside them, so a walk from the last gathers all content.
             for branch in reversed(page.branches[1:]):
-                style = xxh64_intdigest("\n".join(branch.content).encode("utf-8", "replace")) >> 1
+                style = _hash("\n".join(branch.content))
                 page.branches[branch.parent].content.append(str(style))
                 if not branch.is_furniture:
-                    rows.append((host, _branch_id(branch.path), style, whole))
+                    rows.append((host, branch.path, style, whole))
         yield pd.DataFrame(rows, columns=["host", "branch", "style", "page"])
 
 
@@ -193,8 +194,7 @@ def _main_text(html: str, unimportant: list[int]) -> str:
     has_article = any(branch.in_article and not branch.is_furniture for branch in page.branches)
     noisy = []
     for branch in page.branches:
-        tag = branch.path.rpartition("/")[2].partition(".")[0]
-        fixed = tag in ("", "html", "body", "article", "main")
-        noisy.append(bool(removed) and (noisy[branch.parent] if noisy else False) or not fixed and _branch_id(branch.path) in removed)
+        fixed = branch.tag in ("", "html", "body", "article", "main")
+        noisy.append(bool(removed) and (noisy[branch.parent] if noisy else False) or not fixed and branch.path in removed)
     named = [(i, text) for i, text in page.blocks if not page.branches[i].is_furniture and (page.branches[i].in_article or not has_article)]
     return "\n".join([text for i, text in named if not noisy[i]] or [text for _, text in named])

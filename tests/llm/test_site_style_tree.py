@@ -1,6 +1,8 @@
 """Main text of pages made up for the test, from sites with and without telling markup."""
 
-from shiftlens.llm.site_style_tree import with_main_text
+import tracemalloc
+
+from shiftlens.llm.site_style_tree import _main_text, with_main_text
 
 
 def texts(spark, pages):
@@ -31,3 +33,17 @@ def test_branches_alike_on_most_pages_go(spark):
     assert {i: found[i] for i in range(40)} == {i: f"Story {i} goes here" for i in range(40)}
     # Forty copies of one page say nothing about what the site repeats.
     assert {found[100 + i] for i in range(40)} == {"Shop and save 0\nStory 0 goes here\nFollow us"}
+
+
+def test_two_pages_are_enough_and_articles_lose_repeated_branches(spark):
+    page = "<main><h1>Story {0}</h1><p>Same first line</p><div class=q>Read {0}</div><div class=y>Follow us</div></main><div>Jobs</div>"
+    found = texts(spark, [(i, "https://small.example/", page.format(i), 0) for i in range(2)] + [(9, "https://one.example/", page.format(9), 0)])
+    assert found == {**{i: f"Story {i}\nSame first line\nRead {i}" for i in range(2)}, 9: "Story 9\nSame first line\nRead 9\nFollow us"}
+
+
+def test_memory_grows_with_the_depth_of_a_page_not_its_square():
+    html = "<div class=layer>" * 50_000 + "<p>Inside</p>"
+    tracemalloc.start()
+    assert _main_text(html, []) == "Inside"
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
