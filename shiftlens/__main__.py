@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--campaign-rule", dest="campaign_rules", action="append", type=campaign_rule, metavar="PATTERN=GROUP",
         help="campaign group by LIKE pattern; repeat it, the first match counts",
     )
+    job.add_argument("--settings", help="settings file of a backfill, see plans/report_backfill.json")
     job.add_argument("--folder", help="where a writing job keeps its tables and progress, to go on from there")
     return parser
 

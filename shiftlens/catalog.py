@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.plans import activity, adherence, attendance, campaigns, daily_summaries, delivery, exports, forecast, organization, queue, refresh, roster, schedule
+from shiftlens.plans import activity, adherence, attendance, backfill, campaigns, daily_summaries, delivery, exports, forecast, organization, queue, refresh, roster, schedule, staffing
 from shiftlens.sources import ingest
 from shiftlens.streaming import streams, work_sessions
 
@@ -90,6 +90,8 @@ JOBS: dict[str, Job] = {
     "roster_login_matches": organization.roster_login_matches_job,
     "rolling_month_metrics": daily_summaries.rolling_month_metrics_job,
     "stream_work_sessions": work_sessions.stream_work_sessions,
+    "staffing_gap": staffing.staffing_gap_job,
+    "report_backfill": backfill.report_backfill,
     "employee_day_roster": organization.employee_day_roster_job,
     "organization_adherence": organization.organization_adherence_job,
     "monthly_delivery_close": organization.monthly_delivery_close_job,

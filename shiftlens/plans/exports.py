@@ -121,13 +121,15 @@ def export_rejects(
     )
 
 
-def interval_report(export: DataFrame, minutes: int = 15, keep_empty: bool = True) -> DataFrame:
+def interval_report(
+    export: DataFrame, minutes: int = 15, keep_empty: bool = True, skip_rows: int = HEADER_ROWS
+) -> DataFrame:
     """One row per detail record and interval piece, with agent name and calendar labels.
 
     Labels come from each piece's own start, so pieces after midnight carry the next
-    date. ``keep_empty=False`` drops zero-length pieces.
+    date. ``keep_empty=False`` drops zero-length pieces. The first ``skip_rows`` rows of each source are its preamble.
     """
-    details = export_detail_rows(export)
+    details = export_detail_rows(export, skip_rows)
     pieces = split_into_intervals(details, "start_time", "end_time", minutes, keep_empty)
     index = interval_index("piece_start", minutes)
     return pieces.select(

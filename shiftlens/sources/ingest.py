@@ -2,12 +2,13 @@
 
 Each loader applies the declared input schema, routes rows whose key text cannot be
 read to a quarantine table unchanged, collapses exact repeated rows and writes the
-rest as Parquet partitioned by a date. Reruns replace earlier output; roster loads
-replace only the days they contain, so days can be loaded in any batches.
+rest as a table kept by day (``sources.versions``). A rerun replaces the table and a roster load
+the days it contains, both in one step at the end: a load that stops halfway leaves the old table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,18 +18,19 @@ from pyspark.sql.types import StructType
 from shiftlens.functions.timeparse import parse_iso_date, parse_month_first_date, parse_timestamp, week_start
 from shiftlens.operators.lookup import lookup
 from shiftlens.sources.schemas import SCHEMAS, schema_of
-from shiftlens.sources.sinks import distinct_partitioned, write_partitioned
 from shiftlens.sources.tables import Tables
+from shiftlens.sources.versions import read_days, replace_days, replace_table
 from shiftlens.sources.workspace import run_dir
 
 
 @dataclass(frozen=True)
 class IngestResult:
-    """Locations written by one load."""
+    """What one load wrote: a table kept by ``day``, and a folder of its own for the rows it rejected."""
 
     table: str
     quarantine: str | None
     schema: StructType
+    day: str
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -59,12 +61,12 @@ def _load(
     raw_cols = [f.name for f in schema_of(name).fields]
     derived = [c for c, _ in derive]
     staged = good.select(*raw_cols, *[expr.alias(f"_d_{c}") for c, expr in derive])
-    deduped = distinct_partitioned(staged, f"_d_{partition_col}")
-    final = deduped.select(*[F.col(f"_d_{c}").alias(c) if c in derived else F.col(c) for c in keep])
-    write_partitioned(final, out, partition_col)
+    final = staged.dropDuplicates().select(*[F.col(f"_d_{c}").alias(c) if c in derived else F.col(c) for c in keep])
     if quarantine is not None:
-        bad.write.mode("overwrite").parquet(quarantine)
-    return IngestResult(out, quarantine, final.schema)
+        quarantine = f"{quarantine}/{uuid.uuid4().hex}"
+        bad.write.parquet(quarantine)
+    replace_table(final, out, partition_col)
+    return IngestResult(out, quarantine, final.schema, partition_col)
 
 
 def ingest_activity_log(raw: DataFrame, out: str, quarantine: str) -> IngestResult:
@@ -132,22 +134,23 @@ def ingest_call_center_logs(raw: DataFrame, skill_map: DataFrame, out: str) -> I
     conformed = conform(raw, "call_center_logs").withColumn("week_start", week_start("call_timestamp"))
     with_dept = lookup(conformed, "skill", skill_map, "skill", "department", "department", "Other")
     cols = [f.name for f in schema_of("call_center_logs").fields] + ["week_start", "department"]
-    final = distinct_partitioned(with_dept.select(*cols), "week_start")
-    write_partitioned(final, out, "week_start")
-    return IngestResult(out, None, final.schema)
+    final = with_dept.select(*cols).dropDuplicates()
+    replace_table(final, out, "week_start")
+    return IngestResult(out, None, final.schema, "week_start")
 
 
 def load_roster_snapshots(raw: DataFrame, out: str) -> IngestResult:
     """Distinct roster rows, partitioned by ``record_date``; a reload replaces only its days."""
-    conformed = conform(raw, "operations_info")
-    deduped = distinct_partitioned(conformed, "record_date")
-    write_partitioned(deduped, out, "record_date", dynamic=True)
-    return IngestResult(out, None, deduped.schema)
+    rows = conform(raw, "operations_info").dropDuplicates()
+    # The calendar bounds how many days there are.
+    days = [row[0] for row in rows.select("record_date").distinct().collect()]
+    replace_days(rows, out, "record_date", days)
+    return IngestResult(out, None, rows.schema, "record_date")
 
 
 def read_ingested(spark: SparkSession, loaded: IngestResult, columns: list[str]) -> DataFrame:
     """Reads a table written by a loader with its columns in ``columns`` order; a load without valid rows is empty."""
-    return spark.read.schema(loaded.schema).parquet(loaded.table).select(*columns)
+    return read_days(spark, loaded.table, loaded.day).select(*columns)
 
 
 # Jobs: load the input tables under ``tables_dir`` into new folders of the shared work folder.

@@ -35,15 +35,6 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: boo
     writer.partitionBy(partition_col).parquet(path)
 
 
-def distinct_partitioned(df: DataFrame, partition_col: str) -> DataFrame:
-    """Exact duplicate rows collapsed, then rebalanced on ``partition_col`` for a partitioned write.
-
-    The duplicate removal combines copies inside each map task before its shuffle, so a
-    row repeated millions of times crosses the network a few times, not millions.
-    """
-    return rebalance_for_write(df.dropDuplicates(), partition_col)
-
-
 def write_csv_per_group(df: DataFrame, path: str, group_col: str, order: Sequence[Column | str]) -> None:
     """One headed CSV file per value of ``group_col`` (in folder ``<group_col>_file=<value>``), rows in ``order``.
 

@@ -55,6 +55,17 @@ def replace_days(df: DataFrame, path: str, day: str, days: Sequence[date | None]
     publish_version(df.sparkSession, path, write_version(df, path, day), days, df.schema)
 
 
+def replace_table(df: DataFrame, path: str, day: str) -> None:
+    """Replaces the whole table at ``path`` by the rows of ``df``, all at once."""
+    spark = df.sparkSession
+    version, commits = write_version(df, path, day), _commits(spark, path)
+    written = spark.read.schema(df.schema).parquet(f"{path}/data/table_version={version}")
+    days = {row[0] for row in written.select(day).distinct().collect()}
+    if commits is not None:
+        days |= {row[0] for row in commits.select(F.explode("days")).distinct().collect()}
+    publish_version(spark, path, version, list(days), df.schema)
+
+
 def read_days(spark: SparkSession, path: str, day: str, days: Sequence[date | None] | None = None) -> DataFrame | None:
     """The table's rows, of ``days`` only if given; None if nothing was ever published.
 

@@ -7,7 +7,7 @@ import pytest
 from helpers import plan_text
 from shiftlens.catalog import JOBS
 
-WRITING = ("ingest_", "upsert_", "stream_", "load_", "write_", "refresh_")
+WRITING = ("ingest_", "upsert_", "stream_", "load_", "write_", "refresh_", "report_backfill", "rolling_")
 REPORTS = sorted(n for n in JOBS if not n.startswith(WRITING))
 
 

@@ -6,9 +6,11 @@ import os
 import uuid
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import d, table, ts
+from shiftlens.sources import versions
 from shiftlens.sources.exports import read_report_export
 from shiftlens.sources.ingest import ingest_activity_log, ingest_adherence, load_roster_snapshots, read_ingested
 from shiftlens.sources.sinks import write_csv_per_group
@@ -36,6 +38,25 @@ def test_csv_exports_keep_line_order_cells_and_white_space(spark):
     assert (out[4]["c0"], out[4]["c1"], out[4]["c12"]) == ("only", "line", None)
 
 
+def test_large_exports_are_read_in_ranges(spark):
+    folder = local_path(run_dir(spark, "csv-ranges"))
+    os.makedirs(folder)
+    for name, end in (("a.csv", "\r\n"), ("b.csv", "\n")):
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("".join(f"{i},{'x' * (i % 97)}{end}" for i in range(1, 5001)))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "4096")
+        out = read_report_export(spark, folder)
+        wrong = out.filter((F.col("row_no") != F.col("c0").cast("long")) | (F.length("c1") != F.col("row_no") % 97))
+        assert spark.read.text(folder).rdd.getNumPartitions() > 50
+        assert (out.count(), wrong.filter("c1 is not null").count()) == (10_000, 0)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_ingest_quarantines_unreadable_starts_and_collapses_repeats(spark):
     base = run_dir(spark, "ingest-test")
     rows = [
@@ -45,12 +66,30 @@ def test_ingest_quarantines_unreadable_starts_and_collapses_repeats(spark):
         (2, None, "n/a", None, ts("2025-06-02 11:00:00")),
     ]
     result = ingest_activity_log(table(spark, "activity_log", rows), f"{base}/table", f"{base}/bad")
-    clean = spark.read.parquet(result.table)
+    clean = read_ingested(spark, result, ["start_time", "duration"])
     assert clean.count() == 2
     assert clean.select("start_time").distinct().first()[0] == datetime(2025, 6, 2, 10, 0)
     assert [r["start_time"] for r in spark.read.parquet(result.quarantine).collect()] == ["n/a"]
-    ingest_activity_log(table(spark, "activity_log", rows), f"{base}/table", f"{base}/bad")
-    assert spark.read.parquet(result.table).count() == 2
+    later = (1, "Ready", "06-05-2025 10:00:00.000", 60, ts("2025-06-05 11:00:00"))
+    again = ingest_activity_log(table(spark, "activity_log", [rows[0], later]), f"{base}/table", f"{base}/bad")
+    assert read_ingested(spark, again, ["start_time"]).count() == 2
+    # Days that a rerun has no rows for are empty.
+    last = ingest_activity_log(table(spark, "activity_log", [later]), f"{base}/table", f"{base}/bad")
+    assert [row[0] for row in read_ingested(spark, last, ["start_date"]).collect()] == [d("2025-06-05")]
+
+
+def test_a_stopped_load_keeps_the_old_table(spark, monkeypatch):
+    base = run_dir(spark, "ingest-stop")
+    row = (1, "Ready", "06-02-2025 10:00:00.000", 60, ts("2025-06-02 11:00:00"))
+    loaded = ingest_activity_log(table(spark, "activity_log", [row]), f"{base}/table", f"{base}/bad")
+
+    def stop(*given):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(versions, "publish_version", stop)
+    with pytest.raises(KeyboardInterrupt):
+        ingest_activity_log(table(spark, "activity_log", [(2, *row[1:])]), f"{base}/table", f"{base}/bad")
+    assert [r[0] for r in read_ingested(spark, loaded, ["employee_id"]).collect()] == [1]
 
 
 def test_roster_reload_replaces_only_its_days(spark):
@@ -59,8 +98,8 @@ def test_roster_reload_replaces_only_its_days(spark):
     day2 = ("a@example.com", d("2025-06-02"), "S", "Team_A1", "X", "Co", "Active", "Agent")
     load_roster_snapshots(table(spark, "operations_info", [day1, day2, day2]), out)
     moved = ("a@example.com", d("2025-06-02"), "S", "Team_B1", "X", "Co", "Active", "Agent")
-    load_roster_snapshots(table(spark, "operations_info", [moved]), out)
-    rows = sorted((r["record_date"], r["team_name"]) for r in spark.read.parquet(out).collect())
+    loaded = load_roster_snapshots(table(spark, "operations_info", [moved]), out)
+    rows = sorted(map(tuple, read_ingested(spark, loaded, ["record_date", "team_name"]).collect()))
     assert rows == [(d("2025-06-01"), "Team_A1"), (d("2025-06-02"), "Team_B1")]
 
 
@@ -102,7 +141,7 @@ def test_work_folder_comes_from_the_session(spark):
 
 
 def test_deduplicated_write_combines_copies_before_the_shuffle_and_rebalances_by_value(spark):
-    from shiftlens.sources.sinks import distinct_partitioned, write_partitioned
+    from shiftlens.sources.sinks import rebalance_for_write, write_partitioned
 
     # One row repeated many times and one day holding most rows, next to small days.
     hot = [(d("2025-06-01"), 1, "x")] * 500
@@ -110,7 +149,7 @@ def test_deduplicated_write_combines_copies_before_the_shuffle_and_rebalances_by
     quiet_days = [(d(f"2025-06-{day:02d}"), i % 3, None) for day in range(2, 9) for i in range(5)]
     rows = hot + busy_day + quiet_days
     df = spark.createDataFrame(rows, "day DATE, n INT, tag STRING")
-    out = distinct_partitioned(df, "day")
+    out = rebalance_for_write(df.dropDuplicates(), "day")
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
         out.explain(mode="formatted")
