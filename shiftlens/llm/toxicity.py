@@ -4,6 +4,9 @@ Categories are predicted one after the other by linear models over the words tha
 model also sees the probabilities of the categories before it. It is fitted on probabilities that
 came from models which had not seen the row, so it learns to trust them as far as they hold on new
 texts.
+
+Labels only tell toxic texts from others. The categories are therefore learned as well: toxic texts
+fall into kinds by the telling words that they have in common.
 """
 
 from __future__ import annotations
@@ -25,16 +28,15 @@ MAX_TRAINING_DOCUMENTS = 6000
 #: One in FOLDS documents is held out of training, to measure the chain on.
 FOLDS, HELD_OUT_FOLD = 3, 1
 
-#: Labels only tell toxic documents from others. Within the toxic ones these words tell the category.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "loser", "clown", "scum", "fool"),
-    "contempt": ("stupid", "pathetic", "worthless", "disgusting", "trash", "garbage"),
-}
+#: Kinds of toxic texts that are told apart.
+KINDS = ("kind_1", "kind_2")
 #: The last category is the label itself.
 OVERALL = "toxic"
 
 _BITS = 20
 _MAX_WORDS = 400
+#: Words, most telling first, by which toxic texts are divided into kinds.
+_KIND_WORDS = 150
 #: Besides whole words, their beginnings of so many bytes count, as inflected and joined words share them.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -78,9 +80,7 @@ class ClassifierChain:
 
 def fit_chain(texts: list[str], labels: dict[str, np.ndarray], folds: int = 4) -> ClassifierChain:
     """Fit one model per category in the given order; ``labels`` has a 0 or 1 for each text."""
-    pairs = [_distinct_words(chunk)[1] for text in texts for chunk in text_chunks(pa.array([text], pa.string()))]
-    rows = np.repeat(np.arange(len(texts)), [len(own) for own in pairs])
-    features = np.concatenate(pairs or [np.zeros(0, np.int64)])
+    rows, features = _all_words(texts)
     fold = np.arange(len(texts)) % folds
     earlier, links = np.zeros((len(texts), 0)), []
     for label in labels.values():
@@ -94,6 +94,41 @@ def fit_chain(texts: list[str], labels: dict[str, np.ndarray], folds: int = 4) -
     return ClassifierChain(tuple(labels), tuple(links))
 
 
+def learned_kinds(texts: list[str], toxic: np.ndarray, names: tuple[str, ...] = KINDS) -> dict[str, np.ndarray]:
+    """Divide the toxic texts into kinds: a 0 or 1 for each text and kind. Reruns agree.
+
+    Each toxic text joins the kind whose mean it is most like, and the means follow until nothing
+    changes. The first kinds to start from are texts that are as different as possible.
+    """
+    rows, features = _all_words(texts)
+    _, _, gain = _telling(rows, features, toxic, np.ones(len(texts), bool))
+    words = np.sort(np.argsort(-gain, kind="stable")[:_KIND_WORDS])
+    place = np.minimum(np.searchsorted(words, features), len(words) - 1)
+    known = (words[place] == features) & (gain[features] > 0)
+    table = np.zeros((len(texts), len(words)))
+    table[rows[known], place[known]] = gain[features[known]]
+    members = np.flatnonzero((toxic == 1) & table.any(axis=1))
+    found = {name: np.zeros(len(texts), int) for name in names}
+    if len(members) < len(names):
+        return found
+    table = table[members] / np.linalg.norm(table[members], axis=1, keepdims=True)
+    centres = table[[int(np.argmax(table @ table.mean(axis=0)))]]
+    while len(centres) < len(names):
+        centres = np.vstack((centres, table[np.argmin((table @ centres.T).max(axis=1))]))
+    kind = np.full(len(members), -1)
+    for _ in range(100):
+        before, kind = kind, np.argmax(table @ centres.T, axis=1)
+        if (kind == before).all():
+            break
+        for i in range(len(names)):
+            if (kind == i).any():
+                centre = table[kind == i].mean(axis=0)
+                centres[i] = centre / np.linalg.norm(centre)
+    for i, name in enumerate(names):
+        found[name][members[kind == i]] = 1
+    return found
+
+
 def with_toxicity(documents: DataFrame, chain: ClassifierChain, output: str = "toxicity", text: str = "text") -> DataFrame:
     """Add column ``output``: a struct with the probability of each category for each whole text.
 
@@ -115,15 +150,12 @@ def fit_toxicity_chain(documents: DataFrame, labels: DataFrame, max_rows: int =
     known = labels.where(~in_fold("doc_id", FOLDS, HELD_OUT_FOLD)).select("doc_id", F.col("toxic").alias("label"))
     rows = labelled_sample(documents, known, "doc_id", max_rows)
     toxic = np.array([label for _, label in rows], int)
-    found = {
-        name: toxic * np.array([any(word in text.lower() for word in named) for text, _ in rows], int)
-        for name, named in CATEGORY_WORDS.items()
-    }
-    return fit_chain([text for text, _ in rows], {**found, OVERALL: toxic})
+    texts = [text for text, _ in rows]
+    return fit_chain(texts, {**learned_kinds(texts, toxic), OVERALL: toxic})
 
 
 def document_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: the probability of each category and whether it is toxic (doc_id, held_out, score, toxic, insult, contempt)."""
+    """Per document: the probability of each category and whether it is toxic (doc_id, held_out, score, toxic, kind_1, kind_2)."""
     documents = read_table(spark, tables_dir, "documents")
     chain = fit_toxicity_chain(documents, read_table(spark, tables_dir, "labels"))
     score: Column = F.col(f"toxicity.{OVERALL}")
@@ -132,7 +164,7 @@ def document_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         in_fold("doc_id", FOLDS, HELD_OUT_FOLD).alias("held_out"),
         score.alias("score"),
         (score >= 0.5).cast("int").alias("toxic"),
-        *(F.col(f"toxicity.{name}").alias(name) for name in CATEGORY_WORDS),
+        *(F.col(f"toxicity.{name}").alias(name) for name in KINDS),
     )
 
 
@@ -150,15 +182,28 @@ def _distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> _BITS, pairs & (1 << _BITS) - 1
 
 
-def _fit_link(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, label: np.ndarray, used: np.ndarray) -> _Link:
-    """Logistic regression by Newton's method on the words that tell the classes apart best, over the rows in ``used``."""
+def _all_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``_distinct_words`` of single texts, one after the other."""
+    pairs = [_distinct_words(chunk)[1] for text in texts for chunk in text_chunks(pa.array([text], pa.string()))]
+    rows = np.repeat(np.arange(len(texts)), [len(own) for own in pairs])
+    return rows, np.concatenate(pairs or [np.zeros(0, np.int64)])
+
+
+def _telling(rows: np.ndarray, features: np.ndarray, label: np.ndarray, used: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """Labelled and all texts among those in ``used``, and by how much more often than expected each word is in labelled ones."""
     positive, total = int(label[used].sum()), int(used.sum())
     chosen = used[rows]
     counts = np.bincount(features[chosen], minlength=1 << _BITS)
     hits = np.bincount(features[chosen & (label[rows] == 1)], minlength=1 << _BITS)
     share = counts / max(total, 1)
     expected = positive * share
-    gain = (hits - expected) / np.sqrt(np.maximum(expected * (1 - share), 1e-9)) * (counts > 1)
+    return positive, total, (hits - expected) / np.sqrt(np.maximum(expected * (1 - share), 1e-9)) * (counts > 1)
+
+
+def _fit_link(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, label: np.ndarray, used: np.ndarray) -> _Link:
+    """Logistic regression by Newton's method on the words that tell the classes apart best, over the rows in ``used``."""
+    positive, total, gain = _telling(rows, features, label, used)
+    chosen = used[rows]
     slots = np.sort(np.argsort(-np.abs(gain), kind="stable")[:_MAX_WORDS]) if 0 < positive < total else np.zeros(0, np.int64)
     place = np.minimum(np.searchsorted(slots, features), max(len(slots) - 1, 0))
     known = chosen & (slots[place] == features) if len(slots) else np.zeros(len(rows), bool)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shiftlens.llm.spans import text_chunks
-from shiftlens.llm.toxicity import fit_chain, fit_toxicity_chain, with_toxicity
+from shiftlens.llm.toxicity import fit_chain, fit_toxicity_chain, learned_kinds, with_toxicity
 
 
 def made_up(count, seed):
@@ -30,6 +30,22 @@ def test_chain_holds_on_new_texts():
         assert ((column >= 0.5) == np.array(label)).mean() > 0.97
 
 
+def test_kinds_are_learned_from_the_words_of_toxic_texts():
+    chance, rows = random.Random(5), []
+    for _ in range(600):
+        insult, contempt = (chance.random() < 0.15 for _ in range(2))
+        text = chance.choices([f"word{i}" for i in range(3000)], k=chance.randint(1, 200))
+        text += chance.sample(["Idiot", "moron", "clown"], k=2 * insult) + chance.sample(["pathetic", "TRASH", "worthless"], k=2 * contempt)
+        rows.append((" ".join(text), int(insult), int(contempt), int(insult or contempt)))
+    texts, insult, contempt, toxic = (np.array(column) for column in zip(*rows))
+    kinds = learned_kinds(texts.tolist(), toxic)
+    assert (sum(kinds.values()) == toxic).mean() > 0.99
+    clear = insult + contempt == 1
+    agreed = [(kind[clear] == insult[clear]).mean() for kind in kinds.values()]
+    assert max(agreed) > 0.95 and min(agreed) < 0.05
+    assert sum(kind.sum() for kind in learned_kinds(["a b", "c"], np.zeros(2, int)).values()) == 0
+
+
 def test_odd_rows_and_missing_labels(spark):
     rows = [(i, text, "x") for i, (text, *_) in enumerate(made_up(40, 3))] + [(90, None, "x"), (91, "", "x"), (92, "moron " * 50_000, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, toxicity string")
