@@ -40,6 +40,8 @@ _CELL_POINTS = 20_000
 #: In cells of up to this many points all pairs are compared at once.
 _SMALL_CELL = 24
 _SHINGLES_AT_ONCE = 1 << 16
+#: A component's fingerprints are dealt into so many parts at most, which learn its smallest id separately.
+_PARTS = 1024
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -106,8 +108,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", max_bits: i
     own = documents.groupBy("simhash").agg(F.min(id_column).alias("_smallest"))
     roots = connected_components(near_links(own, max_bits)).withColumnsRenamed({"node": "simhash", "root": "_root"})
     own = own.join(roots, "simhash", "left").withColumn("_root", F.coalesce("_root", "simhash"))
-    smallest = own.groupBy("_root").agg(F.min("_smallest").alias("component_id"))
-    components = own.join(smallest, "_root").select("simhash", "component_id")
+    own = own.withColumn("_part", F.pmod(F.xxhash64("simhash"), F.lit(_PARTS)))
+    parts = own.groupBy("_root", "_part").agg(F.min("_smallest").alias("_smallest"))
+    smallest = parts.groupBy("_root").agg(F.min("_smallest").alias("component_id"), F.collect_list("_part").alias("_parts"))
+    smallest = smallest.select("_root", F.explode("_parts").alias("_part"), "component_id")
+    components = own.join(smallest, ["_root", "_part"]).select("simhash", "component_id")
     return documents.drop("component_id").join(components, "simhash", "left")
 
 

@@ -1,6 +1,8 @@
 """Near-duplicates by SimHash against brute force over small fingerprints and texts made up for the test."""
 
 import random
+import re
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -73,6 +75,15 @@ def test_overfull_cells_are_divided_over_several_levels(spark, monkeypatch):
     assert len(divided) > 2 and divided[0].where("mask < 0").count() and divided[1].count()
 
 
+def test_a_large_component_is_spread_over_tasks(spark):
+    """One component holds almost all fingerprints; no key of a shuffle may hold many of them."""
+    near = [sum(1 << bit for bit in bits) for n in range(3) for bits in combinations(range(40), n)]
+    found = near_duplicates(spark.createDataFrame([(i + 1, p) for i, p in enumerate(near)], "doc_id long, simhash long"))
+    assert {row.component_id for row in found.collect()} == {1}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[_root#\w+, _part#\w+\]", plan) and not re.search(r"Join \[_root#\w+\]", plan)
+
+
 def test_long_chain_is_one_component(spark):
     chain = [(i, i + 1) for i in range(100)] + [(200, 201), (201, 200), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long"))
