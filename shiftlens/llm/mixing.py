@@ -5,7 +5,8 @@ meet the word targets, entropy balancing picks the ones closest to an even draw.
 the odds of each document exponentially in its size, with one multiplier per source. The multipliers
 minimise a convex function, which Newton's method solves; a step needs two sums per source, and Spark
 takes them over the numbers of documents by source and size. Rates are then rounded to whole copies,
-from the largest documents down, each step making up for the rounding before it.
+from the largest documents down, each step making up for the rounding before it. That takes a row per
+source and size: a source of W words has documents of at most sqrt(2 W) different sizes.
 
 The driver holds a few numbers per source, and never anything per document.
 """
@@ -83,13 +84,15 @@ def mix_to_targets(
     totals = counts.groupBy("source").agg(F.sum(F.col("_n") * F.col("size")), F.sum("_n")).collect()
     sources = [_Source(name, targets.get(name, 0.0), size, n) for name, size, n in totals]
     _balance(counts, sources, max_copies)
-    plan = (
-        _with_rates(counts, sources, max_copies)
-        .groupBy("_source")
-        .applyInPandas(_whole_copies(max_copies), "_source int, size long, _part long, _each long, _more long")
-    )
+    by_size = counts.groupBy("source", "size").agg(F.sum("_n").alias("_n"))
+    by_size = _with_rates(by_size, sources, max_copies).select("_source", "size", "_n", "_rate")
+    whole = by_size.groupBy("_source").applyInPandas(_whole_copies(max_copies), "_source int, size long, _all long, _each long, _extra long")
     # The plan has a row per source, size and part; documents rank within those before they meet it.
     keys = ["_source", "size", "_part"]
+    plan = _numbered(counts, sources).select(*keys, "_n").join(whole, ["_source", "size"])
+    plan = plan.withColumn("_upto", F.expr("sum(_n) over (partition by _source, size order by _part)"))
+    share = "cast(_extra as decimal(19)) * {} div _all"
+    plan = plan.select(*keys, "_each", F.expr(f"{share.format('_upto')} - {share.format('(_upto - _n)')}").alias("_more"))
     numbered = _numbered(documents.drop("copies").withColumn("_part", part), sources)
     ranked = numbered.withColumn("_rank", F.expr(f"row_number() over (partition by {', '.join(keys)} order by xxhash64({id_column}), {id_column})"))
     copies = F.col("_each") + (F.col("_rank") <= F.col("_more")).cast("long")
@@ -166,16 +169,16 @@ def _with_rates(counts: DataFrame, sources: list[_Source], max_copies: int) -> D
 
 
 def _whole_copies(max_copies: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Copies for the documents of each size and part of a source: so many for each, and one more for some."""
+    """Copies for the documents of each size of a source: so many for each, and one more for some."""
 
     def rounded(counts: pd.DataFrame) -> pd.DataFrame:
-        counts = counts.sort_values(["size", "_part"], ascending=[False, True])
+        counts = counts.sort_values("size", ascending=False)
         each = np.minimum(np.floor(counts["_rate"]), max_copies).astype(int)
         more, owed = [], 0.0
         for size, n, fraction in zip(counts["size"], counts["_n"], counts["_rate"] - each):
             owed += n * fraction * size
             more.append(min(max(round(owed / size), 0), n if fraction > 0 else 0) if size else 0)
             owed -= more[-1] * size
-        return counts.assign(_each=each, _more=more)[["_source", "size", "_part", "_each", "_more"]]
+        return counts.assign(_all=counts["_n"], _each=each, _extra=more)[["_source", "size", "_all", "_each", "_extra"]]
 
     return rounded

@@ -38,3 +38,12 @@ def test_odd_rows(spark):
     assert sorted(row["size"] for row in documents.collect()) == [0, 0, 2, 3, 20_000]
     mixed = mix_to_targets(documents, {"a": 0.0, None: 6.0, "b": 20_000.0}).collect()
     assert sorted((row["size"], row.copies) for row in mixed) == [(0, 0), (0, 0), (2, 0), (3, 2), (20_000, 1)]
+
+
+def test_copies_of_one_size_are_shared_among_all_parts(spark):
+    documents = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(10).cast("long").alias("size"))
+    mixed = mix_to_targets(documents, {"a": 12_340.0})
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(32))
+    by_part = mixed.groupBy(part).agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).collect()
+    assert sum(row.copies for row in by_part) == 1234
+    assert all(abs(row.copies - 1234 / 5000 * row.n) <= 1 for row in by_part)
