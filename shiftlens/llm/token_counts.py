@@ -8,8 +8,11 @@ last token of every beginning of a word follows from those of shorter beginnings
 has to remember the beginnings that some longer token could still start from. States are compiled
 when a text first needs them and kept for the life of the Python process.
 
-A word's end returns the transducer to its start, so every word is a chunk that starts in a known
-state, and words can be counted in any order.
+A word's end returns the transducer to its start, so words can be counted in any order. A long text is
+read in chunks, which may begin and end inside words. What a chunk does depends on the state it starts
+in only up to its first white space, so its map from states to states and counts is kept as that
+beginning, the tokens of its inner words, and the end that stays open. Maps of neighbouring chunks
+compose, pair by pair, into that of the whole text.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -39,6 +43,8 @@ _END = 256
 _MAX_KEPT = 4_000_000
 _CHUNK_CHARS = 1 << 19
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+#: White space that always parts words: no special token has it, and no sign after it changes it.
+_GAP = regex.compile("[ \n]")
 
 
 class WordTransducer:
@@ -131,6 +137,19 @@ class WordTransducer:
         return known
 
 
+@dataclass(frozen=True)
+class ChunkMap:
+    """Tokens of a chunk of text for any word that is open before it.
+
+    ``head`` goes on with that word and ``tail`` is open at the end; it is None if the chunk has no
+    white space, so that the same word stays open throughout.
+    """
+
+    head: str
+    tokens: int = 0
+    tail: str | None = None
+
+
 class TokenCounter:
     """Counts the tokens of whole texts as the tokenizer in a file would."""
 
@@ -166,6 +185,34 @@ class TokenCounter:
         text = np.searchsorted(np.cumsum(lengths), starts, "right")
         return totals + np.bincount(text, np.array(found, float)[which], minlength=len(texts)).astype(np.int64)
 
+    def count_in_chunks(self, text: str, size: int) -> int:
+        """Tokens of one text, read ``size`` characters at a time."""
+        maps = [self._chunk_map(text[i : i + size]) for i in range(0, len(text), size)]
+        while len(maps) > 1:
+            maps = self._composed(maps)
+        return sum(map(int, self.counts([maps[0].head, maps[0].tail or ""]))) + maps[0].tokens if maps else 0
+
+    def _chunk_map(self, chunk: str) -> ChunkMap:
+        first = _GAP.search(chunk)
+        if first is None:
+            return ChunkMap(chunk)
+        last = max(map(chunk.rfind, " \n"))
+        return ChunkMap(chunk[: first.start()], int(self.counts([chunk[first.start() : last]])[0]), chunk[last:])
+
+    def _composed(self, maps: list[ChunkMap]) -> list[ChunkMap]:
+        """Half as many maps, each of two neighbours; the words that their borders cut are counted together."""
+        pairs = list(zip(maps[::2], maps[1::2]))
+        between = self.counts([a.tail + b.head if a.tail is not None and b.tail is not None else "" for a, b in pairs])
+        found = []
+        for (a, b), tokens in zip(pairs, between.tolist()):
+            if a.tail is None:
+                found.append(ChunkMap(a.head + b.head, b.tokens, b.tail))
+            elif b.tail is None:
+                found.append(ChunkMap(a.head, a.tokens, a.tail + b.head))
+            else:
+                found.append(ChunkMap(a.head, a.tokens + tokens + b.tokens, b.tail))
+        return found + maps[2 * len(pairs) :]
+
 
 def read_tokenizer(path: str) -> str:
     """What counting needs of a tokenizer file, as text that tasks can carry: its merges and special tokens."""
@@ -187,8 +234,13 @@ def with_token_count(documents: DataFrame, tokenizer: str, output: str = "n_toke
         for batch in batches:
             found, run, size = [], [], 0
             for value in batch:
-                run.append(value.as_py() or "")
-                size += len(run[-1])
+                content = value.as_py() or ""
+                if len(content) > _CHUNK_CHARS:
+                    found += [counter.counts(run), [counter.count_in_chunks(content, _CHUNK_CHARS)]]
+                    run, size = [], 0
+                    continue
+                run.append(content)
+                size += len(content)
                 if size >= _CHUNK_CHARS:
                     found.append(counter.counts(run))
                     run, size = [], 0
