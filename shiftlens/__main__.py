@@ -1,7 +1,7 @@
 """Command line: ``python -m shiftlens JOB TABLES_DIR [OUTPUT] [options]``.
 
 Runs one job over the input tables under TABLES_DIR. With OUTPUT the result is
-written there as Parquet; otherwise the first rows are printed. Report parameters are
+written there as Parquet, to a folder that must not exist yet; otherwise the first rows are printed. Report parameters are
 options; giving one to a job that has no such parameter is an error.
 """
 
@@ -30,11 +30,21 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shiftlens", description=__doc__)
     parser.add_argument("job", choices=sorted([*JOBS, "read_report_export"]))
     parser.add_argument("tables_dir", help="folder of input tables (or of CSV exports for read_report_export)")
-    parser.add_argument("output", nargs="?", help="Parquet folder to write the result to")
+    parser.add_argument("output", nargs="?", help="new Parquet folder to write the result to")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--input-bytes", type=int, help="approximate input size, to size shuffle partitions")
     job = parser.add_argument_group("report parameters")
     job.add_argument("--as-of", help="reporting date, YYYY-MM-DD")
+    job.add_argument("--days", type=int, help="days that the delivery report looks back")
+    job.add_argument("--weeks", type=int, help="weeks that the queue report looks back")
+    job.add_argument("--months", type=int, help="months that the adherence and campaign reports look back")
+    job.add_argument("--threshold", type=int, help="seconds within which an answered call meets the service level")
+    job.add_argument(
+        "--report-group", dest="report_groups", action="append", metavar="GROUP",
+        help="work group with a column of its own in the delivery report; repeat it for more",
+    )
+    job.add_argument("--minutes", type=int, help="length of an interval of the export report")
+    job.add_argument("--skip-rows", type=int, help="rows before the first data row of an export")
     job.add_argument("--start", help="first scheduled day, YYYY-MM-DD")
     job.add_argument("--end", help="last scheduled day, YYYY-MM-DD")
     job.add_argument("--organization", help="organization whose schedule is reported")
@@ -72,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = JOBS[args.job](spark, args.tables_dir, **parameters)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

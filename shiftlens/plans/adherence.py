@@ -164,15 +164,15 @@ def occupancy_percentage(activity: DataFrame, labels: Sequence[tuple[str, str]]
     )
 
 
-def adherence_occupancy_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def adherence_occupancy_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None, months: int = 13) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return adherence_occupancy(t.adherence, t.employee_info, t.activity_log, t.operations_info, as_of)
+    return adherence_occupancy(t.adherence, t.employee_info, t.activity_log, t.operations_info, as_of, months)
 
 
-def adherence_occupancy_deduped_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def adherence_occupancy_deduped_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None, months: int = 13) -> DataFrame:
     t = Tables(spark, tables_dir)
     return adherence_occupancy(
-        t.adherence, t.employee_info, t.activity_log, t.operations_info, as_of, dedupe_activity=True
+        t.adherence, t.employee_info, t.activity_log, t.operations_info, as_of, months, dedupe_activity=True
     )
 
 

@@ -127,17 +127,25 @@ def unmapped_campaigns(calls: DataFrame) -> DataFrame:
 
 
 def campaign_outcomes_job(
-    spark: SparkSession, tables_dir: str, as_of: AsOf = None, campaign_rules: Sequence[Rule] = CAMPAIGN_RULES
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: AsOf = None,
+    campaign_rules: Sequence[Rule] = CAMPAIGN_RULES,
+    months: int = 3,
 ) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return campaign_outcomes(t.call_results, t.outcome_map, as_of, rules=campaign_rules)
+    return campaign_outcomes(t.call_results, t.outcome_map, as_of, months, rules=campaign_rules)
 
 
 def campaign_outcomes_seconds_job(
-    spark: SparkSession, tables_dir: str, as_of: AsOf = None, campaign_rules: Sequence[Rule] = CAMPAIGN_RULES
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: AsOf = None,
+    campaign_rules: Sequence[Rule] = CAMPAIGN_RULES,
+    months: int = 3,
 ) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return campaign_outcomes(t.call_results, t.outcome_map, as_of, divisor=1000, rules=campaign_rules)
+    return campaign_outcomes(t.call_results, t.outcome_map, as_of, months, divisor=1000, rules=campaign_rules)
 
 
 def campaign_daily_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

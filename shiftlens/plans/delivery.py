@@ -172,9 +172,13 @@ def activity_group_coverage(
     )
 
 
-def delivery_hours_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def delivery_hours_job(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, days: int = 30, report_groups: Sequence[str] = REPORT_GROUPS
+) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return delivery_hours(t.activity_log, t.employee_info, t.operations_info, t.activity_groups, as_of)
+    return delivery_hours(
+        t.activity_log, t.employee_info, t.operations_info, t.activity_groups, as_of, days, report_groups=report_groups
+    )
 
 
 def team_delivery_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,8 +146,9 @@ def interval_report(
     )
 
 
-def interval_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return interval_report(Tables(spark, tables_dir).report_export).orderBy("source_id", "row_no", "piece")
+def interval_report_job(spark: SparkSession, tables_dir: str, minutes: int = 15, skip_rows: int = HEADER_ROWS) -> DataFrame:
+    report = interval_report(Tables(spark, tables_dir).report_export, minutes, skip_rows=skip_rows)
+    return report.orderBy("source_id", "row_no", "piece")
 
 
 def interval_report_nonempty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,8 +183,8 @@ def write_interval_report(report: DataFrame, parquet_path: str, csv_path: str) -
     """Writes the interval report twice: Parquet partitioned by ``date``, and one headed CSV per source.
 
     CSV rows are in row then piece order, in folder ``source_id_file=<source>``. The CSV
-    files are written from the Parquet output, so the report is computed once. Both
-    writes replace earlier output at their paths.
+    files are written from the Parquet output, so the report is computed once. Neither
+    path may exist yet.
     """
     write_partitioned(rebalance_for_write(report, "date"), parquet_path, "date")
     written = report.sparkSession.read.schema(report.schema).parquet(parquet_path)

@@ -203,9 +203,11 @@ def approx_answer_time_quantiles(calls: DataFrame, skill_map: DataFrame, accurac
 # Jobs: read the input tables under ``tables_dir`` and build the report.
 
 
-def weekly_queue_metrics_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def weekly_queue_metrics_job(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, weeks: int = 13, threshold: int = SERVICE_THRESHOLD_SECONDS
+) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return weekly_queue_metrics(t.call_center_logs, t.skill_map, as_of)
+    return weekly_queue_metrics(t.call_center_logs, t.skill_map, as_of, weeks, threshold)
 
 
 def daily_queue_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ Partitioned Parquet writes go through a ``REBALANCE`` on the partition column: w
 adaptive execution on, Spark splits a value that holds many rows into tasks of about
 the advisory partition size and merges small values into one task, so every value is
 written as a few files of a sensible size whatever the skew between values.
+
+Every writer makes a new folder and fails if there is one already: nothing that exists is replaced.
+Tables whose days are replaced are written by ``versions``.
 """
 
 from __future__ import annotations
@@ -22,17 +25,9 @@ def rebalance_for_write(df: DataFrame, partition_col: str) -> DataFrame:
     return df.hint("rebalance", partition_col)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: bool = False) -> None:
-    """Writes Parquet partitioned by ``partition_col``.
-
-    ``dynamic=False`` replaces everything under ``path``; ``dynamic=True`` replaces only
-    the partition values present in ``df`` and keeps the others, so reloading a day
-    is idempotent.
-    """
-    writer = df.sortWithinPartitions(partition_col).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_col).parquet(path)
+def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Writes Parquet partitioned by ``partition_col`` to the new folder ``path``."""
+    df.sortWithinPartitions(partition_col).write.partitionBy(partition_col).parquet(path)
 
 
 def write_csv_per_group(df: DataFrame, path: str, group_col: str, order: Sequence[Column | str]) -> None:
@@ -47,8 +42,7 @@ def write_csv_per_group(df: DataFrame, path: str, group_col: str, order: Sequenc
         df.withColumn(f"{group_col}_file", F.col(group_col))
         .repartition(group_col)
         .sortWithinPartitions(group_col, *order)
-        .write.mode("overwrite")
-        .option("header", "true")
+        .write.option("header", "true")
         .partitionBy(f"{group_col}_file")
         .csv(path)
     )
