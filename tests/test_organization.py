@@ -10,9 +10,9 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from helpers import d, mapping, rows_of, table, ts
+from helpers import d, mapping, plan_text, rows_of, table, ts
 from shiftlens.operators.intervals import overlapping_pairs
-from shiftlens.operators.similar import close_pairs
+from shiftlens.operators.similar import _forms, close_pairs
 from shiftlens.plans.daily_summaries import rolling_metrics, summarize_days
 from shiftlens.plans.organization import (
     department_utilization,
@@ -107,6 +107,15 @@ def test_close_pairs_equal_a_comparison_of_all(spark):
     assert sorted(close_pairs(left, right, "a", "b").collect()) == sorted(expected.collect())
 
 
+def test_texts_with_many_forms_are_never_sent_to_every_executor(spark):
+    frames = [spark.createDataFrame([(f"{name}@example.test",) for name in ("ann", "bob")], f"{side} string") for side in ("a", "b")]
+    pairs = close_pairs(*frames, "a", "b")
+    assert pairs.count() == 2
+    assert "BroadcastHashJoin" not in plan_text(pairs)
+    forms = _forms(frames[0], "a", 2)
+    assert forms.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_spans_of_a_shared_key_meet_once(spark):
     chance = random.Random(5)
 
