@@ -42,6 +42,11 @@ def write_version(df: DataFrame, path: str, day: str) -> str:
     return version
 
 
+def read_version(spark: SparkSession, path: str, version: str, schema: StructType) -> DataFrame:
+    """The rows of one version, whether it counts or not."""
+    return spark.read.schema(schema).parquet(f"{path}/data/table_version={version}")
+
+
 def publish_version(spark: SparkSession, path: str, version: str, days: Sequence[date | None], schema: StructType) -> None:
     """Makes ``version`` the table's content for ``days``, also for those it has no rows for."""
     commits = _commits(spark, path)
@@ -59,8 +64,7 @@ def replace_table(df: DataFrame, path: str, day: str) -> None:
     """Replaces the whole table at ``path`` by the rows of ``df``, all at once."""
     spark = df.sparkSession
     version, commits = write_version(df, path, day), _commits(spark, path)
-    written = spark.read.schema(df.schema).parquet(f"{path}/data/table_version={version}")
-    days = {row[0] for row in written.select(day).distinct().collect()}
+    days = {row[0] for row in read_version(spark, path, version, df.schema).select(day).distinct().collect()}
     if commits is not None:
         days |= {row[0] for row in commits.select(F.explode("days")).distinct().collect()}
     publish_version(spark, path, version, list(days), df.schema)

@@ -4,11 +4,12 @@ A merge keeps, per key, the newest row by an ordering (for example greatest capt
 time, then greatest duration). The target is kept by a date derived from the key, so a
 batch only reads and rewrites the days it touches:
 
-1. resolve the batch to one row per key;
-2. read the target's rows of the touched days;
-3. resolve the union to one row per key;
-4. write those days beside the old ones and publish them in one step, so a merge that
-   stops halfway changes nothing.
+1. resolve the batch to one row per key and write it beside the table, by day;
+2. if the table has none of its days yet, publish it as it is;
+3. else resolve it together with the table's rows of the touched days to one row per key,
+   and write and publish those.
+
+Publishing is one step, so a merge that stops halfway changes nothing.
 
 The result does not depend on how captures are split into batches, on batch order,
 or on a batch being applied twice, so a stream restarted from its last committed
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.timeparse import parse_month_first_date, parse_timestamp
 from shiftlens.operators.latest import ADHERENCE_ORDER, latest_record, newest_first
-from shiftlens.sources.versions import read_days, replace_days
+from shiftlens.sources.versions import publish_version, read_days, read_version, replace_days, write_version
 
 
 @dataclass(frozen=True)
@@ -82,14 +83,17 @@ def adherence_captures(adherence: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, table: KeyedTable) -> None:
     """Merges ``batch`` into the keyed table at ``target`` (created on first use)."""
-    staged = table.newest(batch.select(*table.columns).withColumn(table.partition_col, table.partition_expr))
-    staged = staged.select(*table.stored_columns).checkpoint(eager=True)
+    day = table.partition_col
+    staged = table.newest(batch.select(*table.columns).withColumn(day, table.partition_expr)).select(*table.stored_columns)
+    version = write_version(staged, target, day)
+    written = read_version(spark, target, version, staged.schema)
     # The calendar bounds how many days there are.
-    touched = [row[0] for row in staged.select(table.partition_col).distinct().collect()]
-    current = read_days(spark, target, table.partition_col, touched)
-    if current is not None:
-        staged = table.newest(current.unionByName(staged))
-    replace_days(staged, target, table.partition_col, touched)
+    touched = [row[0] for row in written.select(day).distinct().collect()]
+    current = read_days(spark, target, day, touched) if touched else None
+    if current is None or current.isEmpty():
+        publish_version(spark, target, version, touched, staged.schema)
+    else:
+        replace_days(table.newest(current.unionByName(written)), target, day, touched)
 
 
 def read_state(spark: SparkSession, target: str, table: KeyedTable, days: Sequence[date] | None = None) -> DataFrame:

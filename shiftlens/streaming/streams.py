@@ -39,14 +39,15 @@ from shiftlens.streaming.merge import (
     read_state,
 )
 
-#: Input files merged at a time by the bulk loads.
-BULK_FILES = 1000
+#: Input read per batch. Every batch costs some jobs and rewrites the days it touches, so their number
+#: follows the amount of new data and not how many files it came in.
+BATCH_BYTES = 4 * 1024**3
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Input table ``name`` as a file stream with its declared schema, ``files_per_batch`` files per batch."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Input table ``name`` as a file stream with its declared schema, in batches of about ``batch_bytes`` of whole files."""
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", batch_bytes)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -146,23 +147,23 @@ def _merged_table(
 
 
 def upsert_activity_captures_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Merges new capture files in large batches into the state of each activity event.
+    """Merges new capture files into the state of each activity event.
 
     ``folder`` keeps the table and the progress: run again on it, the job goes on after the
     last committed batch. Without it each run starts anew.
     """
-    source = table_stream(spark, tables_dir, "activity_log", BULK_FILES)
+    source = table_stream(spark, tables_dir, "activity_log")
     return _merged_table(source, activity_state(), "upsert_activity_captures", folder)
 
 
 def upsert_adherence_captures_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Merges new adherence files in large batches into one row per employee and day; ``folder`` as above."""
-    source = adherence_captures(table_stream(spark, tables_dir, "adherence", BULK_FILES))
+    """Merges new adherence files into one row per employee and day; ``folder`` as above."""
+    source = adherence_captures(table_stream(spark, tables_dir, "adherence"))
     return _merged_table(source, adherence_state(), "upsert_adherence_captures", folder)
 
 
 def stream_activity_latest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Streams activity captures, file by file, into the current state of each event.
+    """Streams activity captures into the current state of each event.
 
     Like every job here it resumes where it stopped if given the same ``folder`` again.
     """

@@ -16,6 +16,7 @@ from shiftlens.streaming.streams import (
     run_to_end,
     start_counter_stream,
     start_upsert,
+    stream_activity_latest,
     stream_delivery_hours,
     upsert_activity_captures_job,
 )
@@ -100,3 +101,20 @@ def test_jobs_go_on_in_their_folder_and_end_like_one_full_load(spark, tables_roo
         resumed = job(spark, f"{base}/in", folder=f"{base}/out")
     full = job(spark, whole)
     assert sorted(map(str, resumed.collect())) == sorted(map(str, full.collect()))
+
+
+CALLS = ("call_center_logs", [(i, ts(f"2025-06-0{i} 10:00:00"), "Member Support", 10, 100, None) for i in range(1, 4)])
+CAPTURES = ("activity_log", [(i, "Ready", f"06-0{i}-2025 10:00:00.000", 60, ts("2025-06-04 11:00:00")) for i in range(1, 4)])
+
+
+@pytest.mark.parametrize("job, source, target", [
+    (stream_activity_latest, CAPTURES, "state"),
+])
+def test_many_small_files_are_merged_in_one_batch(spark, tables_root, job, source, target):
+    base, (name, rows) = run_dir(spark, "small-files"), source
+    for small in ("employee_info", "operations_info", "activity_groups", "skill_map"):
+        read_table(spark, f"{tables_root}/sf0.001", small).write.parquet(f"{base}/in/{small}.parquet")
+    for row in rows:
+        write_file(table(spark, name, [row]), f"{base}/in/{name}.parquet")
+    job(spark, f"{base}/in", folder=f"{base}/out")
+    assert spark.read.parquet(f"{base}/out/{target}/commits").count() == 1
