@@ -81,8 +81,8 @@ def adherence_captures(adherence: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, table: KeyedTable) -> None:
-    """Merges ``batch`` into the keyed table at ``target`` (created on first use)."""
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, table: KeyedTable) -> list[date | None]:
+    """Merges ``batch`` into the keyed table at ``target`` (created on first use) and returns the days it touched."""
     day = table.partition_col
     staged = table.newest(batch.select(*table.columns).withColumn(day, table.partition_expr)).select(*table.stored_columns)
     version = write_version(staged, target, day)
@@ -94,6 +94,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, table: Keyed
         publish_version(spark, target, version, touched, staged.schema)
     else:
         replace_days(table.newest(current.unionByName(written)), target, day, touched)
+    return touched
 
 
 def read_state(spark: SparkSession, target: str, table: KeyedTable, days: Sequence[date] | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ their own group, and every emitted group row replaces the stored one.
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -226,23 +227,27 @@ def refresh_delivery_hours(
 ) -> None:
     """Merges a batch of captures into the event state, then recomputes the local days it touched.
 
-    A local day can hold events of the UTC dates around it, so exactly those days of the
-    state are read again; the local day's group totals are replaced whole.
+    An event's local day is its UTC date or a day beside it, and can hold events of the UTC dates
+    around it, so exactly those days of the state are read again; the local days' group totals
+    are replaced whole.
     """
     table = activity_state()
-    merge_batch(spark, batch, state, table)
-    local_day = local_date(parse_timestamp("start_time"), zone).alias("activity_date")
-    touched = [row[0] for row in batch.select(local_day).distinct().collect() if row[0] is not None]
-    utc_days = {day + timedelta(days=shift) for day in touched for shift in (-1, 0, 1)}
-    events = (
-        parsed_activity(read_state(spark, state, table, sorted(utc_days)), newest=False)
-        .withColumn("activity_date", local_date("start", zone))
-        .filter(F.col("activity_date").isin(touched))
-    )
+    merged = [day for day in merge_batch(spark, batch, state, table) if day is not None]
+
+    def around(days: Iterable[date]) -> list[date]:
+        return sorted({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
+
+    touched = around(merged)
+    listed = groups.select(F.explode("activities").alias("activity")).distinct()
+    held = read_state(spark, state, table, around(touched)).join(listed, "activity", "left_semi")
+    events = parsed_activity(held, newest=False).withColumn("activity_date", local_date("start", zone))
     tagged = tag_work_groups(rostered_rollup(events, employees, roster), groups)
     day_hours = tagged.groupBy("activity_date", "group_name").agg(
         round_half_up_ratio(F.sum("seconds"), F.lit(3600)).alias("hours")
     )
+    # A join, as a filter would move down to the events and read each one's start time again.
+    days = spark.createDataFrame([(day,) for day in touched], "activity_date DATE")
+    day_hours = day_hours.join(F.broadcast(days), "activity_date", "left_semi")
     replace_days(day_hours, hours, "activity_date", touched)
 
 
