@@ -20,6 +20,7 @@ from shiftlens.streaming.streams import (
     stream_delivery_hours,
     upsert_activity_captures_job,
 )
+from shiftlens.streaming.work_sessions import stream_work_sessions
 from shiftlens.sources.schemas import schema_of
 from shiftlens.functions.timeparse import week_start
 
@@ -110,6 +111,7 @@ CAPTURES = ("activity_log", [(i, "Ready", f"06-0{i}-2025 10:00:00.000", 60, ts("
 @pytest.mark.parametrize("job, source, target", [
     (stream_activity_latest, CAPTURES, "state"),
     (stream_delivery_hours, CAPTURES, "hours"),
+    (stream_work_sessions, CAPTURES, "spans"),
 ])
 def test_many_small_files_are_merged_in_one_batch(spark, tables_root, job, source, target):
     base, (name, rows) = run_dir(spark, "small-files"), source
