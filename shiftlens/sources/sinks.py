@@ -22,6 +22,9 @@ def rebalance_for_write(df: DataFrame, partition_col: str) -> DataFrame:
 
     Without adaptive execution this is a plain hash repartition on ``partition_col``.
     """
+    # Streams with state run without adaptive execution, where Spark ignores the hint.
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
+        return df.repartition(partition_col)
     return df.hint("rebalance", partition_col)
 
 

@@ -18,6 +18,7 @@ from shiftlens.streaming.streams import (
     start_upsert,
     stream_activity_latest,
     stream_delivery_hours,
+    stream_interval_call_volume,
     upsert_activity_captures_job,
 )
 from shiftlens.streaming.work_sessions import stream_work_sessions
@@ -112,6 +113,7 @@ CAPTURES = ("activity_log", [(i, "Ready", f"06-0{i}-2025 10:00:00.000", 60, ts("
     (stream_activity_latest, CAPTURES, "state"),
     (stream_delivery_hours, CAPTURES, "hours"),
     (stream_work_sessions, CAPTURES, "spans"),
+    (stream_interval_call_volume, CALLS, "state"),
 ])
 def test_many_small_files_are_merged_in_one_batch(spark, tables_root, job, source, target):
     base, (name, rows) = run_dir(spark, "small-files"), source
@@ -121,3 +123,12 @@ def test_many_small_files_are_merged_in_one_batch(spark, tables_root, job, sourc
         write_file(table(spark, name, [row]), f"{base}/in/{name}.parquet")
     job(spark, f"{base}/in", folder=f"{base}/out")
     assert spark.read.parquet(f"{base}/out/{target}/commits").count() == 1
+
+
+def test_a_stream_with_state_writes_each_day_to_one_file(spark):
+    base = run_dir(spark, "counter-files")
+    calls = [(i, ts(f"2025-06-02 {i:02d}:00:00"), "Member Support", 10, 100, None) for i in range(24)]
+    write_file(table(spark, "call_center_logs", calls), f"{base}/in/call_center_logs.parquet")
+    mapping(spark, "skill_map").write.parquet(f"{base}/in/skill_map.parquet")
+    stream_interval_call_volume(spark, f"{base}/in", folder=f"{base}/out")
+    assert len(spark.read.parquet(f"{base}/out/state/data").inputFiles()) == 1
