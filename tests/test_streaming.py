@@ -19,6 +19,7 @@ from shiftlens.streaming.streams import (
     stream_activity_latest,
     stream_delivery_hours,
     stream_interval_call_volume,
+    stream_weekly_queue_metrics,
     upsert_activity_captures_job,
 )
 from shiftlens.streaming.work_sessions import stream_work_sessions
@@ -114,6 +115,7 @@ CAPTURES = ("activity_log", [(i, "Ready", f"06-0{i}-2025 10:00:00.000", 60, ts("
     (stream_delivery_hours, CAPTURES, "hours"),
     (stream_work_sessions, CAPTURES, "spans"),
     (stream_interval_call_volume, CALLS, "state"),
+    (stream_weekly_queue_metrics, CALLS, "state"),
 ])
 def test_many_small_files_are_merged_in_one_batch(spark, tables_root, job, source, target):
     base, (name, rows) = run_dir(spark, "small-files"), source
