@@ -17,6 +17,7 @@ from shiftlens.streaming.streams import (
     start_counter_stream,
     start_upsert,
     stream_activity_latest,
+    stream_adherence_latest,
     stream_delivery_hours,
     stream_interval_call_volume,
     stream_weekly_queue_metrics,
@@ -108,6 +109,7 @@ def test_jobs_go_on_in_their_folder_and_end_like_one_full_load(spark, tables_roo
 
 CALLS = ("call_center_logs", [(i, ts(f"2025-06-0{i} 10:00:00"), "Member Support", 10, 100, None) for i in range(1, 4)])
 CAPTURES = ("activity_log", [(i, "Ready", f"06-0{i}-2025 10:00:00.000", 60, ts("2025-06-04 11:00:00")) for i in range(1, 4)])
+RATED = ("adherence", [(i, None, None, f"06-0{i}-2025", 60, 40, ts("2025-06-04 11:00:00")) for i in range(1, 4)])
 
 
 @pytest.mark.parametrize("job, source, target", [
@@ -116,6 +118,7 @@ CAPTURES = ("activity_log", [(i, "Ready", f"06-0{i}-2025 10:00:00.000", 60, ts("
     (stream_work_sessions, CAPTURES, "spans"),
     (stream_interval_call_volume, CALLS, "state"),
     (stream_weekly_queue_metrics, CALLS, "state"),
+    (stream_adherence_latest, RATED, "state"),
 ])
 def test_many_small_files_are_merged_in_one_batch(spark, tables_root, job, source, target):
     base, (name, rows) = run_dir(spark, "small-files"), source
