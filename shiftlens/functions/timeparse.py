@@ -16,7 +16,7 @@ from shiftlens.functions.columns import ColumnOrName, as_column
 # Month-first timestamp text: MM-dd-yyyy HH:mm:ss.f with a 1 to 9 digit fraction.
 MONTH_FIRST_TIMESTAMP = (
     r"^(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])-[0-9]{4} "
-    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,9}$"
+    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,9}\z"
 )
 # Month-first date text: MM-dd-yyyy.
 MONTH_FIRST_DATE = r"^(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])-[0-9]{4}$"
@@ -39,18 +39,9 @@ def parse_timestamp(col: ColumnOrName) -> Column:
     February 30 give NULL rather than an error.
     """
     c = as_column(col)
-    seconds = F.concat(
-        F.substring(c, 18, 2), F.lit("."), F.rpad(F.substring(c, 21, 6), 6, "0")
-    ).try_cast("decimal(8,6)")
-    built = F.try_make_timestamp_ntz(
-        F.substring(c, 7, 4).try_cast("int"),
-        F.substring(c, 1, 2).try_cast("int"),
-        F.substring(c, 4, 2).try_cast("int"),
-        F.substring(c, 12, 2).try_cast("int"),
-        F.substring(c, 15, 2).try_cast("int"),
-        seconds,
-    )
-    return F.when(c.rlike(MONTH_FIRST_TIMESTAMP), built)
+    # Casting ISO text is far cheaper than building a timestamp from seven parsed fields.
+    iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 5), F.lit(" "), F.substring(c, 12, 15))
+    return F.when(c.rlike(MONTH_FIRST_TIMESTAMP), iso.try_cast("timestamp_ntz"))
 
 
 def parse_month_first_date(col: ColumnOrName) -> Column:

@@ -26,11 +26,12 @@ PAUSE_SECONDS = 1800
 
 
 class SpanTable(KeyedTable):
-    """Rows of one key become a single span from the first start to the latest end."""
+    """Rows of one key become a single span from the first start to the latest end; rows without an end don't count."""
 
     def newest(self, df: DataFrame) -> DataFrame:
-        spans = df.groupBy(*self.keys, self.partition_col)
-        return spans.agg(F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"))
+        first = F.min(F.when(F.col("last_end").isNotNull(), F.col("first_start")))
+        spans = df.groupBy(*self.keys, self.partition_col).agg(first.alias("first_start"), F.max("last_end").alias("last_end"))
+        return spans.filter(F.col("last_end").isNotNull())
 
 
 def work_spans() -> SpanTable:
@@ -52,13 +53,15 @@ def start_work_sessions(source: DataFrame, base: str, late_hours: int = LATE_CAP
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        start = parse_timestamp("start_time")
-        known = batch.withColumn("first_start", start).filter(F.col("first_start").isNotNull() & (F.col("duration") >= 0))
-        timed = known.withColumn("last_end", add_seconds("first_start", "duration"))
-        is_late = F.coalesce(F.col("period") > F.timestamp_add("HOUR", F.lit(late_hours), F.col("last_end")), F.lit(False))
+        timed = batch.withColumn("first_start", parse_timestamp("start_time"))
+        end = add_seconds("first_start", "duration")
+        known = F.col("duration") >= 0
+        is_late = F.coalesce(F.col("period") > F.timestamp_add("HOUR", F.lit(late_hours), end), F.lit(False))
         slot = F.floor(epoch_micros("first_start") / F.lit(float(PAUSE_SECONDS * MICROS_PER_SECOND)))
-        merge_batch(batch.sparkSession, timed.filter(~is_late).withColumn("slot", slot), f"{base}/spans", work_spans())
-        merge_batch(batch.sparkSession, timed.filter(is_late), f"{base}/late", late_state())
+        # Captures that don't count lose their end instead of being filtered out: a filter would read each start time again.
+        spans = timed.withColumn("slot", slot).withColumn("last_end", F.when(known & ~is_late, end))
+        merge_batch(batch.sparkSession, spans, f"{base}/spans", work_spans())
+        merge_batch(batch.sparkSession, timed.filter(known & is_late), f"{base}/late", late_state())
 
     return (
         source.writeStream.foreachBatch(merge)

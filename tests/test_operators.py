@@ -204,3 +204,8 @@ def test_fill_down_ends_each_group_before_its_first_closing_row(spark):
     out = fill_down(df, F.col("v"), "g", "n", "filled", block_rows=3, until=F.col("last"))
     expected = [("a", 1, None), *[("a", n, "x") for n in range(2, 9)], ("b", 1, "y"), ("b", 2, "y")]
     assert sorted((r["g"], r["n"], r["filled"]) for r in out.collect()) == expected
+
+
+def test_parse_timestamp_refuses_a_line_end_after_the_fraction(spark):
+    df = spark.createDataFrame([("06-02-2025 09:07:00.000\n",), ("06-02-2025 09:07:00.123456\n",)], "s string")
+    assert [r[0] for r in df.select(parse_timestamp("s")).collect()] == [None, None]

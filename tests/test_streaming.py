@@ -23,7 +23,7 @@ from shiftlens.streaming.streams import (
     stream_weekly_queue_metrics,
     upsert_activity_captures_job,
 )
-from shiftlens.streaming.work_sessions import stream_work_sessions
+from shiftlens.streaming.work_sessions import stream_work_sessions, work_spans
 from shiftlens.sources.schemas import schema_of
 from shiftlens.functions.timeparse import week_start
 
@@ -137,3 +137,10 @@ def test_a_stream_with_state_writes_each_day_to_one_file(spark):
     mapping(spark, "skill_map").write.parquet(f"{base}/in/skill_map.parquet")
     stream_interval_call_volume(spark, f"{base}/in", folder=f"{base}/out")
     assert len(spark.read.parquet(f"{base}/out/state/data").inputFiles()) == 1
+
+
+def test_captures_without_an_end_neither_open_nor_extend_a_span(spark):
+    rows = [(1, 5, ts("2025-06-02 10:00:00"), None), (1, 5, ts("2025-06-02 10:05:00"), ts("2025-06-02 10:06:00")), (2, 5, ts("2025-06-02 10:00:00"), None)]
+    spans = spark.createDataFrame(rows, "employee_id long, slot long, first_start timestamp_ntz, last_end timestamp_ntz")
+    kept = work_spans().newest(spans.withColumn("start_date", F.to_date("first_start")))
+    assert [(r["employee_id"], r["first_start"]) for r in kept.collect()] == [(1, ts("2025-06-02 10:05:00"))]
