@@ -1,8 +1,9 @@
 """Dimension joins: usernames, daily roster rows and small mapping tables.
 
-Joins carry no hints: the planner broadcasts a side whose size, known from its files or
-measured while running, is below its threshold, and else sorts and merges with adaptive skew
-handling. So building a report starts no job of its own.
+Joins with mappings carry no hints: the planner broadcasts a side whose size, known from its files
+or measured while running, is below its threshold, and else sorts and merges with adaptive skew
+handling. The roster has a row per person and day, and its files are many times smaller than its
+rows in memory, so its joins are told to sort and merge. Building a report starts no job of its own.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def enrich_with_roster(
         F.col("email").alias("_roster_email"),
         F.col("record_date").alias("_roster_date"),
         *[F.col(a) for a in attributes],
-    )
+    ).hint("merge")
     joined = df.join(
         r,
         (F.col(user_col) == F.col("_roster_email")) & (F.col(date_col) == F.col("_roster_date")),

@@ -1,6 +1,6 @@
 """Operators checked against brute-force Python versions on generated rows."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 import pytest
@@ -8,10 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from helpers import plan_text
 from shiftlens.functions.numeric import round_half_up_ratio
 from shiftlens.functions.timeparse import parse_timestamp
 from shiftlens.operators.intervals import split_duration, split_into_intervals
 from shiftlens.operators.latest import latest_record, latest_version_rows, newest_first
+from shiftlens.operators.lookup import enrich_with_roster
 from shiftlens.operators.ordered import consecutive_runs, fill_down, first_row_where, sessions
 
 BASE = datetime(2025, 6, 2, 0, 0, 0)
@@ -206,6 +208,14 @@ def test_fill_down_ends_each_group_before_its_first_closing_row(spark):
     assert sorted((r["g"], r["n"], r["filled"]) for r in out.collect()) == expected
 
 
+def test_roster_joins_sort_and_merge_however_small_the_files_are(spark):
+    facts = spark.createDataFrame([("a@x", date(2025, 6, 2))], "username string, day date")
+    roster = spark.createDataFrame([("a@x", date(2025, 6, 2), "Team_A1")], "email string, record_date date, team_name string")
+    joined = enrich_with_roster(facts, roster, "username", "day", ["team_name"])
+    assert "SortMergeJoin" in plan_text(joined) and "BroadcastHashJoin" not in plan_text(joined)
+    assert [tuple(r) for r in joined.collect()] == [("a@x", date(2025, 6, 2), "Team_A1")]
+
+
 def test_parse_timestamp_refuses_a_line_end_after_the_fraction(spark):
     df = spark.createDataFrame([("06-02-2025 09:07:00.000\n",), ("06-02-2025 09:07:00.123456\n",)], "s string")
     assert [r[0] for r in df.select(parse_timestamp("s")).collect()] == [None, None]
