@@ -136,8 +136,12 @@ def planned_actual_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily_teams(roster: DataFrame) -> DataFrame:
-    """``username, day, team_name``: each team that the roster lists for a person's day, once."""
-    return roster.select(F.col("email").alias("username"), F.col("record_date").alias("day"), "team_name").distinct()
+    """``username, day, team_name``: each team that the roster lists for a person's day, once.
+
+    Joins with it sort and merge, as its rows are far larger in memory than their files suggest.
+    """
+    teams = roster.select(F.col("email").alias("username"), F.col("record_date").alias("day"), "team_name").distinct()
+    return teams.hint("merge")
 
 
 def interval_staffing(

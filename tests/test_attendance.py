@@ -2,8 +2,12 @@
 
 from datetime import date
 
-from helpers import mapping, rows_of, table, ts
-from shiftlens.plans.attendance import agent_state_timeline, weekly_agent_scorecard
+from helpers import mapping, plan_text, rows_of, table, ts
+from shiftlens.plans.attendance import (
+    agent_state_timeline,
+    weekly_agent_scorecard,
+    weekly_shrinkage,
+)
 from shiftlens.plans.forecast import forecast_backtest
 
 CAPTURED = ts("2025-06-03 00:00:00")
@@ -50,3 +54,12 @@ def test_later_calls_change_no_forecast(spark):
     columns = ("department", "call_date", "forecast_calls")
     assert rows_of(alone, *columns) == rows_of(tested, *columns) and alone.count() == 28
     assert sum(r["actual_calls"] for r in tested.collect()) == 9
+
+
+def test_shrinkage_never_broadcasts_the_roster(spark):
+    planned = [(1, "Phone", "06-02-2025 15:00:00.000", "06-02-2025 16:00:00.000", "2025-06-01")]
+    tables = [table(spark, "employee_info", [(1, "a@x")]), table(spark, "operations_info", [("a@x", date(2025, 6, 2), *[None] * 6)])]
+    activity = table(spark, "activity_log", [event(1, "Ready", "15:00:00", 3600)])
+    plan = plan_text(weekly_shrinkage(table(spark, "planned_activity", planned), activity, *tables, mapping(spark, "activity_groups")))
+    joins = [line for line in plan.splitlines() if line.startswith("Left keys") and "username" in line]
+    assert len(joins) == 2 and len([line for line in plan.splitlines() if ") SortMergeJoin" in line]) >= 2
