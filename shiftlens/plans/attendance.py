@@ -70,7 +70,9 @@ def _covered_by_side(planned: DataFrame, activity: DataFrame, activity_map: Data
     )
     named = lookup(spans, "activity", activity_map, "activity", "category", "_category", default=None)
     common = named.withColumn("activity", F.coalesce("_category", "activity"))
-    covered = covered_time(_cut(common, minutes), ["employee_id", "slot", "activity", "is_plan"], "lo", "hi", "_us")
+    # Dealt out once by what all later steps group by; each of them would otherwise shuffle the pieces again.
+    pieces = _cut(common, minutes).select("employee_id", "slot", "activity", "is_plan", "lo", "hi").repartition("employee_id", "slot", "activity")
+    covered = covered_time(pieces, ["employee_id", "slot", "activity", "is_plan"], "lo", "hi", "_us")
 
     def side(is_side: Column) -> Column:
         return F.coalesce(F.sum(F.when(is_side, F.col("_us"))), F.lit(0).cast("long"))

@@ -5,6 +5,7 @@ from datetime import date
 from helpers import mapping, plan_text, rows_of, table, ts
 from shiftlens.plans.attendance import (
     agent_state_timeline,
+    schedule_adherence_intervals,
     weekly_agent_scorecard,
     weekly_shrinkage,
 )
@@ -56,6 +57,12 @@ def test_later_calls_change_no_forecast(spark):
     assert sum(r["actual_calls"] for r in tested.collect()) == 9
 
 
+def test_interval_pieces_are_shuffled_once(spark):
+    planned, activity = table(spark, "planned_activity", []), table(spark, "activity_log", [event(1, "Ready", "15:00:00", 3600)])
+    plan = plan_text(schedule_adherence_intervals(planned, activity, mapping(spark, "activity_map")))
+    assert len([line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(") and "slot" in line]) == 1
+
+
 def test_shrinkage_never_broadcasts_the_roster(spark):
     planned = [(1, "Phone", "06-02-2025 15:00:00.000", "06-02-2025 16:00:00.000", "2025-06-01")]
     tables = [table(spark, "employee_info", [(1, "a@x")]), table(spark, "operations_info", [("a@x", date(2025, 6, 2), *[None] * 6)])]
