@@ -1,4 +1,9 @@
-"""Work group configuration: flattening and tagging events by (team, activity)."""
+"""Work group configuration: flattening and tagging events by (team, activity).
+
+The configuration is a few rows, but one put together from settings has no size that the planner
+knows. Joins with it are told to broadcast it: there are few teams and activities, so events
+dealt by them would meet in a few large tasks.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +23,12 @@ def work_group_pairs(groups: DataFrame) -> DataFrame:
     )
 
 
+def grouped_activities(df: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows whose ``activity`` some work group lists, for whatever team."""
+    listed = groups.select(F.explode("activities").alias("activity")).distinct()
+    return df.join(F.broadcast(listed), "activity", "left_semi")
+
+
 def tag_work_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
     """Adds ``group_name`` for every group listing the row's ``(team_name, activity)``.
 
@@ -28,7 +39,7 @@ def tag_work_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
         "group_name", F.col("team_name").alias("_pair_team"), F.col("activity").alias("_pair_activity")
     ).distinct()
     joined = df.join(
-        pairs,
+        F.broadcast(pairs),
         (F.col("team_name") == F.col("_pair_team")) & (F.col("activity") == F.col("_pair_activity")),
         "inner",
     )

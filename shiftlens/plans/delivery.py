@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.numeric import percent, round_half_up_ratio
 from shiftlens.functions.timeparse import days_back_cutoff, local_date
 from shiftlens.operators.latest import newest_activity_captures
-from shiftlens.operators.groups import grouped_pair_flags, tag_work_groups, work_group_pairs
+from shiftlens.operators.groups import grouped_activities, grouped_pair_flags, tag_work_groups, work_group_pairs
 from shiftlens.operators.lookup import attach_username, enrich_with_roster
 from shiftlens.plans.common import AsOf, parsed_activity, resolve_as_of
 from shiftlens.sources.tables import Tables
@@ -53,8 +53,7 @@ def local_events(
     apply before the newest-capture window and spare its shuffle.
     """
     if groups is not None:
-        listed = groups.select(F.explode("activities").alias("activity")).distinct()
-        activity = activity.join(listed, "activity", "left_semi")
+        activity = grouped_activities(activity, groups)
     events = parsed_activity(activity, newest=False)
     if since is not None:
         events = events.filter(F.col("start_date") >= since)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.columns import ColumnOrName, as_column
 from shiftlens.functions.numeric import percent
 from shiftlens.functions.timeparse import local_date, month_start, parse_month_first_date, parse_timestamp, week_start
-from shiftlens.operators.groups import grouped_pair_flags, tag_work_groups
+from shiftlens.operators.groups import grouped_activities, grouped_pair_flags, tag_work_groups
 from shiftlens.operators.latest import as_of_join
 from shiftlens.operators.lookup import attach_username, enrich_with_roster
 from shiftlens.operators.similar import close_pairs
@@ -104,10 +104,7 @@ def monthly_delivery_close(
     Both states come from one pass over the captures: the newest of all, and the newest of those stored
     before the close. ``late_events`` had no capture by then.
     """
-    listed = groups.select(F.explode("activities").alias("activity")).distinct()
-    captures = activity.join(listed, "activity", "left_semi").withColumn(
-        "activity_date", local_date(parse_timestamp("start_time"), zone)
-    )
+    captures = grouped_activities(activity, groups).withColumn("activity_date", local_date(parse_timestamp("start_time"), zone))
     closes = F.date_add(F.add_months(month_start("activity_date"), 1), CLOSING_DAY - 1).cast("timestamp_ntz")
     capture = F.struct("period", "duration")
     events = (

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftlens.functions.intervals import floor_to_interval
 from shiftlens.functions.numeric import percent, round_half_up_ratio
 from shiftlens.functions.timeparse import local_date, parse_timestamp, week_start
-from shiftlens.operators.groups import tag_work_groups
+from shiftlens.operators.groups import grouped_activities, tag_work_groups
 from shiftlens.plans.common import parsed_activity
 from shiftlens.plans.delivery import LOCAL_ZONE, rostered_rollup
 from shiftlens.plans.queue import SERVICE_THRESHOLD_SECONDS, with_department
@@ -238,8 +238,7 @@ def refresh_delivery_hours(
         return sorted({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
 
     touched = around(merged)
-    listed = groups.select(F.explode("activities").alias("activity")).distinct()
-    held = read_state(spark, state, table, around(touched)).join(listed, "activity", "left_semi")
+    held = grouped_activities(read_state(spark, state, table, around(touched)), groups)
     events = parsed_activity(held, newest=False).withColumn("activity_date", local_date("start", zone))
     tagged = tag_work_groups(rostered_rollup(events, employees, roster), groups)
     day_hours = tagged.groupBy("activity_date", "group_name").agg(

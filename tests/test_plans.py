@@ -1,6 +1,7 @@
 """Physical plan checks: native operators only, no all-pairs joins, pushdown and pruning."""
 
 import os
+import re
 
 import pytest
 
@@ -45,6 +46,16 @@ def test_newest_capture_is_one_window_per_event_key(spark, tables):
     assert "hashpartitioning(employee_id" in plan and "Window" in plan
 
 
+def test_work_groups_from_settings_leave_captures_dealt_by_event(spark, tables):
+    from shiftlens.plans.backfill import past_reports, read_settings
+    from shiftlens.sources.tables import Tables
+
+    report, _ = past_reports(Tables(spark, tables), read_settings(spark), "2025-06-01")["delivery_hours"]
+    plan = plan_text(report)
+    # The newest capture is found among those of one event, not among all of one activity.
+    assert re.search(r"hashpartitioning\(employee_id#\w+, activity#\w+, start_time#", plan)
+
+
 def test_scale_settings_apply_and_size_partitions_from_input(spark):
     from shiftlens.session import SCALE_SETTINGS, configure_for_scale, shuffle_partitions_for
 
